@@ -19,7 +19,7 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v):
