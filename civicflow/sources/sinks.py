@@ -40,6 +40,28 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORTS).parquet(path).select(*REPORTS.fieldNames())
 
 
+def _stored_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def append_reports(new: DataFrame, path: str) -> DataFrame:
+    """Append reports whose ids are not stored yet, partitioned by ``report_month``.
+
+    Report ids are derived from submission ids, so a rerun or a replayed
+    submission appends nothing.  Returns the rows that were new.
+    """
+    stored = _stored_or_none(new.sparkSession, path, REPORTS)
+    fresh = new if stored is None else new.join(stored.select("id"), "id", "left_anti")
+    fresh = fresh.select(*REPORTS.fieldNames()).checkpoint(eager=True)
+    fresh.repartition("report_month").write.mode("append").partitionBy("report_month").parquet(path)
+    return fresh
+
+
 def append_history(rows: DataFrame, path: str) -> DataFrame:
     """Append verification-history rows whose ids are not stored yet.
 
