@@ -1,0 +1,55 @@
+"""Append-only versioned tables: each commit writes a new version folder.
+
+Nothing is rewritten in place.  A commit writes ``data/version=<n>`` and
+then appends ``n`` to the ``_log`` table; readers take the largest logged
+version.  A job that dies before logging leaves the previous version
+current, so a rerun starts from consistent data.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("version long, committed_at timestamp").parquet(f"{root}/_log")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """The largest committed version, or None for a table never committed."""
+    log = _log(spark, root)
+    if log is None:
+        return None
+    row = log.agg(F.max("version").alias("v")).first()
+    return None if row is None else row.v
+
+
+def commit(df: DataFrame, root: str, partition_by: list[str] | None = None) -> int:
+    """Write ``df`` as the next version of the table at ``root``; return its number."""
+    spark = df.sparkSession
+    cur = current_version(spark, root)
+    version = 0 if cur is None else cur + 1
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/data/version={version}")
+    spark.createDataFrame([(version,)], "version long").withColumn(
+        "committed_at", F.current_timestamp()
+    ).write.mode("append").parquet(f"{root}/_log")
+    return version
+
+
+def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """The rows of the current version of the table at ``root``."""
+    v = current_version(spark, root)
+    if v is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root}/data/version={v}")
