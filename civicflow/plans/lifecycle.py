@@ -98,8 +98,10 @@ def refresh_dashboard(
     ``changed_ids`` holds the ids (column ``id``) whose rows changed between
     ``before`` and ``after``.  Their creation hours, old and new, inside the
     dashboard window are recomputed from ``after`` and only those hour
-    partitions are overwritten, so re-running the same batch rewrites the
-    same values.  Returns the touched hours.
+    hours are replaced in the stored table, so re-running the same batch
+    writes the same values.  The touched hours (one row per hour, at most
+    the hours of the dashboard window) are read back to the driver to
+    select partitions.  Returns the touched hours.
     """
     start = aggregates.dashboard_window_start(as_of)
     touched = (
@@ -109,9 +111,10 @@ def refresh_dashboard(
         .select(hour_of(F.col("created_at")).alias("hour"))
         .distinct()
     )
+    hours = [r.hour for r in touched.collect()]
     rows = after.filter(F.col("created_at") > ts_lit(start)).withColumn("hour", hour_of(F.col("created_at")))
-    rows = rows.join(touched, "hour", "left_semi").drop("hour")
-    write_dashboard(aggregates.dashboard_of(rows, as_of), dashboard_path)
+    rows = rows.filter(F.col("hour").isin(*hours)).drop("hour") if hours else rows.limit(0).drop("hour")
+    write_dashboard(aggregates.dashboard_of(rows, as_of), dashboard_path, hours)
     return touched
 
 

@@ -115,7 +115,7 @@ def _refresh_hours(changes: DataFrame, base: DataFrame, out_dir: str, dashboard_
         months = sorted({h.strftime("%Y_%m") for h in hours})
         rows = rows.unionByName(stream_reports.filter(F.col("report_month").isin(*months)))
     rows = rows.filter(F.col("created_at") > start).withColumn("_h", hour_of(F.col("created_at")))
-    write_dashboard(aggregates.dashboard_of(rows.filter(hour_set).drop("_h"), as_of), dashboard_path)
+    write_dashboard(aggregates.dashboard_of(rows.filter(hour_set).drop("_h"), as_of), dashboard_path, hours)
 
 
 def start(
