@@ -207,6 +207,16 @@ SELECT r.id,
 FROM reports r LEFT JOIN l ON l.report_id = r.id LEFT JOIN a ON a.report_id = r.id
 """
 
+REFUSED_STATUS_EVENTS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM status_events)
+SELECT *, CASE WHEN status IS NULL
+                 OR status NOT IN ('pending', 'verified', 'rejected', 'in_progress', 'resolved')
+               THEN 'invalid status' ELSE 'report not found' END AS reason
+FROM ev
+WHERE status IS NULL OR status NOT IN ('pending', 'verified', 'rejected', 'in_progress', 'resolved')
+   OR report_id NOT IN (SELECT id FROM reports WHERE deleted_at IS NULL)
+"""
+
 NEWEST_AUDIT_SQL = """
 SELECT report_id, id, created_at, ai_confidence, severity_score, model_version FROM (
   SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY created_at DESC, id) AS rn FROM verifications
