@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicflow.functions.jsonfn import with_strict_object
+
 # Description keywords that raise the score to 4 (substring match, lower case).
 URGENT_WORDS = ("emergency", "danger", "injury", "blocked", "flooding", "burst")
 # Description keywords that set the score to 2, overriding the urgent words.
@@ -51,25 +53,16 @@ def _is_number(schema: Column) -> Column:
     return schema.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | schema.startswith("DECIMAL")
 
 
-def parse_reply(raw: Column) -> Column:
+def parse_reply(v: Column) -> Column:
     """Struct of a usable model reply, or NULL when the reply is unusable.
 
-    Usable means the text, apart from surrounding white space, is exactly
-    one JSON object with ``score`` a JSON integer 1-5, ``confidence`` a JSON
+    ``v`` is the reply as a strict JSON object (see
+    :func:`civicflow.functions.jsonfn.with_strict_object`): NULL unless the
+    text, apart from surrounding white space, is exactly one JSON object.
+    Usable means ``score`` is a JSON integer 1-5, ``confidence`` a JSON
     number in [0, 1], ``reason`` a string and ``key_factors`` an array of
-    strings.  The text is parsed inside an array and inside an object so
-    that anything after the first value (prose, a second object) makes the
-    parse fail.
+    strings.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), raw, F.lit("}")))
-    v = F.try_variant_get(in_array, "$[0]", "variant")
-    one = (
-        F.coalesce(F.schema_of_variant(in_array).startswith("ARRAY"), F.lit(False))
-        & F.try_variant_get(in_array, "$[1]", "variant").isNull()
-        & in_object.isNotNull()
-        & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    )
     score_v = F.try_variant_get(v, "$.score", "variant")
     conf_v = F.try_variant_get(v, "$.confidence", "variant")
     reason_v = F.try_variant_get(v, "$.reason", "variant")
@@ -78,7 +71,7 @@ def parse_reply(raw: Column) -> Column:
     conf = F.try_variant_get(conf_v, "$", "double")
     factors_type = F.schema_of_variant(factors_v)
     usable = (
-        one
+        v.isNotNull()
         & F.coalesce(F.schema_of_variant(score_v).isin(*_INTEGER_TYPES), F.lit(False))
         & F.coalesce(score.between(1, 5), F.lit(False))
         & F.coalesce(_is_number(F.schema_of_variant(conf_v)), F.lit(False))
@@ -94,13 +87,20 @@ def parse_reply(raw: Column) -> Column:
     return F.when(usable, parsed)
 
 
-def severity_from_reply(raw: Column, description: Column, category: Column) -> Column:
+def with_severity(df, raw_col: str = "raw", description_col: str = "description", category_col: str = "category"):
+    """``df`` plus struct column ``severity``: the model reply when usable, else the keyword rules."""
+    staged = with_strict_object(df, raw_col, "_reply_v").withColumn("_reply", parse_reply(F.col("_reply_v")))
+    return staged.withColumn(
+        "severity", severity_from_reply(F.col("_reply"), F.col(description_col), F.col(category_col))
+    ).drop("_reply_v", "_reply")
+
+
+def severity_from_reply(reply: Column, description: Column, category: Column) -> Column:
     """Struct ``(score, confidence, reason, key_factors, source)``.
 
-    The model's values when its reply is usable (source ``model``), else the
-    keyword rules (source ``rules``).
+    ``reply`` is the :func:`parse_reply` struct: the model's values when it
+    is not NULL (source ``model``), else the keyword rules (source ``rules``).
     """
-    reply = parse_reply(raw)
     rules = rule_score(description, category)
     use = reply.isNotNull()
     return F.struct(

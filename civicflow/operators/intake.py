@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.functions.jsonfn import with_strict_object
 from civicflow.functions.timefn import month_key
 from civicflow.schemas import CATEGORIES, REPORTS
 
@@ -18,24 +19,6 @@ _NUMBER_FIELDS = ("latitude", "longitude")
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def strict_object(text: Column) -> Column:
-    """The VARIANT of ``text`` when it is exactly one JSON object, else NULL.
-
-    The text is parsed inside an array and inside an object, so trailing
-    content after the first value fails the parse.
-    """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    v = F.try_variant_get(in_array, "$[0]", "variant")
-    ok = (
-        F.coalesce(F.schema_of_variant(in_array).startswith("ARRAY"), F.lit(False))
-        & F.try_variant_get(in_array, "$[1]", "variant").isNull()
-        & in_object.isNotNull()
-        & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    )
-    return F.when(ok, v)
-
-
 def _field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$['{key}']", "variant")
 
@@ -51,26 +34,29 @@ def parse_submissions(raw: DataFrame) -> DataFrame:
 
     A body must be one JSON object whose known keys (matched exactly) hold
     strings, numbers and an object for ``metadata``.  Missing or null text
-    fields become ``''`` and missing coordinates 0.
+    fields become ``''`` and missing coordinates 0.  The body is parsed once
+    into a column and each field is read from that value.
     """
-    v = strict_object(F.col("body"))
-    ok = v.isNotNull()
-    cols = {}
+    names = [*_TEXT_FIELDS, *_NUMBER_FIELDS, "metadata"]
+    parsed = with_strict_object(raw, "body", "_v")
+    fields = parsed.select("*", *[_field(F.col("_v"), n).alias(f"_f_{n}") for n in names])
+    typed = F.col("_v").isNotNull()
+    values = {}
     for name in _TEXT_FIELDS:
-        f = _field(v, name)
-        ok = ok & _typed_ok(f, F.schema_of_variant(f) == "STRING")
-        cols[name] = F.coalesce(F.try_variant_get(f, "$", "string"), F.lit(""))
+        f = F.col(f"_f_{name}")
+        typed = typed & _typed_ok(f, F.schema_of_variant(f) == "STRING")
+        values[name] = F.coalesce(F.try_variant_get(f, "$", "string"), F.lit(""))
     for name in _NUMBER_FIELDS:
-        f = _field(v, name)
+        f = F.col(f"_f_{name}")
         schema = F.schema_of_variant(f)
-        ok = ok & _typed_ok(f, schema.isin(*_NUMBER_TYPES) | schema.startswith("DECIMAL"))
-        cols[name] = F.coalesce(F.try_variant_get(f, "$", "double"), F.lit(0.0))
-    meta = _field(v, "metadata")
-    ok = ok & _typed_ok(meta, F.schema_of_variant(meta).startswith("OBJECT"))
-    cols["metadata"] = F.when(F.schema_of_variant(meta).startswith("OBJECT"), F.to_json(meta))
-    out = raw.withColumn("body_ok", F.coalesce(ok, F.lit(False)))
-    for name, c in cols.items():
-        out = out.withColumn(name, F.when(F.col("body_ok"), c))
+        typed = typed & _typed_ok(f, schema.isin(*_NUMBER_TYPES) | schema.startswith("DECIMAL"))
+        values[name] = F.coalesce(F.try_variant_get(f, "$", "double"), F.lit(0.0))
+    meta = F.col("_f_metadata")
+    is_obj = F.coalesce(F.schema_of_variant(meta).startswith("OBJECT"), F.lit(False))
+    typed = typed & _typed_ok(meta, is_obj)
+    values["metadata"] = F.when(is_obj, F.to_json(meta))
+    ok = F.coalesce(typed, F.lit(False))
+    out = fields.select(*raw.columns, ok.alias("body_ok"), *[F.when(ok, c).alias(n) for n, c in values.items()])
     return out
 
 

@@ -118,8 +118,10 @@ def severity_scoring(reports: DataFrame, replies: DataFrame) -> DataFrame:
     joined = reports.select(F.col("id").alias("report_id"), "description", "category").join(
         replies.select("report_id", "raw"), "report_id", "left"
     )
-    s = sev.severity_from_reply(F.col("raw"), F.col("description"), F.col("category"))
-    return joined.select("report_id", *[s[c].alias(c) for c in ("score", "confidence", "reason", "key_factors", "source")])
+    s = F.col("severity")
+    return sev.with_severity(joined).select(
+        "report_id", *[s[c].alias(c) for c in ("score", "confidence", "reason", "key_factors", "source")]
+    )
 
 
 def fuse_confidence(vision: Column, text: Column) -> Column:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow.functions import severity as sev
+from civicflow.functions.jsonfn import with_strict_object
 from civicflow.operators import verification as ops
 from civicflow.plans import verification as jobs
 from tests.compare import assert_rows_equal, duck, rows_of
@@ -92,7 +93,8 @@ def test_reply_parsing_vectors(spark):
         ('{"score": 2, "confidence": 0.5, "reason": "r", "key_', False), (None, False),
     ]
     df = spark.createDataFrame([(r,) for r, _ in rows], "raw string")
-    got = [r[0] is not None for r in df.select(sev.parse_reply(F.col("raw"))).collect()]
+    parsed = with_strict_object(df, "raw", "v").select(sev.parse_reply(F.col("v")).alias("p"))
+    got = [r.p is not None for r in parsed.collect()]
     assert got == [u for _, u in rows]
-    first = df.select(sev.parse_reply(F.col("raw")).alias("p")).first().p
+    first = parsed.first().p
     assert json.loads(first.key_factors) == ["traffic", "é"] and first.score == 4
