@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.timefn import as_utc
 from civicflow.schemas import REPORTS
-from civicflow.sources import versioned
 
 
 def cutoff_month(as_of: str | datetime, keep_months: int = 24) -> str:
@@ -28,29 +27,59 @@ def rotation_plan(reports: DataFrame, as_of: str | datetime, keep_months: int =
     )
 
 
+RETENTION_SCHEMA = "cutoff string, as_of timestamp"
+
+
+def retention_cutoff(spark: SparkSession, live_path: str) -> str | None:
+    """The latest cutoff month recorded for a live table, or None if never rotated."""
+    try:
+        log = spark.read.schema(RETENTION_SCHEMA).parquet(f"{live_path}/_retention")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    row = log.agg(F.max("cutoff").alias("c")).first()
+    return None if row is None else row.c
+
+
+def read_live(spark: SparkSession, live_path: str) -> DataFrame:
+    """The live report table: its months at or after the recorded cutoff.
+
+    Months before the cutoff have been copied to the archive; the month
+    filter is a partition filter, so their folders are never read.
+    """
+    df = spark.read.schema(REPORTS).parquet(live_path)
+    cut = retention_cutoff(spark, live_path)
+    return df if cut is None else df.filter(F.col("report_month") >= F.lit(cut))
+
+
 def rotate(
-    spark: SparkSession, live_root: str, archive_path: str, as_of: str | datetime, keep_months: int = 24
+    spark: SparkSession, live_path: str, archive_path: str, as_of: str | datetime, keep_months: int = 24
 ) -> DataFrame:
     """Move whole months before the cutoff from the live table to the archive.
 
-    The live table is versioned (:mod:`civicflow.sources.versioned`).
-    Archived months are written to ``archive_path`` partitioned by month
-    with dynamic partition overwrite, so a repeated move replaces a month
-    with the same rows instead of adding them twice; then a new live
-    version without those months is committed.  A crash between the two
-    steps leaves the months in both places, and the rerun finishes the move.
-    Returns the plan of months moved and kept.
+    ``live_path`` is a report table partitioned by ``report_month``.  Months
+    before the cutoff are copied to ``archive_path`` (partitioned the same
+    way, dynamic partition overwrite, so a repeated move replaces a month
+    with the same rows instead of adding them twice); then the cutoff is
+    appended to the live table's retention log, which removes those months
+    from every later read of the live table.  Only the moved months are
+    read and written.  The months' old folders are left to the storage's
+    lifecycle rules.  Returns the plan of months moved and kept.
     """
     cut = cutoff_month(as_of, keep_months)
-    live = versioned.read_current(spark, live_root, REPORTS)
+    live = read_live(spark, live_path)
     plan = rotation_plan(live, as_of, keep_months).checkpoint(eager=True)
     old = live.filter(F.col("report_month") < F.lit(cut))
     (
         old.repartition("report_month").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("report_month").parquet(archive_path)
     )
-    keep = live.filter(F.col("report_month") >= F.lit(cut)).checkpoint(eager=True)
-    versioned.commit(keep.repartition("report_month"), live_root, ["report_month"])
+    prev = retention_cutoff(spark, live_path)
+    if prev is None or cut > prev:
+        spark.createDataFrame([(cut, as_utc(as_of))], RETENTION_SCHEMA).write.mode("append").parquet(
+            f"{live_path}/_retention"
+        )
     return plan
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from civicflow.operators import maintenance as ops
 from civicflow.plans.dashboards import AS_OF
 from civicflow.session import scratch_path
-from civicflow.sources import read_table, versioned
+from civicflow.sources import read_table
+from civicflow.sources.sinks import write_reports
 
 
 def month_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the reports into a live table, archive months older than 24 months, return the plan."""
+    """Store the reports as a live table by month, archive months older than 24 months, return the plan."""
     root = scratch_path(spark, "month_rotation")
-    reports = read_table(spark, tables_dir, "reports")
-    versioned.commit(reports.repartition("report_month"), f"{root}/live", ["report_month"])
+    write_reports(read_table(spark, tables_dir, "reports"), f"{root}/live")
     return ops.rotate(spark, f"{root}/live", f"{root}/archive", AS_OF, 24)
 
 

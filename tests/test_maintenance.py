@@ -5,7 +5,8 @@ from civicflow.plans import maintenance as jobs
 from civicflow.plans import search
 from civicflow.schemas import REPORTS
 from civicflow.session import scratch_path
-from civicflow.sources import read_table, versioned
+from civicflow.sources import read_table
+from civicflow.sources.sinks import write_reports
 from tests.compare import assert_same
 
 
@@ -23,10 +24,10 @@ def test_rotation_moves_each_row_once_on_rerun(spark, sf001):
     root = scratch_path(spark, "rotate-test")
     reports = read_table(spark, sf001, "reports")
     total = reports.count()
-    versioned.commit(reports, f"{root}/live", ["report_month"])
+    write_reports(reports, f"{root}/live")
     for _ in range(2):
         ops.rotate(spark, f"{root}/live", f"{root}/archive", "2024-01-31 00:00:00", 24)
-    live = versioned.read_current(spark, f"{root}/live", REPORTS)
+    live = ops.read_live(spark, f"{root}/live")
     archive = spark.read.schema(REPORTS).parquet(f"{root}/archive")
     assert live.filter(F.col("report_month") < "2022_01").count() == 0
     assert archive.filter(F.col("report_month") >= "2022_01").count() == 0

@@ -65,3 +65,52 @@ def test_public_map_truncates_bytes(spark):
     assert out["x"] == "a" * 100 + "..."
     assert out["y"] == "a" * 99 + "�..."
     assert out["z"] == "b" * 100
+
+
+def _haversine(lat1, lng1, lat2, lng2):
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lng2 - lng1) / 2) ** 2
+    return 2 * geo.EARTH_RADIUS_M * math.asin(math.sqrt(min(h, 1.0)))
+
+
+def test_radius_join_random_matches_brute_force(spark):
+    import random
+    rnd = random.Random(7)
+    centres = [(89.995, 0.0), (-89.99, 120.0), (0.0, 179.999), (10.0, -179.995), (45.0, 7.0), (0.0, 0.0)]
+
+    def near(c, spread):
+        lat = max(-90.0, min(90.0, c[0] + rnd.uniform(-spread, spread)))
+        lng = (c[1] + rnd.uniform(-spread, spread) + 180.0) % 360.0 - 180.0
+        return round(lat, 6), round(lng, 6)
+
+    reports = []
+    for i in range(600):
+        lat, lng = near(rnd.choice(centres), 0.05)
+        sev = rnd.choice([None, 1, 2, 3, 4, 5])
+        status = rnd.choice(["pending", "verified", "rejected", "in_progress", "resolved"])
+        reports.append((f"r{i:04d}", lat, lng, sev, status, "pothole", None))
+    # Repeated coordinates, as at hot sites.
+    reports += [(f"h{i:03d}", 45.0, 7.0, rnd.choice([None, 3, 5]), "pending", "flooding", None) for i in range(150)]
+    probes = []
+    for i in range(40):
+        lat, lng = near(rnd.choice(centres), 0.03)
+        probes.append((f"p{i:02d}", lat, lng, rnd.choice([300, 900, 1000, 1001, 4000, 10000, 0, None]),
+                       rnd.choice([1, 5, 100, 500, None]), rnd.choice([None, None, "pending", "verified"])))
+    rdf = spark.createDataFrame(reports, "id string, lat double, lng double, severity int, status string, "
+                                         "category string, deleted_at timestamp")
+    pdf = spark.createDataFrame(probes, "probe_id string, lat double, lng double, radius_m int, k int, status string")
+    got = sorted((r.probe_id, r.rank, r.id) for r in search.nearby_join(rdf, pdf)[0].collect())
+    want = []
+    for pid, plat, plng, radius, k, status in probes:
+        radius = radius if radius is not None and 1 <= radius <= 10000 else 1000
+        k = k if k is not None and 1 <= k <= 100 else 50
+        cand = []
+        for rid, lat, lng, sev, st, _c, _d in reports:
+            if st == "rejected" or (status is not None and st != status):
+                continue
+            d = _haversine(plat, plng, lat, lng)
+            if d <= radius:
+                cand.append((d, -(sev if sev is not None else 99), rid))
+        cand.sort()
+        want += [(pid, n + 1, rid) for n, (_, _, rid) in enumerate(cand[:k])]
+    assert got == sorted(want)
