@@ -56,20 +56,31 @@ def parse_submissions(raw: DataFrame) -> DataFrame:
     typed = typed & _typed_ok(meta, is_obj)
     values["metadata"] = F.when(is_obj, F.to_json(meta))
     ok = F.coalesce(typed, F.lit(False))
-    out = fields.select(*raw.columns, ok.alias("body_ok"), *[F.when(ok, c).alias(n) for n, c in values.items()])
+    has_coords = (
+        F.try_variant_get(F.col("_f_latitude"), "$", "double").isNotNull()
+        & F.try_variant_get(F.col("_f_longitude"), "$", "double").isNotNull()
+    )
+    out = fields.select(
+        *raw.columns, ok.alias("body_ok"), *[F.when(ok, c).alias(n) for n, c in values.items()],
+        has_coords.alias("has_coords"),
+    )
     return out
 
 
-def validation_error(df: DataFrame) -> Column:
+def validation_error(df: DataFrame, require_coords: bool = False) -> Column:
     """The first failing rule's message, or NULL when the submission is valid.
 
     Rules in order: category present, category known (exactly), latitude and
     longitude in range, image URL present, description at least 5 bytes,
-    user id not empty, description at most 500 bytes.
+    user id not empty, description at most 500 bytes.  Missing coordinates
+    count as (0, 0) and pass, unless ``require_coords`` refuses them.
     """
     cat, desc = F.col("category"), F.col("description")
+    first = F.when(~F.col("body_ok"), F.lit(INVALID_BODY))
+    if require_coords:
+        first = first.when(~F.col("has_coords"), F.lit("coordinates are required"))
     return (
-        F.when(~F.col("body_ok"), F.lit(INVALID_BODY))
+        first
         .when(cat == "", F.lit("category is required"))
         .when(~cat.isin(*CATEGORIES), F.concat(F.lit("invalid category: "), cat))
         .when(~F.col("latitude").between(-90.0, 90.0), F.lit("latitude must be between -90 and 90"))
@@ -106,14 +117,14 @@ OUTCOME_COLUMNS = (
 )
 
 
-def intake(raw: DataFrame) -> DataFrame:
+def intake(raw: DataFrame, require_coords: bool = False) -> DataFrame:
     """One outcome per submission id, with the report fields of accepted ones.
 
     Carries ``address``, ``image_url`` and ``metadata`` as well, for storing.
     Refused rows keep only their id, arrival time and error.
     """
     parsed = parse_submissions(earliest_submissions(raw))
-    checked = parsed.withColumn("error", validation_error(parsed))
+    checked = parsed.withColumn("error", validation_error(parsed, require_coords))
     ok = F.col("error").isNull()
 
     def keep(c: Column) -> Column:

@@ -169,6 +169,18 @@ def apply_verdicts(reports: DataFrame, applicable: DataFrame) -> DataFrame:
     )
 
 
+def apply_verification(reports: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Next snapshot after accepted verdicts only: status ``verified``, severity, confidence.
+
+    The same as :func:`apply_verdicts` restricted to accepted verdicts on
+    live reports: whatever the previous status, the last accepted verdict
+    sets all four fields.
+    """
+    live_ids = live(reports).select(F.col("id").alias("report_id"))
+    acc = accepted.filter(F.col("verified") & F.col("error").isNull()).join(live_ids, "report_id", "left_semi")
+    return apply_verdicts(reports, acc)
+
+
 def audit_rows(reports: DataFrame, verdicts: DataFrame, model_version: str) -> DataFrame:
     """One verification-history row per distinct accepted verdict on a live report.
 

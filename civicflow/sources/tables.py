@@ -46,3 +46,23 @@ def read_reports_months(
     reports = read_table(spark, source, "reports")
     month = F.col("report_month")
     return reports.filter((month >= F.lit(first_month)) & (month <= F.lit(last_month)))
+
+
+def read_table_jdbc(
+    spark: SparkSession, url: str, name: str, lower: str, upper: str, partitions: int,
+    properties: dict[str, str] | None = None, column: str = "created_at",
+) -> DataFrame:
+    """Scan a table of the operational database over JDBC, split on ``column``.
+
+    ``lower`` and ``upper`` bound ``column`` (timestamps as text) and the
+    range is cut into ``partitions`` parallel queries, each reading one
+    slice; rows outside the bounds go to the first and last slices.  The
+    declared schema is applied on top of what the driver returns, so a
+    column of another type fails the cast instead of flowing through.
+    """
+    df = spark.read.jdbc(
+        url, name, column=column, lowerBound=lower, upperBound=upper, numPartitions=partitions,
+        properties=properties or {},
+    )
+    schema = TABLES[name]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

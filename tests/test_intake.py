@@ -70,3 +70,12 @@ def test_rerun_and_replay_store_each_report_once(spark, sf001):
     jobs.run_intake(raw.unionByName(raw.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 2 HOURS"))), out)
     stored = read_reports(spark, f"{out}/reports")
     assert stored.count() == accepted == stored.select("id").distinct().count()
+
+
+def test_require_coords_option(spark):
+    # Made-up submission without coordinates.
+    t = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([("s1", "u", t, _body(latitude=..., longitude=...))],
+                               "submission_id string, user_id string, received_at timestamp, body string")
+    assert ops.intake(df).first().error is None
+    assert ops.intake(df, require_coords=True).first().error == "coordinates are required"

@@ -96,3 +96,17 @@ def test_audit_append_is_idempotent(spark, sf001):
         reports.filter(F.col("deleted_at").isNull()).select(F.col("id").alias("report_id")), "report_id", "left_semi"
     ).count()
     assert first == want
+
+
+def test_apply_verification_sets_fields_whatever_the_status(spark):
+    reports = spark.createDataFrame(
+        [("a", "resolved", 2, None, T0, None), ("b", "pending", None, None, T0, None)],
+        "id string, status string, severity int, ai_confidence decimal(3,2), updated_at timestamp, deleted_at timestamp",
+    )
+    v = spark.createDataFrame(
+        [("a", True, 5, 0.815, T0 + dt.timedelta(hours=1), None), ("b", False, 0, 0.3, T0, None)],
+        "report_id string, verified boolean, severity int, ai_confidence double, verified_at timestamp, error string",
+    )
+    got = {r.id: r for r in ops.apply_verification(reports, v).collect()}
+    assert (got["a"].status, got["a"].severity, float(got["a"].ai_confidence)) == ("verified", 5, 0.82)
+    assert got["b"].status == "pending"
