@@ -242,9 +242,12 @@ def episodes(true_times: DataFrame, grid: EvalGrid) -> DataFrame:
     """Firing episodes from the evaluation times at which a condition holds.
 
     Consecutive true times form a run (gaps and islands: time minus
-    30 s x position is constant inside a run).  A run ``[start, end]``
-    fires from ``start + hold`` to ``end``; it resolves at the next
-    evaluation time, or is still firing (NULL) when ``end`` is the last.
+    30 s x position is constant inside a run).  A series fires at t when
+    its condition held at every evaluation time from t - hold to t, so a
+    run ``[start, end]`` fires from ``start + hold`` to ``end``; a run that
+    starts at the first evaluation time has no earlier times to hold over
+    and fires from its start.  It resolves at the next evaluation time, or
+    is still firing (NULL) when ``end`` is the last.
     """
     keys = ["alert", "severity", "instance", "status_label", "method", "path"]
     w = Window.partitionBy(*keys).orderBy("eval_time")
@@ -252,7 +255,8 @@ def episodes(true_times: DataFrame, grid: EvalGrid) -> DataFrame:
     k = (F.unix_micros("eval_time") / F.lit(step)).cast("long")
     runs = true_times.withColumn("_k", k).withColumn("_run", F.col("_k") - F.row_number().over(w))
     spans = runs.groupBy(*keys, "hold_s", "_run").agg(F.min("_k").alias("_s"), F.max("_k").alias("_e"))
-    fire = F.col("_s") + (F.col("hold_s") / F.lit(STEP_S)).cast("long")
+    hold_steps = (F.col("hold_s") / F.lit(STEP_S)).cast("long")
+    fire = F.when(F.col("_s") <= F.lit(grid.first_step), F.col("_s")).otherwise(F.col("_s") + hold_steps)
     spans = spans.filter(fire <= F.col("_e"))
     return spans.select(
         "alert", "severity", "instance", "status_label",

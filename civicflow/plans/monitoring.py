@@ -162,10 +162,13 @@ tr AS (
 ), spans AS (
   SELECT alert, severity, hold, instance, status_label, method, path, min(k) AS ks, max(k) AS ke
   FROM runs GROUP BY alert, severity, hold, instance, status_label, method, path, grp
+),
+fire AS (
+  SELECT *, CASE WHEN ks <= (SELECT k0 FROM b) THEN ks ELSE ks + hold END AS kf FROM spans
 )
-SELECT alert, severity, instance, status_label, to_timestamp((ks + hold) * 30) AS fired_at,
+SELECT alert, severity, instance, status_label, to_timestamp(kf * 30) AS fired_at,
   CASE WHEN ke < (SELECT k1 FROM b) THEN to_timestamp((ke + 1) * 30) END AS resolved_at
-FROM spans WHERE ks + hold <= ke
+FROM fire WHERE kf <= ke
 """
 )
 

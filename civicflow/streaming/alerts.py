@@ -48,8 +48,7 @@ def apply_batch(samples: DataFrame, batch_id: int, out_dir: str) -> None:
         before = before.filter(F.col("batch_id") != batch_id).agg(F.max("hi").alias("hi")).first().hi
     spark.createDataFrame([(batch_id, span.lo, span.hi)], "batch_id long, lo long, hi long").write.mode(
         "append").parquet(f"{out_dir}/progress")
-    progress = spark.read.parquet(f"{out_dir}/progress").agg(F.max("hi").alias("hi")).first()
-    grid = mon.EvalGrid(0, -((-progress.hi) // _STEP_US))
+    grid = _grid(spark, out_dir)
     # Evaluation times after the previous grid end are new even when this
     # batch's samples start later: recompute from there as well.
     start_us = span.lo if before is None else min(span.lo, -((-before) // _STEP_US) * _STEP_US)
@@ -81,11 +80,16 @@ def apply_batch(samples: DataFrame, batch_id: int, out_dir: str) -> None:
     _emit(spark, out_dir, batch_id, grid)
 
 
+def _grid(spark: SparkSession, out_dir: str) -> mon.EvalGrid:
+    """Evaluation grid over every sample seen so far (earliest rounded down, latest up)."""
+    p = spark.read.parquet(f"{out_dir}/progress").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    return mon.EvalGrid(p.lo // _STEP_US, -((-p.hi) // _STEP_US))
+
+
 def current_episodes(spark: SparkSession, out_dir: str, grid: mon.EvalGrid | None = None) -> DataFrame:
     """Episodes implied by all stored conditions."""
     if grid is None:
-        progress = spark.read.parquet(f"{out_dir}/progress").agg(F.max("hi").alias("hi")).first()
-        grid = mon.EvalGrid(0, -((-progress.hi) // _STEP_US))
+        grid = _grid(spark, out_dir)
     conds = spark.read.parquet(f"{out_dir}/conditions").filter(F.col("alert").isNotNull()).drop("eval_hour")
     return mon.episodes(conds, grid).select(*EPISODE_COLUMNS)
 
