@@ -112,7 +112,8 @@ def refresh_dashboard(
         .distinct()
     )
     hours = [r.hour for r in touched.collect()]
-    rows = after.filter(F.col("created_at") > ts_lit(start)).withColumn("hour", hour_of(F.col("created_at")))
+    in_window = (F.col("created_at") > ts_lit(start)) & (F.col("report_month") >= F.lit(start.strftime("%Y_%m")))
+    rows = after.filter(in_window).withColumn("hour", hour_of(F.col("created_at")))
     rows = rows.filter(F.col("hour").isin(*hours)).drop("hour") if hours else rows.limit(0).drop("hour")
     write_dashboard(aggregates.dashboard_of(rows, as_of), dashboard_path, hours)
     return touched

@@ -110,3 +110,49 @@ def test_apply_verification_sets_fields_whatever_the_status(spark):
     got = {r.id: r for r in ops.apply_verification(reports, v).collect()}
     assert (got["a"].status, got["a"].severity, float(got["a"].ai_confidence)) == ("verified", 5, 0.82)
     assert got["b"].status == "pending"
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_lifecycle_equals_sequential_replay(spark, seed):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rnd = random.Random(seed)
+    statuses = ["pending", "verified", "rejected", "in_progress", "resolved"]
+    reports = []
+    for i in range(40):
+        created = T0 + dt.timedelta(minutes=rnd.randint(0, 500))
+        deleted = created if i % 13 == 0 else None
+        reports.append((f"r{i:02d}", rnd.choice(statuses), created, created, rnd.choice([None, 5]), deleted))
+    events = []
+    for e in range(400):
+        rid = rnd.choice([r[0] for r in reports] + ["zz", "R01"])
+        st = rnd.choice(statuses + ["Resolved", " in_progress", None, "pending", "in_progress"])
+        t = T0 + dt.timedelta(seconds=rnd.randint(0, 60 * 900))
+        events.append((e, rid, st, t))
+    events += [events[i] for i in range(0, 400, 17)]  # re-delivered copies
+    rdf, edf = _reports(spark, reports), _events(spark, events)
+    applicable, _ = ops.split_events(rdf, edf)
+    nxt = {r.id: r for r in ops.apply_status(ops.apply_response_time(rdf, applicable), applicable).collect()}
+    trans = {(r.from_status, r.to_status): r.transitions for r in ops.transition_counts(rdf, applicable).collect()}
+
+    live = {r[0]: r for r in reports if r[5] is None}
+    seen, per = set(), {}
+    for e in events:
+        if e[0] in seen:
+            continue
+        seen.add(e[0])
+        if e[2] in statuses and e[1] in live:
+            per.setdefault(e[1], []).append(e)
+    want_trans = {}
+    for rid, (_, status, created, updated, resp, _d) in [(r[0], r) for r in reports]:
+        cur, upd, minutes = status, updated, resp
+        for eid, _, st, t in sorted(per.get(rid, []), key=lambda x: (x[3], x[0])):
+            want_trans[(cur, st)] = want_trans.get((cur, st), 0) + 1
+            if cur == "pending" and st == "in_progress":
+                m = Decimal((t - created).total_seconds()) / Decimal(60)
+                minutes = int(m.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+            cur, upd = st, t
+        got = nxt[rid]
+        assert (got.status, got.updated_at, got.response_time_minutes) == (cur, upd.replace(tzinfo=None), minutes)
+    assert trans == want_trans

@@ -114,3 +114,13 @@ def test_radius_join_random_matches_brute_force(spark):
         cand.sort()
         want += [(pid, n + 1, rid) for n, (_, _, rid) in enumerate(cand[:k])]
     assert got == sorted(want)
+
+
+def test_truncation_of_split_multibyte_characters(spark):
+    # Made-up texts whose 100-byte cut splits a 3- or 4-byte character.
+    from civicflow.functions.text import truncate_bytes
+    cases = ["a" * 98 + "€x", "a" * 99 + "€x", "a" * 98 + "😀x", "a" * 97 + "😀x", "a" * 99 + "😀x", "a" * 100 + "é"]
+    df = spark.createDataFrame([(c,) for c in cases], "s string")
+    got = [r[0] for r in df.select(truncate_bytes(F.col("s"), 100)).collect()]
+    want = [c.encode()[:100].decode("utf-8", errors="replace") + "..." for c in cases]
+    assert got == want
