@@ -108,7 +108,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         ).filter(F.col("u") != F.col("m")).select(
             F.greatest("u", "m").alias("u"), F.least("u", "m").alias("v")
         ).distinct().checkpoint(eager=True)
-        changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
+        changed = (
+            small.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
+        )
         e = small
         if changed == 0:
             break
