@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.timefn import minutes_between
 from civicflow.operators.filters import live
+from civicflow.operators.ranking import global_rank
 from civicflow.schemas import STATUSES
 
 
@@ -59,25 +60,57 @@ def apply_status(reports: DataFrame, applicable: DataFrame) -> DataFrame:
     ).drop("_last").select(*reports.columns)
 
 
-def replay_steps(reports: DataFrame, applicable: DataFrame) -> DataFrame:
+# Reports with more applicable events than this are replayed without a
+# per-report window, so that one report never has to fit in one task.
+HOT_REPORT_EVENTS = 1_000_000
+
+
+def _steps_by_window(ev: DataFrame) -> DataFrame:
+    w = Window.partitionBy("report_id").orderBy("event_time", "event_id")
+    prev = F.lag("status").over(w)
+    first = F.row_number().over(w) == 1
+    return ev.withColumn("from_status", F.when(first, F.col("_stored")).otherwise(prev)).drop("_stored")
+
+
+def _steps_by_rank(ev: DataFrame) -> DataFrame:
+    """Previous event by global position: range-sorted ranks and an equi-join on rank - 1.
+
+    The sort splits a hot report across many tasks by time; ranks are
+    unique, so the join has no hot key.
+    """
+    ranked = global_rank(ev, [F.col("report_id"), F.col("event_time"), F.col("event_id")], "_r")
+    prev = ranked.select((F.col("_r") + 1).alias("_r"), F.col("report_id").alias("_prev_report"),
+                         F.col("status").alias("_prev_status"))
+    joined = ranked.join(prev, "_r", "left")
+    same = F.coalesce(F.col("_prev_report") == F.col("report_id"), F.lit(False))
+    return joined.withColumn(
+        "from_status", F.when(same, F.col("_prev_status")).otherwise(F.col("_stored"))
+    ).drop("_r", "_prev_report", "_prev_status", "_stored")
+
+
+def replay_steps(reports: DataFrame, applicable: DataFrame, hot_events: int = HOT_REPORT_EVENTS) -> DataFrame:
     """Each applicable event as a step ``(from_status -> status)`` in event order.
 
-    The first event of a report starts from the stored status.  Events of
-    one report are ordered in one window partition by
-    ``(event_time, event_id)``.
+    The first event of a report starts from the stored status.  Events are
+    ordered by ``(event_time, event_id)``.  Most reports are replayed in a
+    window partitioned by report; reports with more than ``hot_events``
+    events (found by a grouped count with partial aggregation) are
+    replayed by global rank instead, so a hot report is split across tasks.
     """
     base = reports.select(F.col("id").alias("report_id"), F.col("status").alias("_stored"), "created_at")
     ev = applicable.select("report_id", "event_id", "event_time", "status").join(base, "report_id", "inner")
-    w = Window.partitionBy("report_id").orderBy("event_time", "event_id")
-    prev = F.lag("status").over(w)
-    first = F.row_number().over(w) == 1
-    return ev.withColumn(
-        "from_status", F.when(first, F.col("_stored")).otherwise(prev)
-    ).drop("_stored")
+    hot = applicable.groupBy("report_id").agg(F.count(F.lit(1)).alias("_n")).filter(
+        F.col("_n") > hot_events
+    ).select("report_id")
+    if hot.limit(1).count() == 0:
+        return _steps_by_window(ev)
+    cold = _steps_by_window(ev.join(hot, "report_id", "left_anti"))
+    return cold.unionByName(_steps_by_rank(ev.join(hot, "report_id", "left_semi")))
 
 
 def apply_response_time(
-    reports: DataFrame, applicable: DataFrame, start_statuses: tuple[str, ...] = ("pending",)
+    reports: DataFrame, applicable: DataFrame, start_statuses: tuple[str, ...] = ("pending",),
+    hot_events: int = HOT_REPORT_EVENTS,
 ) -> DataFrame:
     """Next snapshot with ``response_time_minutes`` from direct steps into ``in_progress``.
 
@@ -85,7 +118,7 @@ def apply_response_time(
     the minutes since creation, rounded half away from zero; a later such
     step overwrites it.  Reports without one keep their stored value.
     """
-    steps = replay_steps(reports, applicable).filter(
+    steps = replay_steps(reports, applicable, hot_events).filter(
         F.col("from_status").isin(*start_statuses) & (F.col("status") == "in_progress")
     )
     minutes = F.round(minutes_between(F.col("created_at"), F.col("event_time")), 0).cast("int")
@@ -97,9 +130,9 @@ def apply_response_time(
     ).drop("_minutes").select(*reports.columns)
 
 
-def transition_counts(reports: DataFrame, applicable: DataFrame) -> DataFrame:
+def transition_counts(reports: DataFrame, applicable: DataFrame, hot_events: int = HOT_REPORT_EVENTS) -> DataFrame:
     """Number of applied steps per ``(from_status, to_status)`` pair."""
-    steps = replay_steps(reports, applicable)
+    steps = replay_steps(reports, applicable, hot_events)
     return steps.groupBy("from_status", F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions")
     )
@@ -224,9 +257,13 @@ def latest_per_report(verifications: DataFrame, n: int = 1) -> DataFrame:
 
 
 def backlog(reports: DataFrame, verdicts: DataFrame, verifications: DataFrame) -> DataFrame:
-    """Live pending reports that no successful verdict and no audit row has reached."""
-    done = verdicts.filter(F.col("error").isNull()).select(F.col("report_id").alias("id"))
-    audited = verifications.select(F.col("report_id").alias("id"))
+    """Live pending reports that no successful verdict and no audit row has reached.
+
+    Verdict and audit report ids are made distinct before the anti joins,
+    so a report with very many verdicts is one row per task.
+    """
+    done = verdicts.filter(F.col("error").isNull()).select(F.col("report_id").alias("id")).distinct()
+    audited = verifications.select(F.col("report_id").alias("id")).distinct()
     pending = live(reports).filter(F.col("status") == "pending").select("id", "category", "created_at")
     return pending.join(done, "id", "left_anti").join(audited, "id", "left_anti")
 

@@ -24,9 +24,11 @@ def detail_shape(reports: DataFrame) -> DataFrame:
 def by_id(reports: DataFrame, ids: DataFrame, id_col: str = "report_id") -> DataFrame:
     """Live reports whose id equals, exactly, one of ``ids``; unknown ids give no row.
 
-    A left-semi join, so repeated ids in ``ids`` never repeat a report.
+    A left-semi join, so repeated ids in ``ids`` never repeat a report.  The
+    ids are made distinct first (partial aggregation), so an id repeated
+    very many times is one row per task before the join.
     """
-    keys = ids.select(F.col(id_col).alias("id"))
+    keys = ids.select(F.col(id_col).alias("id")).distinct()
     return live(reports).join(keys, "id", "left_semi")
 
 

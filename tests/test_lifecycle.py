@@ -112,8 +112,8 @@ def test_apply_verification_sets_fields_whatever_the_status(spark):
     assert got["b"].status == "pending"
 
 
-@pytest.mark.parametrize("seed", [11, 12])
-def test_lifecycle_equals_sequential_replay(spark, seed):
+@pytest.mark.parametrize("seed,hot", [(11, None), (12, None), (13, 3)])
+def test_lifecycle_equals_sequential_replay(spark, seed, hot):
     import random
     from decimal import ROUND_HALF_UP, Decimal
 
@@ -133,8 +133,11 @@ def test_lifecycle_equals_sequential_replay(spark, seed):
     events += [events[i] for i in range(0, 400, 17)]  # re-delivered copies
     rdf, edf = _reports(spark, reports), _events(spark, events)
     applicable, _ = ops.split_events(rdf, edf)
-    nxt = {r.id: r for r in ops.apply_status(ops.apply_response_time(rdf, applicable), applicable).collect()}
-    trans = {(r.from_status, r.to_status): r.transitions for r in ops.transition_counts(rdf, applicable).collect()}
+    # With ``hot`` set, reports with more than that many events take the split path.
+    kw = {} if hot is None else {"hot_events": hot}
+    nxt = {r.id: r for r in ops.apply_status(ops.apply_response_time(rdf, applicable, **kw), applicable).collect()}
+    trans = {(r.from_status, r.to_status): r.transitions
+             for r in ops.transition_counts(rdf, applicable, **kw).collect()}
 
     live = {r[0]: r for r in reports if r[5] is None}
     seen, per = set(), {}
