@@ -2,52 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from civicflow.functions.timefn import hour_of, month_key, ts_lit
 from civicflow.operators import aggregates
 from civicflow.operators import intake as ops
 from civicflow.plans.dashboards import read_dashboard, write_dashboard
 from civicflow.schemas import REPORTS, SUBMISSIONS
-from civicflow.streaming.common import bucket_of, read_or_none, upsert_partitions, write_batch
-
-CHANGE_SCHEMA = T.StructType(SUBMISSIONS.fields + [T.StructField("prev_received_at", T.TimestampType())])
-_STATE_SCHEMA = T.StructType([T.StructField("earliest", T.TimestampType())])
-
-def _earliest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a submission when it is first seen or seen with an earlier arrival time."""
-    seen = state.get[0] if state.exists else None
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.loc[rows["received_at"].idxmin()]
-    if seen is not None and not first["received_at"] < pd.Timestamp(seen):
-        return
-    state.update((first["received_at"].to_pydatetime(),))
-    out = first.to_frame().T.reset_index(drop=True)
-    out["prev_received_at"] = pd.Series([pd.Timestamp(seen) if seen is not None else pd.NaT], dtype="datetime64[us]")
-    yield out[[f.name for f in CHANGE_SCHEMA.fields]]
+from civicflow.streaming.common import bucket_of, live_rows, read_or_none, upsert_partitions, write_batch
 
 
-def earliest_changes(submissions: DataFrame) -> DataFrame:
-    """Stream of submissions whose earliest arrival changed, with the previous one.
+def earliest_changes(batch: DataFrame, out_dir: str) -> DataFrame:
+    """Submissions of a micro-batch whose earliest arrival is new or earlier than stored.
 
-    Per submission id the state keeps the earliest ``received_at`` seen, for
-    as long as the stream runs, so a replay arriving any time later is
-    recognised.  A late copy that arrived earlier than the stored one is
-    emitted again as a correction.
+    The batch is reduced to one row per submission id by a ``min_by``
+    aggregate (partial aggregation, so many copies of one id become one row
+    per task), then compared with the stored outcomes of the same ids.
+    ``prev_received_at`` is the stored arrival time, NULL for a first sighting.
     """
-    return submissions.groupBy("submission_id").applyInPandasWithState(
-        _earliest, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    spark = batch.sparkSession
+    earliest = ops.earliest_submissions(batch).checkpoint(eager=True)
+    stored = read_or_none(spark, f"{out_dir}/outcomes", _outcome_schema(spark))
+    if stored is None:
+        return earliest.withColumn("prev_received_at", F.lit(None).cast("timestamp"))
+    stored = live_rows(stored, "submission_id")
+    buckets = [r.b for r in earliest.select(bucket_of(F.col("submission_id")).alias("b")).distinct().collect()]
+    prev = stored.filter(F.col("bucket").isin(*buckets)).select(
+        "submission_id", F.col("received_at").alias("prev_received_at")
     )
+    joined = earliest.join(prev, "submission_id", "left")
+    return joined.filter(F.col("prev_received_at").isNull() | (F.col("received_at") < F.col("prev_received_at")))
 
 
 def _outcome_schema(spark: SparkSession) -> T.StructType:
@@ -61,22 +48,22 @@ def apply_changes(
 ) -> None:
     """Store one micro-batch of earliest-arrival changes.
 
-    * ``outcomes/`` one row per submission id, by hash bucket;
-    * ``quarantine/`` refused submissions with their error, per batch;
     * ``reports/`` accepted reports by month, one row per report;
+    * ``quarantine/`` refused submissions with their error, per batch;
     * ``verification_queue/`` reports new in this batch, for verification;
-    * the dashboard at ``dashboard_path`` (when given), touched hours only.
+    * the dashboard at ``dashboard_path`` (when given), touched hours only;
+    * ``outcomes/`` one row per submission id, by hash bucket, written last.
+
+    The outcomes are what later batches compare against, so writing them
+    last makes them the batch's commit point: a batch replayed after a
+    failure finds the same changes and rewrites the same partitions.
     """
     spark = changes.sparkSession
     changes = changes.checkpoint(eager=True)
+    if changes.limit(1).count() == 0:
+        return
     outcomes = ops.intake(changes.drop("prev_received_at")).withColumn("bucket", bucket_of(F.col("submission_id")))
     outcomes = outcomes.checkpoint(eager=True)
-    schema = _outcome_schema(spark)
-    buckets = [r.bucket for r in outcomes.select("bucket").distinct().collect()]
-    upsert_partitions(
-        outcomes.drop("body"), outcomes.select("submission_id"), f"{out_dir}/outcomes", "submission_id",
-        "bucket", buckets, schema,
-    )
     write_batch(
         outcomes.filter(F.col("error").isNotNull()).select("submission_id", "received_at", "error", "body"),
         f"{out_dir}/quarantine", batch_id,
@@ -97,6 +84,11 @@ def apply_changes(
     )
     if dashboard_path is not None:
         _refresh_hours(changes, base_reports, out_dir, dashboard_path, as_of)
+    buckets = [r.bucket for r in outcomes.select("bucket").distinct().collect()]
+    upsert_partitions(
+        outcomes.drop("body"), outcomes.select("submission_id"), f"{out_dir}/outcomes", "submission_id",
+        "bucket", buckets, _outcome_schema(spark),
+    )
 
 
 def _refresh_hours(changes: DataFrame, base: DataFrame, out_dir: str, dashboard_path: str, as_of: str) -> None:
@@ -112,6 +104,7 @@ def _refresh_hours(changes: DataFrame, base: DataFrame, out_dir: str, dashboard_
     stream_reports = read_or_none(spark, f"{out_dir}/reports", REPORTS)
     rows = base.select(*REPORTS.fieldNames())
     if stream_reports is not None:
+        stream_reports = live_rows(stream_reports, "id")
         months = sorted({h.strftime("%Y_%m") for h in hours})
         rows = rows.unionByName(stream_reports.filter(F.col("report_month").isin(*months)))
     rows = rows.filter(F.col("created_at") > start).withColumn("_h", hour_of(F.col("created_at")))
@@ -122,14 +115,17 @@ def start(
     submissions: DataFrame, out_dir: str, checkpoint: str, base_reports: DataFrame | None = None,
     dashboard_path: str | None = None, as_of: str | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Run intake over a stream of submissions (and refresh a dashboard when given)."""
+    """Run intake over a stream of submissions (and refresh a dashboard when given).
+
+    No state is kept in the stream itself: each micro-batch is compared with
+    the stored outcomes, so a submission seen again, however late, is
+    recognised by its stored row.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(batch, batch_id, out_dir, base_reports, dashboard_path, as_of)
+        apply_changes(earliest_changes(batch, out_dir), batch_id, out_dir, base_reports, dashboard_path, as_of)
 
-    writer = earliest_changes(submissions).writeStream.outputMode("append").option(
-        "checkpointLocation", checkpoint
-    ).foreachBatch(sink)
+    writer = submissions.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -139,12 +135,12 @@ def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     stored = read_or_none(spark, f"{out_dir}/outcomes", _outcome_schema(spark))
     if stored is None:
         return spark.createDataFrame([], _outcome_schema(spark)).select(*ops.OUTCOME_COLUMNS)
-    return stored.select(*ops.OUTCOME_COLUMNS)
+    return live_rows(stored, "submission_id").select(*ops.OUTCOME_COLUMNS)
 
 
 def stored_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Reports stored by the stream, one row per report."""
-    return spark.read.schema(REPORTS).parquet(f"{out_dir}/reports")
+    return live_rows(spark.read.schema(REPORTS).parquet(f"{out_dir}/reports"), "id")
 
 
 def dashboard(spark: SparkSession, dashboard_path: str) -> DataFrame:

@@ -103,3 +103,38 @@ def test_lifecycle_stream_equals_batch(spark, odd_dir):
 def test_alert_stream_equals_batch(spark, sf001):
     out = _run_in_two_parts(spark, sf001, "metric_samples", alerts.start, "t-alert")
     _same(alerts.episodes(spark, out), mon.alert_episodes(read_table(spark, sf001, "metric_samples")))
+
+
+def test_intake_stream_corrects_late_earlier_copy_and_replays_cleanly(spark):
+    # Made-up submissions: s1's earlier copy arrives in a later file.
+    import datetime as dt
+    import json
+
+    import pyarrow as pa
+
+    body = json.dumps({"category": "pothole", "latitude": 1.0, "longitude": 2.0, "image_url": "u",
+                       "description": "deep hole here"})
+    t1 = dt.datetime(2024, 1, 31, 0, 30)
+    t0 = dt.datetime(2023, 12, 31, 23, 50)
+    folder = tempfile.mkdtemp(prefix="stream-late-")
+    os.makedirs(os.path.join(folder, "submissions"))
+    schema = pa.schema([("submission_id", pa.string()), ("user_id", pa.string()),
+                        ("received_at", pa.timestamp("us", tz="UTC")), ("body", pa.string())])
+    first = pa.table({"submission_id": ["s1", "s2"], "user_id": ["u", None], "received_at": [t1, t1],
+                      "body": [body, "{bad"]}, schema=schema)
+    late = pa.table({"submission_id": ["s1", "s1"], "user_id": ["u", "u"], "received_at": [t0, t0],
+                     "body": [body, body]}, schema=schema)
+    out = scratch_path(spark, "t-late")
+    for i, t in enumerate((first, late)):
+        pq.write_table(t, os.path.join(folder, "submissions", f"part-{i}.parquet"))
+        run_to_end(intake.start(table_stream(spark, folder, "submissions", 1), out, f"{out}/_checkpoint"))
+    got = {r.submission_id: r for r in intake.outcomes(spark, out).collect()}
+    assert got["s1"].received_at == t0 and got["s1"].report_month == "2023_12" and got["s1"].error is None
+    assert got["s2"].error == "Invalid request body"
+    stored = intake.stored_reports(spark, out).collect()
+    assert [(r.id, r.created_at, r.report_month) for r in stored] == [(got["s1"].report_id, t0, "2023_12")]
+    # Replaying the last batch's changes leaves everything as it is.
+    replay = spark.createDataFrame(late.to_pandas()).withColumn("received_at", F.col("received_at").cast("timestamp"))
+    intake.apply_changes(intake.earliest_changes(replay, out), 1, out)
+    assert intake.stored_reports(spark, out).count() == 1
+    assert intake.outcomes(spark, out).count() == 2
