@@ -17,7 +17,7 @@ def init_snapshot(base: DataFrame, out_dir: str) -> None:
 
 
 def apply_batch(events: DataFrame, batch_id: int, base: DataFrame, out_dir: str) -> None:
-    """Log a micro-batch's accepted changes and rebuild the snapshot buckets they touch.
+    """Log a micro-batch's new accepted changes and rebuild the snapshot buckets they touch.
 
     A touched bucket is rebuilt from the starting snapshot and every logged
     change of that bucket, so the order in which changes arrived never
@@ -26,6 +26,11 @@ def apply_batch(events: DataFrame, batch_id: int, base: DataFrame, out_dir: str)
     spark = events.sparkSession
     applicable, refused = ops.split_events(base, events)
     applicable = applicable.withColumn("bucket", bucket_of(F.col("report_id"))).checkpoint(eager=True)
+    logged = read_or_none(spark, f"{out_dir}/changes")
+    if logged is not None:
+        touched = [r.bucket for r in applicable.select("bucket").distinct().collect()]
+        seen = logged.filter(F.col("bucket").isin(*touched) & (F.col("batch_id") != batch_id)).select("event_id")
+        applicable = applicable.join(seen, "event_id", "left_anti").checkpoint(eager=True)
     write_batch(applicable, f"{out_dir}/changes", batch_id)
     write_batch(refused, f"{out_dir}/refused", batch_id)
     buckets = [r.bucket for r in applicable.select("bucket").distinct().collect()]
@@ -44,15 +49,15 @@ def start(
 ) -> StreamingQuery:
     """Apply a stream of status events to the snapshot ``base``.
 
-    A re-delivered ``event_id`` is dropped by a stateful dedup that lasts
-    as long as the stream, however late the copy arrives.
+    A re-delivered ``event_id`` is dropped within its micro-batch (a grouped
+    dedup with partial aggregation) and against the ids already in the
+    change log, however late the copy arrives; the stream keeps no state.
     """
-    deduped = events.dropDuplicates(["event_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch, batch_id, base, out_dir)
 
-    writer = deduped.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = events.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
