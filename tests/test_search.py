@@ -19,6 +19,7 @@ def test_crew_priority_small_scale(spark, sf0001):
 def test_probe_batch_matches_brute_force(spark, sf001, odd_dir):
     for d in (sf001, odd_dir):
         assert_same(jobs.probe_batch(spark, d), jobs.PROBE_BATCH_SQL, d)
+        assert_same(jobs.probe_batch_priority(spark, d), jobs.PROBE_BATCH_PRIORITY_SQL, d)
 
 
 def test_distance_known_values(spark):
