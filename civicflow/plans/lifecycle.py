@@ -26,6 +26,29 @@ def status_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_reports(spark, f"{out}/reports").select("id", "status", "updated_at")
 
 
+def update_stored_snapshot(spark: SparkSession, snapshot_path: str, events: DataFrame) -> DataFrame:
+    """Apply staff status events to a stored snapshot, rewriting only the months they touch.
+
+    ``snapshot_path`` holds reports partitioned by ``report_month``.  The
+    months of reports with applicable events are recomputed (status,
+    update time and response time, replayed from the stored rows) and only
+    those month partitions are replaced; the recomputed rows are
+    checkpointed first, since they are read from the partitions being
+    replaced.  Returns the refused events.
+    """
+    stored = read_reports(spark, snapshot_path)
+    applicable, refused = ops.split_events(stored, events)
+    applicable = applicable.checkpoint(eager=True)
+    months = [r.report_month for r in stored.join(
+        applicable.select(F.col("report_id").alias("id")).distinct(), "id", "left_semi"
+    ).select("report_month").distinct().collect()]
+    if months:
+        part = stored.filter(F.col("report_month").isin(*months))
+        nxt = ops.apply_status(ops.apply_response_time(part, applicable), applicable).checkpoint(eager=True)
+        write_reports(nxt, snapshot_path, months)
+    return refused
+
+
 def refused_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff status events that cannot apply, with the reason."""
     reports = read_table(spark, tables_dir, "reports")
