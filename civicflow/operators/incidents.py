@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions import geo
 from civicflow.operators.filters import live
+from civicflow.session import cut_lineage
 
 PAIR_RADIUS_M = 50.0
 PAIR_HOURS = 24
@@ -92,7 +93,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     """
     e = edges.select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
-    ).filter(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
+    ).filter(F.col("u") != F.col("v")).distinct().transform(cut_lineage)
     for _ in range(max_rounds):
         # Large star: every neighbour larger than u links to u's smallest neighbour-or-self.
         sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -107,7 +108,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             ms.select("u", "m")
         ).filter(F.col("u") != F.col("m")).select(
             F.greatest("u", "m").alias("u"), F.least("u", "m").alias("v")
-        ).distinct().checkpoint(eager=True)
+        ).distinct().transform(cut_lineage)
         changed = (
             small.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
             .filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()

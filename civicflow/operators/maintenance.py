@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.timefn import as_utc
 from civicflow.schemas import REPORTS
+from civicflow.session import cut_lineage
 
 
 def cutoff_month(as_of: str | datetime, keep_months: int = 24) -> str:
@@ -69,7 +70,7 @@ def rotate(
     """
     cut = cutoff_month(as_of, keep_months)
     live = read_live(spark, live_path)
-    plan = rotation_plan(live, as_of, keep_months).checkpoint(eager=True)
+    plan = rotation_plan(live, as_of, keep_months).transform(cut_lineage)
     old = live.filter(F.col("report_month") < F.lit(cut))
     (
         old.repartition("report_month").write.mode("overwrite")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from civicflow.session import cut_lineage
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
@@ -22,7 +23,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    tagged = tagged.checkpoint(eager=True)
+    tagged = tagged.transform(cut_lineage)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -11,6 +11,7 @@ from civicflow.session import scratch_path
 from civicflow.sources import read_table
 from civicflow.sources.sinks import append_history, read_reports, write_reports
 from civicflow.functions.timefn import hour_of, ts_lit
+from civicflow.session import cut_lineage
 
 # Model version stamped on audit rows written by these jobs.
 MODEL_VERSION = "civicflow-batch-1"
@@ -38,13 +39,13 @@ def update_stored_snapshot(spark: SparkSession, snapshot_path: str, events: Data
     """
     stored = read_reports(spark, snapshot_path)
     applicable, refused = ops.split_events(stored, events)
-    applicable = applicable.checkpoint(eager=True)
+    applicable = applicable.transform(cut_lineage)
     months = [r.report_month for r in stored.join(
         applicable.select(F.col("report_id").alias("id")).distinct(), "id", "left_semi"
     ).select("report_month").distinct().collect()]
     if months:
         part = stored.filter(F.col("report_month").isin(*months))
-        nxt = ops.apply_status(ops.apply_response_time(part, applicable), applicable).checkpoint(eager=True)
+        nxt = ops.apply_status(ops.apply_response_time(part, applicable), applicable).transform(cut_lineage)
         write_reports(nxt, snapshot_path, months)
     return refused
 

@@ -66,7 +66,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_KEY} is not set; give the session a shared folder"
         )
     root = tempfile.mkdtemp(prefix="civicflow-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     sc.setCheckpointDir(root)
     return root
 
@@ -78,3 +77,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the session's checkpoint folder (see :func:`checkpoint_root`).
+
+    Used as ``df.transform(cut_lineage)``; the data is written and read
+    back, so later stages and retries start from it instead of replaying
+    the plan that produced it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

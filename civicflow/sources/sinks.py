@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.schemas import REPORTS, VERIFICATIONS
+from civicflow.session import cut_lineage
 
 
 def write_reports(df: DataFrame, path: str, months: Iterable[str] | None = None) -> None:
@@ -57,7 +58,7 @@ def append_reports(new: DataFrame, path: str) -> DataFrame:
     """
     stored = _stored_or_none(new.sparkSession, path, REPORTS)
     fresh = new if stored is None else new.join(stored.select("id"), "id", "left_anti")
-    fresh = fresh.select(*REPORTS.fieldNames()).checkpoint(eager=True)
+    fresh = fresh.select(*REPORTS.fieldNames()).transform(cut_lineage)
     fresh.repartition("report_month").write.mode("append").partitionBy("report_month").parquet(path)
     return fresh
 
@@ -77,7 +78,7 @@ def append_history(rows: DataFrame, path: str) -> DataFrame:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         new = rows
-    new = new.checkpoint(eager=True)
+    new = new.transform(cut_lineage)
     new.withColumn("created_date", F.to_date("created_at")).write.mode("append").partitionBy(
         "created_date"
     ).parquet(path)

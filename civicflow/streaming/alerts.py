@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicflow.operators import monitoring as mon
 from civicflow.schemas import METRIC_SAMPLES
 from civicflow.streaming.common import anti_join, overwrite_partitions, read_or_none, write_batch
+from civicflow.session import cut_lineage
 
 _US = 1_000_000
 _STEP_US = mon.STEP_S * _US
@@ -37,7 +38,7 @@ def apply_batch(samples: DataFrame, batch_id: int, out_dir: str) -> None:
     condition was true.
     """
     spark = samples.sparkSession
-    samples = samples.withColumn("hour_key", _hour_key(F.col("ts"))).checkpoint(eager=True)
+    samples = samples.withColumn("hour_key", _hour_key(F.col("ts"))).transform(cut_lineage)
     span = samples.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
     if span is None or span.lo is None:
         return
@@ -66,7 +67,7 @@ def apply_batch(samples: DataFrame, batch_id: int, out_dir: str) -> None:
     conds = mon.breaches(window, grid).filter(
         (F.unix_micros("eval_time") >= F.lit(first_hour * _HOUR_US))
         & (F.unix_micros("eval_time") < F.lit(hi_us))
-    ).withColumn("eval_hour", _hour_key(F.col("eval_time"))).checkpoint(eager=True)
+    ).withColumn("eval_hour", _hour_key(F.col("eval_time"))).transform(cut_lineage)
     # Hours with no true condition left must still be replaced: write a
     # marker row per recomputed hour so each hour's partition is rewritten.
     markers = spark.createDataFrame([(h,) for h in hours], "h long").select(
@@ -106,7 +107,7 @@ def _emit(spark: SparkSession, out_dir: str, batch_id: int, grid: mon.EvalGrid)
     if sent is not None:
         sent = sent.filter(F.col("batch_id") != batch_id)
         events = anti_join(events, sent, [*key, "event", "at"])
-    write_batch(events.checkpoint(eager=True), f"{out_dir}/notifications", batch_id)
+    write_batch(events.transform(cut_lineage), f"{out_dir}/notifications", batch_id)
 
 
 def start(samples: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

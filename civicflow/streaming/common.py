@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.schemas import TABLES
+from civicflow.session import cut_lineage
 
 # Hash buckets used to partition keyed state tables, so a micro-batch
 # rewrites only the buckets its keys fall in.
@@ -90,7 +91,7 @@ def upsert_partitions(
     if stored is not None:
         keep = stored.filter(F.col(partition_col).isin(*affected)).join(removed_keys.select(key), key, "left_anti")
         merged = keep.select(*schema.fieldNames()).unionByName(merged)
-    merged = merged.filter(F.col(key).isNotNull()).checkpoint(eager=True)
+    merged = merged.filter(F.col(key).isNotNull()).transform(cut_lineage)
     present = {r[0] for r in merged.select(partition_col).distinct().collect()}
     emptied = [p for p in affected if p not in present]
     if emptied:

@@ -13,6 +13,7 @@ from civicflow.operators import intake as ops
 from civicflow.plans.dashboards import read_dashboard, write_dashboard
 from civicflow.schemas import REPORTS, SUBMISSIONS
 from civicflow.streaming.common import bucket_of, live_rows, read_or_none, upsert_partitions, write_batch
+from civicflow.session import cut_lineage
 
 
 def earliest_changes(batch: DataFrame, out_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def earliest_changes(batch: DataFrame, out_dir: str) -> DataFrame:
     ``prev_received_at`` is the stored arrival time, NULL for a first sighting.
     """
     spark = batch.sparkSession
-    earliest = ops.earliest_submissions(batch).checkpoint(eager=True)
+    earliest = ops.earliest_submissions(batch).transform(cut_lineage)
     stored = read_or_none(spark, f"{out_dir}/outcomes", _outcome_schema(spark))
     if stored is None:
         return earliest.withColumn("prev_received_at", F.lit(None).cast("timestamp"))
@@ -59,11 +60,11 @@ def apply_changes(
     failure finds the same changes and rewrites the same partitions.
     """
     spark = changes.sparkSession
-    changes = changes.checkpoint(eager=True)
+    changes = changes.transform(cut_lineage)
     if changes.limit(1).count() == 0:
         return
     outcomes = ops.intake(changes.drop("prev_received_at")).withColumn("bucket", bucket_of(F.col("submission_id")))
-    outcomes = outcomes.checkpoint(eager=True)
+    outcomes = outcomes.transform(cut_lineage)
     write_batch(
         outcomes.filter(F.col("error").isNotNull()).select("submission_id", "received_at", "error", "body"),
         f"{out_dir}/quarantine", batch_id,

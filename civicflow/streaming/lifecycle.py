@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicflow.operators import lifecycle as ops
 from civicflow.schemas import REPORTS, STATUS_EVENTS
 from civicflow.streaming.common import bucket_of, overwrite_partitions, read_or_none, write_batch
+from civicflow.session import cut_lineage
 
 
 def init_snapshot(base: DataFrame, out_dir: str) -> None:
@@ -25,12 +26,12 @@ def apply_batch(events: DataFrame, batch_id: int, base: DataFrame, out_dir: str)
     """
     spark = events.sparkSession
     applicable, refused = ops.split_events(base, events)
-    applicable = applicable.withColumn("bucket", bucket_of(F.col("report_id"))).checkpoint(eager=True)
+    applicable = applicable.withColumn("bucket", bucket_of(F.col("report_id"))).transform(cut_lineage)
     logged = read_or_none(spark, f"{out_dir}/changes")
     if logged is not None:
         touched = [r.bucket for r in applicable.select("bucket").distinct().collect()]
         seen = logged.filter(F.col("bucket").isin(*touched) & (F.col("batch_id") != batch_id)).select("event_id")
-        applicable = applicable.join(seen, "event_id", "left_anti").checkpoint(eager=True)
+        applicable = applicable.join(seen, "event_id", "left_anti").transform(cut_lineage)
     write_batch(applicable, f"{out_dir}/changes", batch_id)
     write_batch(refused, f"{out_dir}/refused", batch_id)
     buckets = [r.bucket for r in applicable.select("bucket").distinct().collect()]
@@ -40,7 +41,7 @@ def apply_batch(events: DataFrame, batch_id: int, base: DataFrame, out_dir: str)
     log = log.select(*STATUS_EVENTS.fieldNames()).dropDuplicates(["event_id"])
     part = base.filter(bucket_of(F.col("id")).isin(*buckets))
     nxt = ops.apply_status(ops.apply_response_time(part, log), log)
-    nxt = nxt.withColumn("bucket", bucket_of(F.col("id"))).checkpoint(eager=True)
+    nxt = nxt.withColumn("bucket", bucket_of(F.col("id"))).transform(cut_lineage)
     overwrite_partitions(nxt, f"{out_dir}/snapshot", "bucket")
 
 

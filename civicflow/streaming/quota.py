@@ -17,6 +17,7 @@ from civicflow.functions.timefn import minute_of
 from civicflow.operators.monitoring import QUOTA
 from civicflow.schemas import REQUEST_LOG
 from civicflow.streaming.common import anti_join, overwrite_partitions, read_or_none, write_batch
+from civicflow.session import cut_lineage
 
 _LINE = REQUEST_LOG.fieldNames()
 
@@ -29,7 +30,7 @@ def apply_batch(lines: DataFrame, batch_id: int, out_dir: str) -> None:
     """Store a micro-batch's new lines and recount the hours they fall in."""
     spark = lines.sparkSession
     batch = lines.select(*_LINE).dropDuplicates().withColumn("hour_key", _hour_key(F.col("ts")))
-    batch = batch.checkpoint(eager=True)
+    batch = batch.transform(cut_lineage)
     hours = [r.hour_key for r in batch.select("hour_key").distinct().collect()]
     if not hours:
         return
@@ -41,7 +42,7 @@ def apply_batch(lines: DataFrame, batch_id: int, out_dir: str) -> None:
     all_lines = spark.read.parquet(f"{out_dir}/lines").filter(F.col("hour_key").isin(*hours))
     counts = all_lines.groupBy("hour_key", "ip", minute_of(F.col("ts")).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("requests")
-    ).checkpoint(eager=True)
+    ).transform(cut_lineage)
     overwrite_partitions(counts, f"{out_dir}/counts", "hour_key")
 
 
