@@ -105,10 +105,6 @@ def detail_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_details(read_table(spark, tables_dir, "reports"), out)
 
 
-_HAVERSINE_USERS = """
-  2 * 6371008.7714 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END))
-"""
-
 # DuckDB statements of the report queries, used to test the jobs.
 REPORTS_FOR_EVENTS_SQL = """
 SELECT id, user_id, category,

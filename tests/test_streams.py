@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from civicflow.operators import aggregates
