@@ -221,3 +221,16 @@ def model_metrics(verdicts: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(F.count_if(F.col("from_cache")), F.count(F.lit(1))), F.lit(0.0))
         .cast("double").alias("reuse_rate"),
     )
+
+
+def verification_latency(verdicts: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per hour of ``verified_at`` and reuse flag: verdicts, mean and approximate p50/p95 process time.
+
+    Failed verdicts count in ``verdicts`` but their time is only used when
+    logged.  Quantiles come from a mergeable sketch (rank error 1/accuracy).
+    """
+    return verdicts.groupBy(F.date_trunc("hour", F.col("verified_at")).alias("hour"), "from_cache").agg(
+        F.count(F.lit(1)).alias("verdicts"),
+        F.avg("process_time_ms").alias("mean_ms"),
+        F.percentile_approx("process_time_ms", [0.5, 0.95], accuracy).alias("_q"),
+    ).select("hour", "from_cache", "verdicts", "mean_ms", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"))

@@ -57,6 +57,11 @@ def model_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.model_metrics(read_table(spark, tables_dir, "verdicts"))
 
 
+def verification_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly verification process times from the verdict log, split by reuse."""
+    return ops.verification_latency(read_table(spark, tables_dir, "verdicts"))
+
+
 _CLASS_CASE = """CASE class_id WHEN 0 THEN 'pothole' WHEN 1 THEN 'burst_pipe' WHEN 2 THEN 'flooding'
   WHEN 3 THEN 'illegal_dumping' WHEN 4 THEN 'broken_manhole' WHEN 5 THEN 'cracked_sidewalk' END"""
 

@@ -70,3 +70,31 @@ def test_metadata_device_edge_cases(spark):
     v = jsonfn.metadata_value(F.col("metadata"))
     got = [(r[0], r[1]) for r in df.select(jsonfn.is_object(v), jsonfn.top_level_string(v, "device")).collect()]
     assert got == [(True, "ios"), (True, None), (False, None), (True, None), (True, None), (False, None), (False, None)]
+
+
+def test_hotspots_match_sql(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_same(dash.weekly_hotspots(spark, d), dash.WEEKLY_HOTSPOTS_SQL, d)
+
+
+def test_verification_times_within_error(spark, sf001):
+    import math
+
+    from civicflow.plans import verification as vjobs
+    got = {(r.hour, r.from_cache): r for r in vjobs.verification_times(spark, sf001).collect()}
+    exact = duck("SELECT date_trunc('hour', verified_at) AS hour, from_cache, count(*) AS n, "
+                 "avg(process_time_ms) AS m, list(process_time_ms ORDER BY process_time_ms) "
+                 "FILTER (WHERE process_time_ms IS NOT NULL) AS v FROM verdicts GROUP BY 1, 2", sf001)
+    assert len(got) == len(exact)
+    for hour, cache, n, m, values in exact.itertuples(index=False):
+        row = got[(hour.to_pydatetime().replace(tzinfo=None), cache)]
+        assert row.verdicts == n
+        if values is None or len(values) == 0:
+            assert row.p50_ms is None
+            continue
+        assert math.isclose(row.mean_ms, m)
+        k = len(values)
+        for q, est in ((0.5, row.p50_ms), (0.95, row.p95_ms)):
+            lo = values[max(math.ceil((q - 0.01) * k) - 1, 0)]
+            hi = values[min(max(math.ceil((q + 0.01) * k) - 1, 0), k - 1)]
+            assert lo <= est <= hi
