@@ -27,10 +27,12 @@ def test_matches_sql(spark, sf001, odd_dir, job, sql):
         assert_same(job(spark, d), sql, d)
 
 
-def test_latency_quantiles_within_error(spark, sf001):
-    got = {r.hour: r for r in jobs.hourly_latency_quantiles(spark, sf001).collect()}
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_latency_quantiles_within_error(spark, which, request):
+    d = request.getfixturevalue(which)
+    got = {r.hour: r for r in jobs.hourly_latency_quantiles(spark, d).collect()}
     exact = duck("SELECT date_trunc('hour', ts) AS hour, list(latency_ms ORDER BY latency_ms) AS v "
-                 "FROM (SELECT DISTINCT * FROM request_log) GROUP BY 1", sf001)
+                 "FROM (SELECT DISTINCT * FROM request_log) GROUP BY 1", d)
     assert len(got) == len(exact)
     for hour, values in exact.itertuples(index=False):
         row = got[hour.to_pydatetime().replace(tzinfo=None)]

@@ -77,10 +77,12 @@ def test_hotspots_match_sql(spark, sf001, odd_dir):
         assert_same(dash.weekly_hotspots(spark, d), dash.WEEKLY_HOTSPOTS_SQL, d)
 
 
-def test_verification_times_within_error(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_verification_times_within_error(spark, which, request):
     import math
 
     from civicflow.plans import verification as vjobs
+    sf001 = request.getfixturevalue(which)
     got = {(r.hour, r.from_cache): r for r in vjobs.verification_times(spark, sf001).collect()}
     exact = duck("SELECT date_trunc('hour', verified_at) AS hour, from_cache, count(*) AS n, "
                  "avg(process_time_ms) AS m, list(process_time_ms ORDER BY process_time_ms) "
