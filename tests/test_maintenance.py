@@ -54,3 +54,22 @@ def test_sql_function_matches_search(spark, sf001, sf0001):
         assert_same(search.crew_priority_sql(spark, d), search.CREW_PRIORITY_FUNCTION_SQL, d)
     rej = spark.sql("SELECT DISTINCT status FROM nearby_reports_priority(-2.71734, 33.40521, 5000, 'rejected')")
     assert [r.status for r in rej.collect()] in (["rejected"], [])
+
+
+def test_sql_function_across_antimeridian_and_pole(spark):
+    # Made-up reports on both sides of the antimeridian and near the north pole.
+    rows = [
+        ("a", 0.0, 179.999, 5, "pending"), ("b", 0.0, -179.999, None, "rejected"), ("c", 0.0, 179.0, 3, "verified"),
+        ("d", 89.999, 10.0, 4, "pending"), ("e", 89.9995, -170.0, 1, "resolved"),
+    ]
+    df = spark.createDataFrame(rows, "id string, lat double, lng double, severity int, status string")
+    for c, t in [("image_thumb_url", "string"), ("description", "string"), ("created_at", "timestamp"),
+                 ("deleted_at", "timestamp")]:
+        df = df.withColumn(c, F.lit(None).cast(t))
+    df.createOrReplaceTempView("made_up_reports")
+    fn = search.register_sql(spark, "made_up_reports", "made_up_priority")
+    for lat, lng, radius in [(0.0, 180.0, 500.0), (0.0, -179.9995, 200000.0), (90.0, 0.0, 1000.0)]:
+        got = [r.id for r in spark.sql(f"SELECT * FROM {fn}({lat}, {lng}, {radius})").collect()]
+        from civicflow.operators.search import nearby_priority
+        want = [r.id for r in nearby_priority(df, lat, lng, radius).orderBy("rank").collect()]
+        assert got == want, (lat, lng, got, want)
