@@ -70,11 +70,3 @@ def joined_words(w: Words) -> tuple[memoryview, np.ndarray, np.ndarray]:
     starts = np.cumsum(sizes) - sizes + np.arange(len(sizes)) - texts_before
     return buffer, starts, starts + sizes
 
-
-def repeated(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions 0, 1, ... within each of many runs laid end to end (``values`` gives each run's first)."""
-    total = int(lengths.sum())
-    if not total:
-        return np.zeros(0, np.int64)
-    begin = np.cumsum(lengths) - lengths
-    return np.repeat(values - begin, lengths) + np.arange(total)
