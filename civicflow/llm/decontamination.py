@@ -29,7 +29,7 @@ from civicflow.llm.textarrow import joined_words, slices, split_words
 SIMILARITY = 0.8
 #: Steps of a walk (fewer for items with fewer words), places sampled from its record, and repetitions.
 STEPS = 12
-SAMPLED = 4
+SAMPLED = 6
 REPETITIONS = 4
 #: Benchmark items searched for in one pass over the documents; more take further passes.
 ITEMS_PER_PASS = 20_000
@@ -79,6 +79,7 @@ class Index:
 
     ids: list[int]
     words: list[np.ndarray]
+    different: list[set[int]]
     tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -97,7 +98,7 @@ def build_index(ids: list[int], texts: pa.Array) -> Index:
         record, item, start = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(record, kind="stable")
         tables[key] = (record[order], item[order], start[order])
-    return Index(ids, words, tables)
+    return Index(ids, words, [set(x.tolist()) for x in words], tables)
 
 
 def edits_within(item: np.ndarray, place: np.ndarray) -> int:
@@ -150,6 +151,9 @@ def find_passages(texts: pa.Array, index: Index) -> list[list[dict]]:
             slack = int(len(own) * (1 - SIMILARITY) + 1e-9)
             first = ends[doc] - counts[doc]
             place = hashes[max(first, begin - slack) : min(ends[doc], begin + len(own) + slack)]
+            # Every different word of the item that the place lacks costs an edit.
+            if len(index.different[item].difference(place.tolist())) > slack:
+                continue
             edits = edits_within(own, place)
             if edits <= slack:
                 done.add((doc, item))
