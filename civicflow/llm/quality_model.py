@@ -23,7 +23,7 @@ from civicflow.llm.quality_rules import STOP_WORDS
 from civicflow.llm.textarrow import joined_words, slices, split_words
 
 #: Documents that the scorer is fitted on, at most.
-SAMPLE = 8_000
+SAMPLE = 5_000
 KEEP_SCORE = 0.5
 FEATURES = 1024
 STEPS = 300

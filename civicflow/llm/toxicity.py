@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from civicflow.llm.textarrow import slices, split_words
 
 #: Labelled documents that the model is fitted on, at most, by label.
-TOXIC_SAMPLE = 4_000
-CLEAN_SAMPLE = 6_000
+TOXIC_SAMPLE = 2_000
+CLEAN_SAMPLE = 3_000
 REJECT_SCORE = 0.7
 #: Squared normal quantile of the lower confidence bound on a feature's share of toxic documents.
 BOUND = 5.4
