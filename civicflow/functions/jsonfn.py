@@ -1,4 +1,4 @@
-"""Free-form JSON metadata: storage text and typed access."""
+"""Free-form JSON metadata: typed access."""
 
 from __future__ import annotations
 
@@ -6,16 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def metadata_value(text: Column) -> Column:
-    """The metadata JSON text as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
-
-
-def metadata_json(value: Column) -> Column:
-    """Compact JSON text of a struct, map or variant value."""
-    return F.to_json(value)
-
-
 def is_object(v: Column) -> Column:
     """True when a VARIANT holds a JSON object (an empty one included)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

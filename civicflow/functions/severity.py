@@ -78,6 +78,7 @@ def parse_reply(v: Column) -> Column:
         & F.coalesce(conf.between(0.0, 1.0), F.lit(False))
         & F.coalesce(F.schema_of_variant(reason_v) == "STRING", F.lit(False))
         & F.coalesce(factors_type.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
+        & ~F.coalesce(F.exists(F.try_variant_get(factors_v, "$", "array<string>"), F.isnull), F.lit(True))
     )
     parsed = F.struct(
         score.alias("score"), conf.alias("confidence"),

@@ -214,6 +214,28 @@ def apply_verification(reports: DataFrame, accepted: DataFrame) -> DataFrame:
     return apply_verdicts(reports, acc)
 
 
+def response_share(reports: DataFrame, applicable: DataFrame, as_of: str, target_hours: int = 24) -> DataFrame:
+    """Share of live reports that work began on within ``target_hours``, per category and week of creation.
+
+    Counts reports created at least ``target_hours`` before ``as_of``.  Work
+    began in time when the stored response time says so or an applicable
+    event set ``in_progress`` by then.
+    """
+    target = F.expr(f"INTERVAL {int(target_hours)} HOURS")
+    started = applicable.filter(F.col("status") == "in_progress").groupBy(F.col("report_id").alias("id")).agg(
+        F.min("event_time").alias("_started")
+    )
+    due = live(reports).filter(F.col("created_at") <= F.lit(as_of).cast("timestamp") - target)
+    in_time = F.coalesce(F.col("response_time_minutes") <= target_hours * 60, F.lit(False)) | F.coalesce(
+        F.col("_started") <= F.col("created_at") + target, F.lit(False)
+    )
+    return due.join(started, "id", "left").groupBy(
+        "category", F.to_date(F.date_trunc("week", "created_at")).alias("week")
+    ).agg(F.count(F.lit(1)).alias("reports"), F.count_if(in_time).alias("in_time")).withColumn(
+        "share", F.col("in_time") / F.col("reports")
+    )
+
+
 def audit_rows(reports: DataFrame, verdicts: DataFrame, model_version: str) -> DataFrame:
     """One verification-history row per distinct accepted verdict on a live report.
 
@@ -223,7 +245,10 @@ def audit_rows(reports: DataFrame, verdicts: DataFrame, model_version: str) -> D
     """
     acc = verdicts.filter(F.col("verified") & F.col("error").isNull()).dropDuplicates()
     acc = acc.join(live(reports).select(F.col("id").alias("report_id")), "report_id", "left_semi")
-    content = F.to_json(F.struct(*[F.col(c) for c in verdicts.columns]))
+    # Times as microseconds: JSON text would cut them to milliseconds and merge ids.
+    content = F.to_json(F.struct(*[
+        (F.unix_micros(c) if kind == "timestamp" else F.col(c)).alias(c) for c, kind in verdicts.dtypes
+    ]))
     h = F.sha2(content, 256)
     uid = F.concat_ws(
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from civicflow.functions.timefn import as_utc
 from civicflow.schemas import REPORTS
 from civicflow.session import cut_lineage
+from civicflow.sources.sinks import append_reports
 
 
 def cutoff_month(as_of: str | datetime, keep_months: int = 24) -> str:
@@ -28,30 +30,40 @@ def rotation_plan(reports: DataFrame, as_of: str | datetime, keep_months: int =
     )
 
 
-RETENTION_SCHEMA = "cutoff string, as_of timestamp"
+MOVED_SCHEMA = "file string, as_of timestamp"
 
 
-def retention_cutoff(spark: SparkSession, live_path: str) -> str | None:
-    """The latest cutoff month recorded for a live table, or None if never rotated."""
+def _month_files(spark: SparkSession, live_path: str) -> dict[str, list[str]]:
+    """Files of each ``report_month`` folder that have not been moved to the archive."""
     try:
-        log = spark.read.schema(RETENTION_SCHEMA).parquet(f"{live_path}/_retention")
+        log = spark.read.schema(MOVED_SCHEMA).parquet(f"{live_path}/_moved")
+        moved = {row.file for row in log.select("file").distinct().collect()}
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    row = log.agg(F.max("cutoff").alias("c")).first()
-    return None if row is None else row.c
+        moved = set()
+    found: dict[str, list[str]] = {}
+    for file in spark.read.schema(REPORTS).parquet(live_path).inputFiles():
+        folder, name = unquote(file).rsplit("/", 2)[1:]
+        if f"{folder}/{name}" not in moved:
+            found.setdefault(folder.removeprefix("report_month="), []).append(unquote(file))
+    return found
+
+
+def _read_files(spark: SparkSession, live_path: str, files: list[str]) -> DataFrame:
+    if not files:
+        return spark.createDataFrame([], REPORTS)
+    return spark.read.schema(REPORTS).option("basePath", live_path).parquet(*files).select(*REPORTS.fieldNames())
 
 
 def read_live(spark: SparkSession, live_path: str) -> DataFrame:
-    """The live report table: its months at or after the recorded cutoff.
+    """The live report table: every stored file that has not been moved to the archive.
 
-    Months before the cutoff have been copied to the archive; the month
-    filter is a partition filter, so their folders are never read.
+    A report stored late in a month that was archived before lies in a new
+    file, so it can be read until the next rotation moves it too.
     """
-    df = spark.read.schema(REPORTS).parquet(live_path)
-    cut = retention_cutoff(spark, live_path)
-    return df if cut is None else df.filter(F.col("report_month") >= F.lit(cut))
+    files = _month_files(spark, live_path)
+    return _read_files(spark, live_path, [f for own in files.values() for f in own])
 
 
 def rotate(
@@ -59,28 +71,22 @@ def rotate(
 ) -> DataFrame:
     """Move whole months before the cutoff from the live table to the archive.
 
-    ``live_path`` is a report table partitioned by ``report_month``.  Months
-    before the cutoff are copied to ``archive_path`` (partitioned the same
-    way, dynamic partition overwrite, so a repeated move replaces a month
-    with the same rows instead of adding them twice); then the cutoff is
-    appended to the live table's retention log, which removes those months
-    from every later read of the live table.  Only the moved months are
-    read and written.  The months' old folders are left to the storage's
+    ``live_path`` is a report table partitioned by ``report_month``.  The
+    files of months before the cutoff are appended to ``archive_path``
+    (partitioned the same way) without reports that it holds already, then
+    noted as moved, which removes them from every later :func:`read_live`.
+    A run that stops in between is repeated without doubling rows.  Only the
+    moved files are read and written; they are left to the storage's
     lifecycle rules.  Returns the plan of months moved and kept.
     """
     cut = cutoff_month(as_of, keep_months)
-    live = read_live(spark, live_path)
-    plan = rotation_plan(live, as_of, keep_months).transform(cut_lineage)
-    old = live.filter(F.col("report_month") < F.lit(cut))
-    (
-        old.repartition("report_month").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("report_month").parquet(archive_path)
-    )
-    prev = retention_cutoff(spark, live_path)
-    if prev is None or cut > prev:
-        spark.createDataFrame([(cut, as_utc(as_of))], RETENTION_SCHEMA).write.mode("append").parquet(
-            f"{live_path}/_retention"
-        )
+    files = _month_files(spark, live_path)
+    plan = rotation_plan(read_live(spark, live_path), as_of, keep_months).transform(cut_lineage)
+    old = [f for month, own in files.items() if month < cut for f in own]
+    if old:
+        append_reports(_read_files(spark, live_path, old), archive_path)
+        names = [("/".join(f.rsplit("/", 2)[1:]), as_utc(as_of)) for f in old]
+        spark.createDataFrame(names, MOVED_SCHEMA).write.mode("append").parquet(f"{live_path}/_moved")
     return plan
 
 

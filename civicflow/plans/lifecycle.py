@@ -57,6 +57,13 @@ def refused_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refused
 
 
+def response_within_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of reports that work began on within 24 hours, per category and week."""
+    reports = read_table(spark, tables_dir, "reports")
+    applicable, _ = ops.split_events(reports, read_table(spark, tables_dir, "status_events"))
+    return ops.response_share(reports, applicable, "2024-01-31 00:00:00")
+
+
 def response_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes each report waited before a direct pending -> in_progress step."""
     reports = read_table(spark, tables_dir, "reports")
@@ -196,6 +203,18 @@ SELECT r.id, coalesce(q.m, r.response_time_minutes) AS response_time_minutes
 FROM reports r LEFT JOIN q ON q.report_id = r.id AND q.rn = 1
 """
 
+RESPONSE_WITHIN_DAY_SQL = """
+WITH started AS (
+  SELECT report_id, min(event_time) AS t FROM status_events WHERE status = 'in_progress' GROUP BY 1
+)
+SELECT category, CAST(date_trunc('week', created_at) AS DATE) AS week, count(*) AS reports,
+  count(*) FILTER (response_time_minutes <= 1440 OR t <= created_at + INTERVAL 24 HOUR) AS in_time,
+  count(*) FILTER (response_time_minutes <= 1440 OR t <= created_at + INTERVAL 24 HOUR) / count(*) AS share
+FROM reports LEFT JOIN started ON report_id = id
+WHERE deleted_at IS NULL AND created_at <= TIMESTAMPTZ '2024-01-30 00:00:00+00'
+GROUP BY 1, 2
+"""
+
 TRANSITIONS_SQL = "WITH " + _APPLICABLE_EVENTS + """
 SELECT from_status, status AS to_status, count(*) AS transitions FROM steps GROUP BY 1, 2
 """

@@ -71,8 +71,8 @@ def recent_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metadata_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each report has object metadata, and its reporting device."""
-    reports = read_table(spark, tables_dir, "reports")
-    v = jsonfn.metadata_value(F.col("metadata"))
+    reports = jsonfn.with_strict_object(read_table(spark, tables_dir, "reports").select("id", "metadata"), "metadata", "_v")
+    v = F.col("_v")
     return reports.select(
         "id", jsonfn.is_object(v).alias("has_metadata"), jsonfn.top_level_string(v, "device").alias("device")
     )

@@ -12,13 +12,21 @@ from civicflow.schemas import REPORTS, VERIFICATIONS
 from civicflow.session import cut_lineage
 
 
+def clustered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with rows of one ``column`` value together, in partitions of the size that adaptive execution aims at.
+
+    Small values share a task and a large one takes several.
+    """
+    return df.hint("rebalance", F.col(column))
+
+
 def write_reports(df: DataFrame, path: str, months: Iterable[str] | None = None) -> None:
     """Store a report snapshot partitioned by ``report_month``.
 
     With ``months`` only those month folders are replaced (dynamic partition
     overwrite); other months stay as they are.  Without, the whole table is
     replaced.  Rows are clustered by month before the write so each task
-    writes few files.
+    writes few files, and a large month is split over several tasks.
     """
     out = df.select(*REPORTS.fieldNames())
     writer_mode = "overwrite"
@@ -28,7 +36,7 @@ def write_reports(df: DataFrame, path: str, months: Iterable[str] | None = None)
             return
         out = out.filter(F.col("report_month").isin(*months))
     (
-        out.repartition("report_month")
+        out.transform(clustered, "report_month")
         .write.mode(writer_mode)
         .option("partitionOverwriteMode", "dynamic" if months is not None else "static")
         .partitionBy("report_month")
@@ -59,7 +67,7 @@ def append_reports(new: DataFrame, path: str) -> DataFrame:
     stored = _stored_or_none(new.sparkSession, path, REPORTS)
     fresh = new if stored is None else new.join(stored.select("id"), "id", "left_anti")
     fresh = fresh.select(*REPORTS.fieldNames()).transform(cut_lineage)
-    fresh.repartition("report_month").write.mode("append").partitionBy("report_month").parquet(path)
+    fresh.transform(clustered, "report_month").write.mode("append").partitionBy("report_month").parquet(path)
     return fresh
 
 

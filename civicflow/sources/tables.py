@@ -25,12 +25,19 @@ def table_path(source: str, name: str) -> str:
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Scan a stored table with its declared schema.
 
-    A column whose stored type disagrees with the declaration raises when
-    the scan runs rather than being coerced.  Filters and projections that
+    A missing column, or one stored with another type, raises a TypeError
+    rather than reading as NULL or being converted.  Filters and projections that
     follow reach the Parquet reader (pushed filters, pruned read schema).
     """
-    schema = TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(source, name))
+    path, declared = table_path(source, name), TABLES[name]
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    wrong = [
+        f"{f.name} {f.dataType.simpleString()} (stored: {stored[f.name].simpleString() if f.name in stored else 'missing'})"
+        for f in declared if stored.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise TypeError(f"{path} does not have the declared columns {', '.join(wrong)}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_reports_months(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicflow.sources.sinks import clustered
 from civicflow.schemas import TABLES
 from civicflow.session import cut_lineage
 
@@ -64,7 +65,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions of ``path`` present in ``df``."""
     (
-        df.repartition(partition_by).write.mode("overwrite")
+        df.transform(clustered, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)

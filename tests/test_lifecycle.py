@@ -188,3 +188,24 @@ def test_stored_snapshot_update_rewrites_only_touched_months(spark, sf001):
     cols = ["id", "status", "updated_at", "response_time_minutes"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_response_share_matches_sql(spark, sf001, odd_dir):
+    from civicflow.plans import lifecycle as plans
+    from tests.compare import assert_same
+    for d in (sf001, odd_dir):
+        assert_same(plans.response_within_day(spark, d), plans.RESPONSE_WITHIN_DAY_SQL, d)
+
+
+def test_verdicts_a_microsecond_apart_get_their_own_audit_ids(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from civicflow.operators import lifecycle as operators
+    from civicflow.sources import read_table
+    reports = read_table(spark, sf001, "reports")
+    one = read_table(spark, sf001, "verdicts").filter("verified and error is null").join(
+        reports.filter("deleted_at is null").select(F.col("id").alias("report_id")), "report_id", "left_semi").limit(1)
+    later = one.withColumn("verified_at", F.col("verified_at") + F.lit(dt.timedelta(microseconds=1)))
+    assert operators.audit_rows(reports, one.unionByName(later), "m").select("id").distinct().count() == 2

@@ -4,9 +4,9 @@ from civicflow.operators import maintenance as ops
 from civicflow.plans import maintenance as jobs
 from civicflow.plans import search
 from civicflow.schemas import REPORTS
-from civicflow.session import scratch_path
+from civicflow.session import cut_lineage, scratch_path
 from civicflow.sources import read_table
-from civicflow.sources.sinks import write_reports
+from civicflow.sources.sinks import append_reports, clustered, write_reports
 from tests.compare import assert_same
 
 
@@ -73,3 +73,24 @@ def test_sql_function_across_antimeridian_and_pole(spark):
         from civicflow.operators.search import nearby_priority
         want = [r.id for r in nearby_priority(df, lat, lng, radius).orderBy("rank").collect()]
         assert got == want, (lat, lng, got, want)
+
+
+def test_late_report_in_an_archived_month_is_kept_and_moved_once(spark, sf001):
+    root = scratch_path(spark, "rotate-late")
+    reports = read_table(spark, sf001, "reports")
+    late = reports.filter("report_month < '2022_01'").limit(1).transform(cut_lineage)
+    late_id = late.first().id
+    write_reports(reports.filter(F.col("id") != late_id), f"{root}/live")
+    ops.rotate(spark, f"{root}/live", f"{root}/archive", "2024-01-31 00:00:00")
+    append_reports(late, f"{root}/live")
+    assert ops.read_live(spark, f"{root}/live").filter(F.col("id") == late_id).count() == 1
+    for _ in range(2):
+        ops.rotate(spark, f"{root}/live", f"{root}/archive", "2024-01-31 00:00:00")
+        archive = spark.read.schema(REPORTS).parquet(f"{root}/archive")
+        assert archive.filter(F.col("id") == late_id).count() == 1
+        assert ops.read_live(spark, f"{root}/live").filter(F.col("id") == late_id).count() == 0
+
+
+def test_writers_may_split_a_month_over_tasks(spark, sf001):
+    plan = clustered(read_table(spark, sf001, "reports"), "report_month")._jdf.queryExecution().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan

@@ -58,18 +58,20 @@ def test_global_rank_matches_row_number(spark):
 
 
 def test_point_text(spark):
-    df = spark.createDataFrame([(-1.286389, 36.817223), (0.0, 33.4), (-2.71734, 0.0)], "lat double, lng double")
+    df = spark.createDataFrame([(-4.5, 39.25), (0.0, 33.4), (-2.71734, 0.0)], "lat double, lng double")
     got = [r[0] for r in df.select(geo.point_wkt("lat", "lng")).collect()]
-    assert got == ["POINT(36.817223 -1.286389)", "POINT(33.4 0)", "POINT(0 -2.71734)"]
+    assert got == ["POINT(39.25 -4.5)", "POINT(33.4 0)", "POINT(0 -2.71734)"]
 
 
 def test_metadata_device_edge_cases(spark):
     # Made-up metadata values: object, empty object, array, nested device, number device, bad JSON.
-    rows = ['{"device":"ios"}', "{}", '["device"]', '{"a":{"device":"web"}}', '{"device":5}', "{bad", None]
-    df = spark.createDataFrame([(r,) for r in rows], "metadata string")
-    v = jsonfn.metadata_value(F.col("metadata"))
+    rows = ['{"device":"ios"}', "{}", '["device"]', '{"a":{"device":"web"}}', '{"device":5}', "{bad", None,
+            '{"device":"a"} junk']
+    df = jsonfn.with_strict_object(spark.createDataFrame([(r,) for r in rows], "metadata string"), "metadata", "v")
+    v = F.col("v")
     got = [(r[0], r[1]) for r in df.select(jsonfn.is_object(v), jsonfn.top_level_string(v, "device")).collect()]
-    assert got == [(True, "ios"), (True, None), (False, None), (True, None), (True, None), (False, None), (False, None)]
+    assert got == [(True, "ios"), (True, None), (False, None), (True, None), (True, None), (False, None), (False, None),
+                   (False, None)]
 
 
 def test_hotspots_match_sql(spark, sf001, odd_dir):
@@ -100,3 +102,14 @@ def test_verification_times_within_error(spark, which, request):
             lo = values[max(math.ceil((q - 0.01) * k) - 1, 0)]
             hi = values[min(max(math.ceil((q + 0.01) * k) - 1, 0), k - 1)]
             assert lo <= est <= hi
+
+
+def test_a_table_with_other_types_or_missing_columns_is_refused(spark, sf001):
+    from civicflow.session import scratch_path
+    from civicflow.sources import read_table
+    reports = read_table(spark, sf001, "reports").limit(5)
+    for name, changed in (("type", reports.withColumn("lat", F.col("lat").cast("float"))), ("gone", reports.drop("deleted_at"))):
+        folder = scratch_path(spark, f"refused-{name}")
+        changed.write.parquet(f"{folder}/reports.parquet")
+        with pytest.raises(TypeError):
+            read_table(spark, folder, "reports")

@@ -65,7 +65,7 @@ def test_detection_verdict_vectors(spark):
 
 def test_rule_severity_vectors(spark):
     rows = [
-        ("Large pothole on main road", "pothole", 3, 0.6),
+        ("Two wheels fit into this hole", "pothole", 3, 0.6),
         ("EMERGENCY: lane blocked", "pothole", 4, 0.7),
         ("Small but dangerous hole", "pothole", 2, 0.7),
         ("Minor cosmetic crack", "burst_pipe", 4, 0.7),
@@ -98,3 +98,11 @@ def test_reply_parsing_vectors(spark):
     assert got == [u for _, u in rows]
     first = parsed.first().p
     assert json.loads(first.key_factors) == ["traffic", "é"] and first.score == 4
+
+
+def test_key_factors_holding_null_make_a_reply_unusable(spark):
+    # Made-up model replies.
+    factors = {'["a"]': "model", "[]": "model", '["a", null]': "rules", "[null]": "rules"}
+    rows = [(f'{{"score": 2, "confidence": 0.5, "reason": "r", "key_factors": {f}}}', "d", "pothole") for f in factors]
+    got = sev.with_severity(spark.createDataFrame(rows, "raw string, description string, category string"))
+    assert [r.severity.source for r in got.collect()] == list(factors.values())
