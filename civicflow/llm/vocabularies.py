@@ -11,7 +11,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 from tokenizers import Tokenizer
 
 #: Pieces that a worker's cache may hold before it starts afresh, and the longest kept.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 200_000
 CACHED_CHARS = 64
 
 _SPACE_RUN = re.compile(r" (?:\s|$)")
