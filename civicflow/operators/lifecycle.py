@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.timefn import minutes_between
 from civicflow.operators.filters import live
-from civicflow.operators.ranking import global_rank
+from civicflow.operators.ranking import with_neighbour
 from civicflow.schemas import STATUSES
 
 
@@ -43,14 +43,18 @@ def _event_order() -> Column:
     return F.struct(F.col("event_time"), F.col("event_id"))
 
 
-def apply_status(reports: DataFrame, applicable: DataFrame) -> DataFrame:
+def apply_status(reports: DataFrame, applicable: DataFrame, stamp_resolution: bool = False) -> DataFrame:
     """Next snapshot: each report's last applicable event sets status and ``updated_at``.
 
+    With ``stamp_resolution`` the time of resolution is recorded as well (see :func:`apply_resolution`).
+
     "Last" is the greatest ``(event_time, event_id)``, even when older than
     the stored ``updated_at``.  The per-report maximum is a ``max_by``
     aggregate with partial aggregation, so a report with many events is
     reduced inside each task before the shuffle.
     """
+    if stamp_resolution:
+        reports = apply_resolution(reports, applicable)
     last = applicable.groupBy("report_id").agg(
         F.max_by(F.struct("status", "event_time"), _event_order()).alias("_last")
     )
@@ -60,57 +64,29 @@ def apply_status(reports: DataFrame, applicable: DataFrame) -> DataFrame:
     ).drop("_last").select(*reports.columns)
 
 
-# Reports with more applicable events than this are replayed without a
-# per-report window, so that one report never has to fit in one task.
-HOT_REPORT_EVENTS = 1_000_000
-
-
-def _steps_by_window(ev: DataFrame) -> DataFrame:
-    w = Window.partitionBy("report_id").orderBy("event_time", "event_id")
-    prev = F.lag("status").over(w)
-    first = F.row_number().over(w) == 1
-    return ev.withColumn("from_status", F.when(first, F.col("_stored")).otherwise(prev)).drop("_stored")
-
-
-def _steps_by_rank(ev: DataFrame) -> DataFrame:
-    """Previous event by global position: range-sorted ranks and an equi-join on rank - 1.
+def replay_steps(reports: DataFrame, applicable: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each applicable event as a step ``(from_status -> status)`` in event order.
 
-    The sort splits a hot report across many tasks by time; ranks are
-    unique, so the join has no hot key.
+    The first event of a report starts from the stored status and has
+    ``first`` set.  Events are ordered by ``(event_time, event_id)``.
+    ``carry`` names further report columns to add.
     """
-    ranked = global_rank(ev, [F.col("report_id"), F.col("event_time"), F.col("event_id")], "_r")
-    prev = ranked.select((F.col("_r") + 1).alias("_r"), F.col("report_id").alias("_prev_report"),
-                         F.col("status").alias("_prev_status"))
-    joined = ranked.join(prev, "_r", "left")
-    same = F.coalesce(F.col("_prev_report") == F.col("report_id"), F.lit(False))
-    return joined.withColumn(
-        "from_status", F.when(same, F.col("_prev_status")).otherwise(F.col("_stored"))
-    ).drop("_r", "_prev_report", "_prev_status", "_stored")
-
+    base = reports.select(
+        F.col("id").alias("report_id"), F.col("status").alias("_stored"), "created_at", *carry
+    )
+    ev = applicable.select("report_id", "event_id", "event_time", "status")
+    ev = with_neighbour(ev, "report_id", ["event_time", "event_id"], "status", "_before")
+    return ev.join(base, "report_id").withColumn("first", F.col("_before").isNull()).withColumn(
+        "from_status", F.coalesce("_before", "_stored")
+    ).drop("_before", "_stored")
 
-def replay_steps(reports: DataFrame, applicable: DataFrame, hot_events: int = HOT_REPORT_EVENTS) -> DataFrame:
-    """Each applicable event as a step ``(from_status -> status)`` in event order.
 
-    The first event of a report starts from the stored status.  Events are
-    ordered by ``(event_time, event_id)``.  Most reports are replayed in a
-    window partitioned by report; reports with more than ``hot_events``
-    events (found by a grouped count with partial aggregation) are
-    replayed by global rank instead, so a hot report is split across tasks.
-    """
-    base = reports.select(F.col("id").alias("report_id"), F.col("status").alias("_stored"), "created_at")
-    ev = applicable.select("report_id", "event_id", "event_time", "status").join(base, "report_id", "inner")
-    hot = applicable.groupBy("report_id").agg(F.count(F.lit(1)).alias("_n")).filter(
-        F.col("_n") > hot_events
-    ).select("report_id")
-    if hot.limit(1).count() == 0:
-        return _steps_by_window(ev)
-    cold = _steps_by_window(ev.join(hot, "report_id", "left_anti"))
-    return cold.unionByName(_steps_by_rank(ev.join(hot, "report_id", "left_semi")))
+def _minutes_open() -> Column:
+    return F.round(minutes_between(F.col("created_at"), F.col("event_time")), 0).cast("int")
 
 
 def apply_response_time(
-    reports: DataFrame, applicable: DataFrame, start_statuses: tuple[str, ...] = ("pending",),
-    hot_events: int = HOT_REPORT_EVENTS,
+    reports: DataFrame, applicable: DataFrame, start_statuses: tuple[str, ...] = ("pending",)
 ) -> DataFrame:
     """Next snapshot with ``response_time_minutes`` from direct steps into ``in_progress``.
 
@@ -118,11 +94,10 @@ def apply_response_time(
     the minutes since creation, rounded half away from zero; a later such
     step overwrites it.  Reports without one keep their stored value.
     """
-    steps = replay_steps(reports, applicable, hot_events).filter(
+    steps = replay_steps(reports, applicable).filter(
         F.col("from_status").isin(*start_statuses) & (F.col("status") == "in_progress")
     )
-    minutes = F.round(minutes_between(F.col("created_at"), F.col("event_time")), 0).cast("int")
-    last = steps.groupBy("report_id").agg(F.max_by(minutes, _event_order()).alias("_minutes"))
+    last = steps.groupBy("report_id").agg(F.max_by(_minutes_open(), _event_order()).alias("_minutes"))
     joined = reports.join(last.withColumnRenamed("report_id", "id"), "id", "left")
     return joined.withColumn(
         "response_time_minutes",
@@ -130,9 +105,28 @@ def apply_response_time(
     ).drop("_minutes").select(*reports.columns)
 
 
-def transition_counts(reports: DataFrame, applicable: DataFrame, hot_events: int = HOT_REPORT_EVENTS) -> DataFrame:
+def apply_resolution(reports: DataFrame, applicable: DataFrame) -> DataFrame:
+    """Next snapshot with ``resolved_at`` and ``resolved_time_minutes`` from steps into ``resolved``.
+
+    A report that is resolved already is stamped only if it has no stamp
+    yet.  A reopened report keeps its stamp until it is resolved again.
+    """
+    unstamped = F.col("first") & F.col("resolved_at").isNull()
+    entered = ~F.col("from_status").eqNullSafe("resolved") | unstamped
+    last = replay_steps(reports, applicable, ("resolved_at",)).filter((F.col("status") == "resolved") & entered).groupBy(
+        F.col("report_id").alias("id")
+    ).agg(F.max_by(F.struct(F.col("event_time").alias("at"), _minutes_open().alias("minutes")), _event_order()).alias("_stamp"))
+    stamped = F.col("_stamp").isNotNull()
+    return reports.join(last, "id", "left").withColumn(
+        "resolved_at", F.when(stamped, F.col("_stamp.at")).otherwise(F.col("resolved_at"))
+    ).withColumn(
+        "resolved_time_minutes", F.when(stamped, F.col("_stamp.minutes")).otherwise(F.col("resolved_time_minutes"))
+    ).select(*reports.columns)
+
+
+def transition_counts(reports: DataFrame, applicable: DataFrame) -> DataFrame:
     """Number of applied steps per ``(from_status, to_status)`` pair."""
-    steps = replay_steps(reports, applicable, hot_events)
+    steps = replay_steps(reports, applicable)
     return steps.groupBy("from_status", F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions")
     )
@@ -311,3 +305,59 @@ def reporter_accuracy(reports: DataFrame, verdicts: DataFrame) -> DataFrame:
         "user_id", "judged", "accepted", (F.col("judged") - F.col("accepted")).alias("rejected"),
         (F.col("accepted") / F.col("judged")).alias("accuracy"),
     )
+
+
+def status_history(reports: DataFrame, applicable: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Periods ``(report_id, status, valid_from, valid_to)`` of every live report; the current one is open.
+
+    A report starts as ``pending`` when created; staff events and
+    successful verdicts change it.  At one time verdicts come before staff
+    events and rejections before acceptances.  Changes dated before the
+    creation take effect at the creation.
+    """
+    judged, _ = split_verdicts(reports, verdicts)
+    changes = applicable.select(
+        "report_id", "status", F.col("event_time").alias("at"), F.lit(1).alias("kind"), F.col("event_id").alias("tie")
+    ).unionByName(judged.select(
+        "report_id", F.when(F.col("verified"), "verified").otherwise("rejected").alias("status"),
+        F.col("verified_at").alias("at"), F.lit(0).alias("kind"),
+        F.coalesce(F.col("verified"), F.lit(False)).cast("long").alias("tie"),
+    ))
+    born = live(reports).select(F.col("id").alias("report_id"), "created_at")
+    start = born.select(
+        "report_id", F.lit("pending").alias("status"), F.lit(None).cast("timestamp").alias("at"),
+        F.lit(-1).alias("kind"), F.lit(0).cast("long").alias("tie"), F.col("created_at").alias("valid_from"),
+    )
+    # A time of NULL is the smallest, so the start gives way to any change at the same moment.
+    moments = changes.join(born, "report_id").withColumn("valid_from", F.greatest("at", "created_at")).drop(
+        "created_at"
+    ).unionByName(start).groupBy("report_id", "valid_from").agg(
+        F.max_by("status", F.struct("at", "kind", "tie")).alias("status")
+    )
+    periods = with_neighbour(moments, "report_id", ["valid_from"], "status", "_before").filter(
+        ~F.col("_before").eqNullSafe(F.col("status"))
+    ).drop("_before")
+    return with_neighbour(periods, "report_id", ["valid_from"], "valid_from", "valid_to", later=True).select(
+        "report_id", "status", "valid_from", "valid_to"
+    )
+
+
+def model_accuracy(reports: DataFrame, applicable: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per category, how often fresh verdicts agree with what staff decided afterwards.
+
+    The staff decision is a report's last event other than ``pending``;
+    ``rejected`` says that there was no real issue.
+    """
+    decision = applicable.filter(F.col("status") != "pending").groupBy("report_id").agg(
+        F.max_by(F.struct("event_time", (F.col("status") != "rejected").alias("real")), _event_order()).alias("_d")
+    )
+    fresh = verdicts.filter(F.col("error").isNull() & ~F.col("from_cache")).dropDuplicates()
+    judged = fresh.join(decision, "report_id").filter(F.col("_d.event_time") >= F.col("verified_at")).join(
+        live(reports).select(F.col("id").alias("report_id"), "category"), "report_id"
+    )
+    accepts, real = F.coalesce(F.col("verified"), F.lit(False)), F.col("_d.real")
+    return judged.groupBy("category").agg(
+        F.count(F.lit(1)).alias("judged"),
+        F.count_if(accepts & real).alias("right_accepts"), F.count_if(accepts & ~real).alias("wrong_accepts"),
+        F.count_if(~accepts & ~real).alias("right_rejects"), F.count_if(~accepts & real).alias("wrong_rejects"),
+    ).withColumn("accuracy", (F.col("right_accepts") + F.col("right_rejects")) / F.col("judged"))

@@ -1,4 +1,4 @@
-"""Ranks over a whole ordered table without a single-partition window."""
+"""Ranks and neighbouring rows that need no window over a whole table or a whole hot key."""
 
 from __future__ import annotations
 
@@ -34,3 +34,23 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         name, (F.col("_off") + within + 1).cast("long")
     )
     return ranked.drop("_part", "_mid", "_off")
+
+
+def with_neighbour(
+    df: DataFrame, key: str, order: list[str], value: str, name: str, later: bool = False
+) -> DataFrame:
+    """Add ``value`` of the previous (or, with ``later``, next) row of the same ``key`` as ``name``.
+
+    ``order`` is a total order of a key's rows that starts with a timestamp;
+    ``value`` is never NULL.  Rows are compared within one key and day; one
+    row per key and day carries the value from day to day.
+    """
+    step, edge = (F.lead, F.min_by) if later else (F.lag, F.max_by)
+    day = F.coalesce(F.to_date(order[0]), F.lit("0001-01-01").cast("date"))
+    dated = df.withColumn("_day", day)
+    days = dated.groupBy(key, "_day").agg(edge(F.col(value), F.struct(*order)).alias("_edge"))
+    across = days.select(key, "_day", step("_edge").over(Window.partitionBy(key).orderBy("_day")).alias("_across"))
+    within = dated.withColumn("_within", step(value).over(Window.partitionBy(key, "_day").orderBy(*order)))
+    return within.join(across, [key, "_day"], "left").withColumn(name, F.coalesce("_within", "_across")).drop(
+        "_day", "_within", "_across"
+    )

@@ -8,6 +8,7 @@ calls themselves live in :mod:`civicflow.operators.inference`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from civicflow.functions import severity as sev
 from civicflow.functions.timefn import as_utc, ts_lit
 from civicflow.operators.filters import live
+from civicflow.schemas import VERDICTS
 
 # Detector class ids and their names.
 CLASS_NAMES = {
@@ -87,12 +89,15 @@ def matches_category(primary: Column, category: Column) -> Column:
     return cond
 
 
-def vision_verdict(reports: DataFrame, summary: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def vision_verdict(
+    reports: DataFrame, summary: DataFrame, threshold: float = THRESHOLD, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Per report in ``reports``: valid, primary issue, confidence and rejection reason.
 
-    Reports without a summary row count as ``none`` at 0.0.
+    Reports without a summary row count as ``none`` at 0.0.  ``carry`` names
+    further report columns to add.
     """
-    joined = reports.select(F.col("id").alias("report_id"), "category").join(summary, "report_id", "left")
+    joined = reports.select(F.col("id").alias("report_id"), "category", *carry).join(summary, "report_id", "left")
     primary = F.coalesce(F.col("primary_issue"), F.lit("none"))
     conf = F.coalesce(F.col("confidence"), F.lit(0.0))
     enough = conf >= F.lit(threshold)
@@ -103,7 +108,7 @@ def vision_verdict(reports: DataFrame, summary: DataFrame, threshold: float = TH
     return joined.select(
         "report_id", "category", valid.alias("valid"), primary.alias("primary_issue"), conf.alias("confidence"),
         F.coalesce(F.col("detection_count"), F.lit(0)).alias("detection_count"),
-        F.coalesce(F.col("detected_objects"), F.lit("[]")).alias("detected_objects"), reason.alias("reason"),
+        F.coalesce(F.col("detected_objects"), F.lit("[]")).alias("detected_objects"), reason.alias("reason"), *carry,
     )
 
 
@@ -135,28 +140,21 @@ VERDICT_COLUMNS = (
 )
 
 
-def verdicts_from(vision: DataFrame, severity: DataFrame) -> DataFrame:
-    """Verdict rows from vision results and (for accepted reports) severities.
+def verdicts_from(judged: DataFrame) -> DataFrame:
+    """Verdict rows, with ``detected_objects``, from vision results and severities.
 
-    Rejected reports never reach the severity side: they are split off
-    first and carry severity 0 and the vision confidence.
+    ``judged`` holds the columns of :func:`vision_verdict` and ``score``,
+    ``llm_conf`` and ``severity_reason``, which are used for accepted reports
+    only.  Rejected ones carry severity 0 and the vision confidence.
     """
-    accepted = vision.filter(F.col("valid")).join(severity, "report_id", "left")
-    rejected = vision.filter(~F.col("valid"))
-    acc = accepted.select(
-        "report_id", F.lit(True).alias("verified"), F.col("score").alias("severity"),
-        fuse_confidence(F.col("confidence"), F.col("llm_conf")).alias("ai_confidence"),
-        F.col("confidence").alias("vision_confidence"), F.col("llm_conf").alias("llm_confidence"),
-        "primary_issue", "detection_count", F.lit(None).cast("string").alias("reason"),
-        F.col("severity_reason"),
-    )
-    rej = rejected.select(
-        "report_id", F.lit(False).alias("verified"), F.lit(0).alias("severity"),
-        F.col("confidence").alias("ai_confidence"), F.lit(None).cast("double").alias("vision_confidence"),
-        F.lit(None).cast("double").alias("llm_confidence"), "primary_issue", "detection_count", "reason",
-        F.lit(None).cast("string").alias("severity_reason"),
+    valid, vision = F.col("valid"), F.col("confidence")
+    return judged.select(
+        "report_id", valid.alias("verified"), F.when(valid, F.col("score")).otherwise(0).alias("severity"),
+        F.when(valid, fuse_confidence(vision, F.col("llm_conf"))).otherwise(vision).alias("ai_confidence"),
+        F.when(valid, vision).alias("vision_confidence"), F.when(valid, F.col("llm_conf")).alias("llm_confidence"),
+        "primary_issue", "detection_count", "reason", F.when(valid, F.col("severity_reason")).alias("severity_reason"),
+        "detected_objects",
     )
-    return acc.unionByName(rej).select(*VERDICT_COLUMNS)
 
 
 def verify_pending(reports: DataFrame, detections: DataFrame, replies: DataFrame) -> DataFrame:
@@ -164,14 +162,39 @@ def verify_pending(reports: DataFrame, detections: DataFrame, replies: DataFrame
     pending = live(reports).filter(F.col("status") == "pending")
     summary = summarize_detections(detections.join(
         pending.select(F.col("id").alias("report_id")), "report_id", "left_semi"))
-    vision = vision_verdict(pending, summary)
-    accepted_reports = pending.join(
-        vision.filter(F.col("valid")).select(F.col("report_id").alias("id")), "id", "left_semi"
-    )
-    sev_rows = severity_scoring(accepted_reports, replies).select(
-        "report_id", "score", F.col("confidence").alias("llm_conf"), F.col("reason").alias("severity_reason")
-    )
-    return verdicts_from(vision, sev_rows)
+    vision = vision_verdict(pending, summary, carry=("description",))
+    scored = sev.with_severity(vision.join(replies.select("report_id", "raw"), "report_id", "left"))
+    return verdicts_from(scored.withColumns({
+        "score": F.col("severity.score"), "llm_conf": F.col("severity.confidence"),
+        "severity_reason": F.col("severity.reason"),
+    }))
+
+
+def verdict_log(verdicts: DataFrame, verified_at: str | datetime, from_cache: bool = False) -> DataFrame:
+    """Verdicts as rows of the stored verdict log; columns that they lack are NULL."""
+    stamped = verdicts.withColumns({
+        "verified_at": ts_lit(as_utc(verified_at)), "from_cache": F.lit(from_cache),
+    })
+    return stamped.select(*[
+        (F.col(f.name) if f.name in stamped.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in VERDICTS
+    ])
+
+
+def verify_or_reuse(
+    reports: DataFrame, verdicts: DataFrame, judge: Callable[[DataFrame], DataFrame], as_of: str | datetime,
+    ttl_hours: int = 24,
+) -> DataFrame:
+    """A log row per live pending report: a recent verdict reused, else the answer of ``judge``.
+
+    ``judge`` takes the reports without a verdict to reuse and returns their
+    verdicts: :func:`verify_pending` over stored model results, or
+    :func:`civicflow.operators.inference.verify`, which runs the models.
+    """
+    pending = live(reports).filter(F.col("status") == "pending")
+    found = reuse_verdicts(pending, verdicts, as_of, ttl_hours).filter("reused")
+    reused = found.select("report_id", F.lit(True).alias("verified"), "severity", "ai_confidence")
+    rest = pending.join(found.select(F.col("report_id").alias("id")), "id", "left_anti")
+    return verdict_log(reused, as_of, True).unionByName(verdict_log(judge(rest), as_of))
 
 
 def reuse_verdicts(

@@ -18,6 +18,11 @@ def incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.incident_clusters(read_table(spark, tables_dir, "reports"))
 
 
+def incident_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents that wait for a crew, most urgent first."""
+    return ops.dispatch_queue(read_table(spark, tables_dir, "reports"))
+
+
 _LIVE_PAIRS = """
 r AS (SELECT id, category, lat, lng, created_at FROM reports WHERE deleted_at IS NULL),
 c AS (
@@ -50,3 +55,21 @@ reach(id, c) AS (
 lab AS (SELECT id, min(c) AS cluster_id FROM reach GROUP BY id)
 SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab
 """
+
+INCIDENT_QUEUE_SQL = f"""
+WITH i AS ({INCIDENTS_SQL}),
+q AS (
+  SELECT r.*, i.cluster_id, coalesce(r.status IN ('pending', 'verified'), false) AS waits
+  FROM reports r JOIN (SELECT DISTINCT id, cluster_id FROM i) i ON i.id = r.id WHERE r.deleted_at IS NULL
+), s AS (
+  SELECT cluster_id, count(*) FILTER (waits) AS waiting, count(*) AS reports, count(DISTINCT user_id) AS reporters,
+    min(created_at) AS first_reported
+  FROM q GROUP BY 1
+), l AS (
+  SELECT DISTINCT ON (cluster_id) * FROM q WHERE waits
+  ORDER BY cluster_id, severity DESC NULLS LAST, created_at, id
+)
+SELECT row_number() OVER (ORDER BY l.severity DESC NULLS LAST, l.created_at, l.id) AS rank, cluster_id,
+  l.id AS report_id, l.category, l.lat, l.lng, l.severity, s.waiting, s.reports, s.reporters, s.first_reported
+FROM l JOIN s USING (cluster_id)
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.operators import aggregates, lifecycle as ops
+from civicflow.operators import aggregates, lifecycle as ops, verification
 from civicflow.plans.dashboards import AS_OF, read_dashboard, write_dashboard
+from civicflow.plans.verification import PENDING_VERDICTS_SQL, REUSABLE_VERDICTS_SQL
 from civicflow.session import scratch_path
 from civicflow.sources import read_table
 from civicflow.sources.sinks import append_history, read_reports, write_reports
@@ -78,6 +79,31 @@ def transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.transition_counts(reports, applicable)
 
 
+def resolution_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all staff status events, recording when each report was resolved; store the next snapshot."""
+    reports = read_table(spark, tables_dir, "reports")
+    applicable, _ = ops.split_events(reports, read_table(spark, tables_dir, "status_events"))
+    out = scratch_path(spark, "resolution")
+    write_reports(ops.apply_status(reports, applicable, stamp_resolution=True), f"{out}/reports")
+    return read_reports(spark, f"{out}/reports").select("id", "resolved_at", "resolved_time_minutes")
+
+
+def dated_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the dated status history of every live report, from staff events and verdicts."""
+    reports = read_table(spark, tables_dir, "reports")
+    applicable, _ = ops.split_events(reports, read_table(spark, tables_dir, "status_events"))
+    out = scratch_path(spark, "report_history")
+    ops.status_history(reports, applicable, read_table(spark, tables_dir, "verdicts")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def verdict_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, how often verdicts agree with the later decision of staff."""
+    reports = read_table(spark, tables_dir, "reports")
+    applicable, _ = ops.split_events(reports, read_table(spark, tables_dir, "status_events"))
+    return ops.model_accuracy(reports, applicable, read_table(spark, tables_dir, "verdicts"))
+
+
 def staff_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each staff member's daily status changes, reports touched and resolutions."""
     return ops.admin_activity(read_table(spark, tables_dir, "status_events"))
@@ -165,6 +191,45 @@ def dashboard_after_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_dashboard(spark, dash_path)
 
 
+def store_verdicts(reports: DataFrame, verdicts: DataFrame, out: str, as_of: str) -> DataFrame:
+    """Write a batch of verdicts back and return the next snapshot.
+
+    Stores the snapshot, one audit row per accepted verdict (a rerun adds
+    none), the newly computed accepted verdicts for later reuse, and the
+    dashboard hours of the reports concerned.  Failed verdicts change nothing.
+    """
+    applicable, _ = ops.split_verdicts(reports, verdicts)
+    write_reports(ops.apply_verdicts(reports, applicable), f"{out}/reports")
+    append_history(ops.audit_rows(reports, verdicts, MODEL_VERSION), f"{out}/verifications")
+    applicable.filter(F.col("verified") & ~F.col("from_cache")).write.mode("overwrite").parquet(f"{out}/reusable")
+    after = read_reports(reports.sparkSession, f"{out}/reports")
+    changed = applicable.select(F.col("report_id").alias("id")).distinct()
+    refresh_dashboard(reports, after, changed, f"{out}/dashboard", as_of)
+    return after
+
+
+def verification_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verify every waiting report, reusing recent verdicts, and write the outcomes back."""
+    reports = read_table(spark, tables_dir, "reports")
+    detections, replies = read_table(spark, tables_dir, "detections"), read_table(spark, tables_dir, "llm_responses")
+    out = scratch_path(spark, "verification_cycle")
+    write_dashboard(aggregates.hourly_dashboard(reports, AS_OF), f"{out}/dashboard")
+    verdicts = verification.verify_or_reuse(
+        reports, read_table(spark, tables_dir, "verdicts"),
+        lambda rest: verification.verify_pending(rest, detections, replies), AS_OF,
+    ).transform(cut_lineage)
+    after = store_verdicts(reports, verdicts, out, AS_OF)
+    outcome = F.when(F.col("from_cache"), "reused").when(F.col("verified"), "accepted").otherwise("rejected")
+    judged = verdicts.filter(F.col("error").isNull()).select(
+        F.col("report_id").alias("id"), outcome.alias("outcome"),
+        F.when(F.col("verified"), F.col("ai_confidence")).alias("_exact"),
+    ).distinct()
+    return after.join(judged, "id", "left").select(
+        "id", "outcome", "status", "severity",
+        F.coalesce("_exact", F.col("ai_confidence").cast("double")).alias("ai_confidence"), "updated_at",
+    )
+
+
 _APPLICABLE_EVENTS = """
 ev AS (SELECT DISTINCT ON (event_id) * FROM status_events),
 ap AS (
@@ -219,6 +284,53 @@ TRANSITIONS_SQL = "WITH " + _APPLICABLE_EVENTS + """
 SELECT from_status, status AS to_status, count(*) AS transitions FROM steps GROUP BY 1, 2
 """
 
+RESOLUTION_MINUTES_SQL = "WITH " + _APPLICABLE_EVENTS + """,
+n AS (
+  SELECT s.*, r.resolved_at, row_number() OVER (PARTITION BY report_id ORDER BY event_time, event_id) AS n
+  FROM steps s JOIN reports r ON r.id = s.report_id
+), q AS (
+  SELECT DISTINCT ON (report_id) report_id, event_time,
+    CAST(round((epoch_us(event_time) - epoch_us(created_at)) / 60000000.0) AS INTEGER) AS m
+  FROM n WHERE status = 'resolved' AND (from_status IS DISTINCT FROM 'resolved' OR n = 1 AND resolved_at IS NULL)
+  ORDER BY report_id, event_time DESC, event_id DESC
+)
+SELECT r.id, coalesce(q.event_time, r.resolved_at) AS resolved_at, coalesce(q.m, r.resolved_time_minutes) AS resolved_time_minutes
+FROM reports r LEFT JOIN q ON q.report_id = r.id
+"""
+
+DATED_STATUSES_SQL = "WITH " + _APPLICABLE_EVENTS + """,
+c AS (
+  SELECT report_id, event_time AS t, 1 AS kind, event_id AS tie, status FROM ap
+  UNION ALL
+  SELECT report_id, verified_at, 0, CASE WHEN verified THEN 1 ELSE 0 END, CASE WHEN verified THEN 'verified' ELSE 'rejected' END
+  FROM verdicts WHERE error IS NULL
+), m AS (
+  SELECT id, created_at AS f, NULL AS t, -1 AS kind, 0 AS tie, 'pending' AS status FROM reports WHERE deleted_at IS NULL
+  UNION ALL
+  SELECT id, greatest(t, created_at), t, kind, tie, c.status FROM c JOIN reports ON id = report_id WHERE deleted_at IS NULL
+), o AS (
+  SELECT DISTINCT ON (id, f) id, f, status FROM m ORDER BY id, f, t DESC NULLS LAST, kind DESC, tie DESC
+), p AS (SELECT *, lag(status) OVER (PARTITION BY id ORDER BY f) AS before FROM o)
+SELECT id AS report_id, status, f AS valid_from, lead(f) OVER (PARTITION BY id ORDER BY f) AS valid_to
+FROM p WHERE before IS DISTINCT FROM status
+"""
+
+VERDICT_ACCURACY_SQL = "WITH " + _APPLICABLE_EVENTS + """,
+d AS (
+  SELECT DISTINCT ON (report_id) report_id, event_time, status <> 'rejected' AS issue FROM ap WHERE status <> 'pending'
+  ORDER BY report_id, event_time DESC, event_id DESC
+), j AS (
+  SELECT category, coalesce(verified, false) AS yes, issue
+  FROM (SELECT DISTINCT * FROM verdicts WHERE error IS NULL AND NOT from_cache) v
+  JOIN d ON d.report_id = v.report_id AND d.event_time >= v.verified_at
+  JOIN reports r ON r.id = v.report_id AND r.deleted_at IS NULL
+)
+SELECT category, count(*) AS judged, count(*) FILTER (yes AND issue) AS right_accepts,
+  count(*) FILTER (yes AND NOT issue) AS wrong_accepts, count(*) FILTER (NOT yes AND NOT issue) AS right_rejects,
+  count(*) FILTER (NOT yes AND issue) AS wrong_rejects, count(*) FILTER (yes = issue) / count(*) AS accuracy
+FROM j GROUP BY 1
+"""
+
 STAFF_ACTIVITY_SQL = """
 SELECT admin_id, CAST(event_time AS DATE) AS day, count(*) AS events,
        count(DISTINCT report_id) AS reports, count(CASE WHEN status = 'resolved' THEN 1 END) AS resolved
@@ -251,6 +363,22 @@ SELECT r.id,
 FROM reports r LEFT JOIN l ON l.report_id = r.id LEFT JOIN a ON a.report_id = r.id
 """
 
+VERIFICATION_CYCLE_SQL = f"""
+WITH v AS ({PENDING_VERDICTS_SQL}), u AS ({REUSABLE_VERDICTS_SQL}),
+o AS (
+  SELECT v.report_id, CASE WHEN u.reused THEN 'reused' WHEN v.verified THEN 'accepted' ELSE 'rejected' END AS outcome,
+    CASE WHEN u.reused THEN u.severity ELSE v.severity END AS severity,
+    CASE WHEN u.reused THEN u.ai_confidence ELSE v.ai_confidence END AS ai_confidence
+  FROM v JOIN u ON u.report_id = v.report_id
+)
+SELECT r.id, o.outcome,
+  CASE WHEN o.outcome = 'rejected' THEN 'rejected' WHEN o.outcome IS NULL THEN r.status ELSE 'verified' END AS status,
+  CASE WHEN o.outcome IN ('reused', 'accepted') THEN o.severity ELSE r.severity END AS severity,
+  CASE WHEN o.outcome IN ('reused', 'accepted') THEN o.ai_confidence ELSE r.ai_confidence END AS ai_confidence,
+  CASE WHEN o.outcome IS NULL THEN r.updated_at ELSE TIMESTAMPTZ '2024-01-31 00:00:00+00' END AS updated_at
+FROM reports r LEFT JOIN o ON o.report_id = r.id
+"""
+
 REFUSED_STATUS_EVENTS_SQL = """
 WITH ev AS (SELECT DISTINCT ON (event_id) * FROM status_events)
 SELECT *, CASE WHEN status IS NULL

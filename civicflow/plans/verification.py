@@ -38,7 +38,7 @@ def pending_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.verify_pending(
         read_table(spark, tables_dir, "reports"), read_table(spark, tables_dir, "detections"),
         read_table(spark, tables_dir, "llm_responses"),
-    )
+    ).select(*ops.VERDICT_COLUMNS)
 
 
 def reusable_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

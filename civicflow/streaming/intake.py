@@ -22,19 +22,22 @@ def earliest_changes(batch: DataFrame, out_dir: str) -> DataFrame:
     The batch is reduced to one row per submission id by a ``min_by``
     aggregate (partial aggregation, so many copies of one id become one row
     per task), then compared with the stored outcomes of the same ids.
-    ``prev_received_at`` is the stored arrival time, NULL for a first sighting.
+    ``prev_received_at`` is the stored arrival time, NULL for a first sighting;
+    ``prev_accepted`` tells whether the stored copy was accepted.
     """
     spark = batch.sparkSession
     earliest = ops.earliest_submissions(batch).transform(cut_lineage)
     stored = read_or_none(spark, f"{out_dir}/outcomes", _outcome_schema(spark))
     if stored is None:
-        return earliest.withColumn("prev_received_at", F.lit(None).cast("timestamp"))
+        return earliest.withColumn("prev_received_at", F.lit(None).cast("timestamp")).withColumn(
+            "prev_accepted", F.lit(False)
+        )
     stored = live_rows(stored, "submission_id")
     buckets = [r.b for r in earliest.select(bucket_of(F.col("submission_id")).alias("b")).distinct().collect()]
     prev = stored.filter(F.col("bucket").isin(*buckets)).select(
-        "submission_id", F.col("received_at").alias("prev_received_at")
+        "submission_id", F.col("received_at").alias("prev_received_at"), F.col("error").isNull().alias("prev_accepted")
     )
-    joined = earliest.join(prev, "submission_id", "left")
+    joined = earliest.join(prev, "submission_id", "left").fillna(False, ["prev_accepted"])
     return joined.filter(F.col("prev_received_at").isNull() | (F.col("received_at") < F.col("prev_received_at")))
 
 
@@ -51,7 +54,7 @@ def apply_changes(
 
     * ``reports/`` accepted reports by month, one row per report;
     * ``quarantine/`` refused submissions with their error, per batch;
-    * ``verification_queue/`` reports new in this batch, for verification;
+    * ``verification_queue/`` reports that this batch is the first to accept, for verification;
     * the dashboard at ``dashboard_path`` (when given), touched hours only;
     * ``outcomes/`` one row per submission id, by hash bucket, written last.
 
@@ -63,7 +66,7 @@ def apply_changes(
     changes = changes.transform(cut_lineage)
     if changes.limit(1).count() == 0:
         return
-    outcomes = ops.intake(changes.drop("prev_received_at")).withColumn("bucket", bucket_of(F.col("submission_id")))
+    outcomes = ops.intake(changes.drop("prev_received_at", "prev_accepted")).withColumn("bucket", bucket_of(F.col("submission_id")))
     outcomes = outcomes.transform(cut_lineage)
     write_batch(
         outcomes.filter(F.col("error").isNotNull()).select("submission_id", "received_at", "error", "body"),
@@ -77,7 +80,7 @@ def apply_changes(
               .distinct().collect()]
     ids = changes.select(ops.report_id(F.col("submission_id")).alias("id"))
     upsert_partitions(new_reports, ids, f"{out_dir}/reports", "id", "report_month", months, REPORTS)
-    firsts = changes.filter(F.col("prev_received_at").isNull()).select("submission_id")
+    firsts = changes.filter(~F.col("prev_accepted")).select("submission_id")
     write_batch(
         new_reports.join(outcomes.join(firsts, "submission_id", "left_semi").select(F.col("report_id").alias("id")),
                          "id", "left_semi").select("id", "category", "image_url", "description", "created_at"),
@@ -139,6 +142,14 @@ def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     return live_rows(stored, "submission_id").select(*ops.OUTCOME_COLUMNS)
 
 
+def refused(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined submissions that no earlier copy has replaced."""
+    current = outcomes(spark, out_dir).filter(F.col("error").isNotNull()).select("submission_id", "received_at")
+    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id").join(
+        current, ["submission_id", "received_at"], "left_semi"
+    ).distinct()
+
+
 def stored_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Reports stored by the stream, one row per report."""
     return live_rows(spark.read.schema(REPORTS).parquet(f"{out_dir}/reports"), "id")

@@ -13,6 +13,10 @@ CASES = [
     (jobs.status_snapshot, jobs.STATUS_SNAPSHOT_SQL),
     (jobs.response_minutes, jobs.RESPONSE_MINUTES_SQL),
     (jobs.transitions, jobs.TRANSITIONS_SQL),
+    (jobs.resolution_minutes, jobs.RESOLUTION_MINUTES_SQL),
+    (jobs.dated_statuses, jobs.DATED_STATUSES_SQL),
+    (jobs.verdict_accuracy, jobs.VERDICT_ACCURACY_SQL),
+    (jobs.verification_cycle, jobs.VERIFICATION_CYCLE_SQL),
     (jobs.staff_activity, jobs.STAFF_ACTIVITY_SQL),
     (jobs.verdict_snapshot, jobs.VERDICT_SNAPSHOT_SQL),
     (jobs.newest_audit, jobs.NEWEST_AUDIT_SQL),
@@ -112,8 +116,8 @@ def test_apply_verification_sets_fields_whatever_the_status(spark):
     assert got["b"].status == "pending"
 
 
-@pytest.mark.parametrize("seed,hot", [(11, None), (12, None), (13, 3)])
-def test_lifecycle_equals_sequential_replay(spark, seed, hot):
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_lifecycle_equals_sequential_replay(spark, seed):
     import random
     from decimal import ROUND_HALF_UP, Decimal
 
@@ -128,16 +132,14 @@ def test_lifecycle_equals_sequential_replay(spark, seed, hot):
     for e in range(400):
         rid = rnd.choice([r[0] for r in reports] + ["zz", "R01"])
         st = rnd.choice(statuses + ["Resolved", " in_progress", None, "pending", "in_progress"])
-        t = T0 + dt.timedelta(seconds=rnd.randint(0, 60 * 900))
+        t = T0 + dt.timedelta(seconds=rnd.randint(0, 3600 * 100))
         events.append((e, rid, st, t))
     events += [events[i] for i in range(0, 400, 17)]  # re-delivered copies
     rdf, edf = _reports(spark, reports), _events(spark, events)
     applicable, _ = ops.split_events(rdf, edf)
-    # With ``hot`` set, reports with more than that many events take the split path.
-    kw = {} if hot is None else {"hot_events": hot}
-    nxt = {r.id: r for r in ops.apply_status(ops.apply_response_time(rdf, applicable, **kw), applicable).collect()}
+    nxt = {r.id: r for r in ops.apply_status(ops.apply_response_time(rdf, applicable), applicable).collect()}
     trans = {(r.from_status, r.to_status): r.transitions
-             for r in ops.transition_counts(rdf, applicable, **kw).collect()}
+             for r in ops.transition_counts(rdf, applicable).collect()}
 
     live = {r[0]: r for r in reports if r[5] is None}
     seen, per = set(), {}

@@ -137,3 +137,19 @@ def test_intake_stream_corrects_late_earlier_copy_and_replays_cleanly(spark):
     intake.apply_changes(intake.earliest_changes(replay, out), 1, out)
     assert intake.stored_reports(spark, out).count() == 1
     assert intake.outcomes(spark, out).count() == 2
+
+
+def test_report_accepted_by_a_late_earlier_copy_is_queued_and_leaves_quarantine(spark):
+    # Made-up submissions: the first copy to arrive is broken, an earlier one is sound.
+    import datetime as dt
+    import json
+
+    body = json.dumps({"category": "pothole", "latitude": 1.0, "longitude": 2.0, "image_url": "u",
+                       "description": "deep hole here"})
+    out = scratch_path(spark, "t-queue")
+    for number, (hour, text) in enumerate([(9, "{bad"), (8, body), (7, body)]):
+        batch = spark.createDataFrame([("s1", "u", dt.datetime(2024, 1, 5, hour), text)],
+                                      "submission_id string, user_id string, received_at timestamp, body string")
+        intake.apply_changes(intake.earliest_changes(batch, out), number, out)
+        assert intake.refused(spark, out).count() == (number == 0)
+        assert spark.read.parquet(f"{out}/verification_queue").count() == (number > 0)
