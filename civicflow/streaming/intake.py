@@ -16,6 +16,11 @@ from civicflow.streaming.common import bucket_of, live_rows, read_or_none, upser
 from civicflow.session import cut_lineage
 
 
+# Columns of the quarantine and of the verification queue; a batch may leave either without files.
+REFUSED_SCHEMA = "submission_id string, received_at timestamp, error string, body string"
+QUEUE_SCHEMA = "id string, category string, image_url string, description string, created_at timestamp"
+
+
 def earliest_changes(batch: DataFrame, out_dir: str) -> DataFrame:
     """Submissions of a micro-batch whose earliest arrival is new or earlier than stored.
 
@@ -142,10 +147,15 @@ def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     return live_rows(stored, "submission_id").select(*ops.OUTCOME_COLUMNS)
 
 
+def to_verify(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every report handed to verification so far, once."""
+    return spark.read.schema(QUEUE_SCHEMA).parquet(f"{out_dir}/verification_queue")
+
+
 def refused(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quarantined submissions that no earlier copy has replaced."""
     current = outcomes(spark, out_dir).filter(F.col("error").isNotNull()).select("submission_id", "received_at")
-    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id").join(
+    return spark.read.schema(REFUSED_SCHEMA).parquet(f"{out_dir}/quarantine").join(
         current, ["submission_id", "received_at"], "left_semi"
     ).distinct()
 

@@ -152,4 +152,4 @@ def test_report_accepted_by_a_late_earlier_copy_is_queued_and_leaves_quarantine(
                                       "submission_id string, user_id string, received_at timestamp, body string")
         intake.apply_changes(intake.earliest_changes(batch, out), number, out)
         assert intake.refused(spark, out).count() == (number == 0)
-        assert spark.read.parquet(f"{out}/verification_queue").count() == (number > 0)
+        assert intake.to_verify(spark, out).count() == (number > 0)
