@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.textarrow import slices
-from civicflow.llm.vocabularies import read_definition, tokenizer_from, trim_cache
+from civicflow.llm.vocabularies import encode_pieces, read_definition, tokenizer_from, trim_cache
 from civicflow.session import cut_lineage
 
 VOCABULARY = "word_bpe_49k.json"
@@ -52,8 +52,7 @@ def encode_ids(texts: pa.Array, definition: str) -> Iterator[bytes]:
     for part in slices(texts):
         cut = [x.split(" ") for x in part.to_pylist()]
         fresh = [x for x in set().union(*cut) if x not in cache]
-        encoded = tok.encode_batch(fresh, add_special_tokens=False)
-        cache.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(fresh, encoded))
+        cache.update(zip(fresh, encode_pieces(tok, fresh)))
         for row in cut:
             yield b"".join(map(cache.__getitem__, row))
         trim_cache(cache, fresh)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.textarrow import slices
-from civicflow.llm.vocabularies import read_definition, spaced_pieces, tokenizer_from, trim_cache
+from civicflow.llm.vocabularies import encode_pieces, read_definition, spaced_pieces, tokenizer_from, trim_cache
 
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -42,7 +42,7 @@ def count_tokens(texts: pa.Array, definition: str, frequent: dict[str, int]) ->
         cut = [spaced_pieces(x) for x in part.to_pylist()]
         seen = set().union(*cut)
         fresh = [x for x in seen if x not in cache and x not in frequent]
-        cache.update(zip(fresh, (len(e.ids) for e in tok.encode_batch(fresh, add_special_tokens=False))))
+        cache.update(zip(fresh, (len(ids) // 4 for ids in encode_pieces(tok, fresh))))
         lengths = {x: frequent[x] if x in frequent else cache[x] for x in seen}
         out.extend(sum(map(lengths.__getitem__, row)) for row in cut)
         trim_cache(cache, fresh)

@@ -6,6 +6,8 @@ import os
 import re
 from pathlib import Path
 
+import numpy as np
+
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 from tokenizers import Tokenizer
@@ -40,6 +42,28 @@ def spaced_pieces(text: str) -> list[str]:
     return [parts[0], *[" " + x for x in parts[1:]]]
 
 
+def encode_pieces(tok: Tokenizer, pieces: list[str]) -> list[bytes]:
+    """Token ids of each piece as little-endian 32-bit integers, without begin or end tokens.
+
+    All pieces are encoded in one call with one of the vocabulary's special
+    tokens between them, which costs half as much as a call's result for each
+    piece.  Pieces that hold this token's own text are encoded one by one.
+    """
+    special = [(number, x.content) for number, x in tok.get_added_tokens_decoder().items() if x.special]
+    if not special:
+        return [np.array(e.ids, "<u4").tobytes() for e in tok.encode_batch_fast(pieces, add_special_tokens=False)]
+    number, mark = special[0]
+    plain = [x for x in pieces if mark not in x]
+    ids = np.array(tok.encode_batch_fast([mark.join(plain)], add_special_tokens=False)[0].ids, "<u4")
+    ends = 4 * np.flatnonzero(ids == number)
+    joined = ids.tobytes()
+    found = map(joined.__getitem__, map(slice, [0, *(ends + 4).tolist()], [*ends.tolist(), len(joined)]))
+    return [
+        np.array(tok.encode(x, add_special_tokens=False).ids, "<u4").tobytes() if mark in x else next(found)
+        for x in pieces
+    ]
+
+
 def trim_cache(cache: dict, fresh: list[str]) -> None:
     """Forget the long pieces among ``fresh``, and everything once the cache is full."""
     for piece in fresh:
