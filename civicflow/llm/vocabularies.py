@@ -12,8 +12,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 from tokenizers import Tokenizer
 
-#: Pieces that a worker's cache may hold before it starts afresh, and the longest kept.
-CACHE_PIECES = 200_000
+#: Pieces that a worker's cache may hold before its newer half goes, and the longest kept.
+CACHE_PIECES = 400_000
 CACHED_CHARS = 64
 
 _SPACE_RUN = re.compile(r" (?:\s|$)")
@@ -65,9 +65,13 @@ def encode_pieces(tok: Tokenizer, pieces: list[str]) -> list[bytes]:
 
 
 def trim_cache(cache: dict, fresh: list[str]) -> None:
-    """Forget the long pieces among ``fresh``, and everything once the cache is full."""
+    """Forget the long pieces among ``fresh``, and the newer half once the cache is full.
+
+    Frequent pieces turn up early, so the older half holds them.
+    """
     for piece in fresh:
         if len(piece) > CACHED_CHARS:
             del cache[piece]
     if len(cache) > CACHE_PIECES:
-        cache.clear()
+        for piece in list(cache)[CACHE_PIECES // 2 :]:
+            del cache[piece]
