@@ -7,10 +7,8 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from civicflow.schemas import TABLES
-from civicflow.session import cut_lineage
 
 # Hash buckets used to partition keyed state tables, so a micro-batch
 # rewrites only the buckets its keys fall in.
@@ -71,45 +69,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     )
 
 
-def upsert_partitions(
-    new_rows: DataFrame, removed_keys: DataFrame, path: str, key: str, partition_col: str,
-    affected: list, schema,
-) -> None:
-    """Rewrite partitions ``affected`` of a keyed table with rows replaced by key.
-
-    Stored rows of those partitions whose key is in ``removed_keys`` are
-    dropped and ``new_rows`` added.  A partition left with no rows gets one
-    tombstone row (NULL key, see :func:`live_rows`), since an overwrite only
-    replaces partitions it writes.  The result is checkpointed before the
-    overwrite, since it is computed from the partitions being replaced.
-    """
-    spark = new_rows.sparkSession
-    if not affected:
-        return
-    stored = read_or_none(spark, path, schema)
-    merged = new_rows.select(*schema.fieldNames())
-    if stored is not None:
-        keep = stored.filter(F.col(partition_col).isin(*affected)).join(removed_keys.select(key), key, "left_anti")
-        merged = keep.select(*schema.fieldNames()).unionByName(merged)
-    merged = merged.filter(F.col(key).isNotNull()).transform(cut_lineage)
-    present = {r[0] for r in merged.select(partition_col).distinct().collect()}
-    emptied = [p for p in affected if p not in present]
-    if emptied:
-        part_type = schema[partition_col].dataType
-        tomb = spark.createDataFrame([(p,) for p in emptied], T.StructType([T.StructField(partition_col, part_type)]))
-        tomb = tomb.select(*[
-            (F.col(partition_col) if f.name == partition_col else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ])
-        merged = merged.unionByName(tomb)
-    overwrite_partitions(merged, path, partition_col)
-
-
-def live_rows(df: DataFrame, key: str) -> DataFrame:
-    """Rows of an upserted table without its tombstones."""
-    return df.filter(F.col(key).isNotNull())
-
-
 def anti_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     """Rows of ``left`` with no row of ``right`` equal on ``cols``, NULLs equal to NULLs."""
     a, b = left.alias("_l"), right.select(*cols).alias("_r")

@@ -7,117 +7,73 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from civicflow.functions.timefn import hour_of, month_key, ts_lit
+from civicflow.functions.timefn import hour_of, ts_lit
 from civicflow.operators import aggregates
 from civicflow.operators import intake as ops
 from civicflow.plans.dashboards import read_dashboard, write_dashboard
 from civicflow.schemas import REPORTS, SUBMISSIONS
-from civicflow.streaming.common import bucket_of, live_rows, read_or_none, upsert_partitions, write_batch
 from civicflow.session import cut_lineage
+from civicflow.streaming.common import read_or_none, write_batch
 
 
-# Columns of the quarantine and of the verification queue; a batch may leave either without files.
-REFUSED_SCHEMA = "submission_id string, received_at timestamp, error string, body string"
-QUEUE_SCHEMA = "id string, category string, image_url string, description string, created_at timestamp"
+def _log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every outcome that the stream has stored, replaced ones included."""
+    kind = ops.intake(spark.createDataFrame([], SUBMISSIONS)).schema
+    kind = T.StructType([*kind.fields]).add("replaces", "timestamp").add("newly_accepted", "boolean").add("batch_id", "long")
+    stored = read_or_none(spark, f"{out_dir}/outcomes", kind)
+    return spark.createDataFrame([], kind) if stored is None else stored
 
 
-def earliest_changes(batch: DataFrame, out_dir: str) -> DataFrame:
-    """Submissions of a micro-batch whose earliest arrival is new or earlier than stored.
-
-    The batch is reduced to one row per submission id by a ``min_by``
-    aggregate (partial aggregation, so many copies of one id become one row
-    per task), then compared with the stored outcomes of the same ids.
-    ``prev_received_at`` is the stored arrival time, NULL for a first sighting;
-    ``prev_accepted`` tells whether the stored copy was accepted.
-    """
-    spark = batch.sparkSession
-    earliest = ops.earliest_submissions(batch).transform(cut_lineage)
-    stored = read_or_none(spark, f"{out_dir}/outcomes", _outcome_schema(spark))
-    if stored is None:
-        return earliest.withColumn("prev_received_at", F.lit(None).cast("timestamp")).withColumn(
-            "prev_accepted", F.lit(False)
-        )
-    stored = live_rows(stored, "submission_id")
-    buckets = [r.b for r in earliest.select(bucket_of(F.col("submission_id")).alias("b")).distinct().collect()]
-    prev = stored.filter(F.col("bucket").isin(*buckets)).select(
-        "submission_id", F.col("received_at").alias("prev_received_at"), F.col("error").isNull().alias("prev_accepted")
-    )
-    joined = earliest.join(prev, "submission_id", "left").fillna(False, ["prev_accepted"])
-    return joined.filter(F.col("prev_received_at").isNull() | (F.col("received_at") < F.col("prev_received_at")))
+def _current(log: DataFrame) -> DataFrame:
+    """Stored outcomes that no earlier copy of the submission has replaced."""
+    replaced = log.filter(F.col("replaces").isNotNull()).select("submission_id", F.col("replaces").alias("received_at"))
+    return log.join(replaced, ["submission_id", "received_at"], "left_anti")
 
 
-def _outcome_schema(spark: SparkSession) -> T.StructType:
-    base = ops.intake(spark.createDataFrame([], SUBMISSIONS)).drop("body").schema
-    return T.StructType([*base.fields, T.StructField("bucket", T.IntegerType())])
-
-
-def apply_changes(
-    changes: DataFrame, batch_id: int, out_dir: str, base_reports: DataFrame | None = None,
+def apply_batch(
+    batch: DataFrame, batch_id: int, out_dir: str, base_reports: DataFrame | None = None,
     dashboard_path: str | None = None, as_of: str | None = None,
 ) -> None:
-    """Store one micro-batch of earliest-arrival changes.
-
-    * ``reports/`` accepted reports by month, one row per report;
-    * ``quarantine/`` refused submissions with their error, per batch;
-    * ``verification_queue/`` reports that this batch is the first to accept, for verification;
-    * the dashboard at ``dashboard_path`` (when given), touched hours only;
-    * ``outcomes/`` one row per submission id, by hash bucket, written last.
-
-    The outcomes are what later batches compare against, so writing them
-    last makes them the batch's commit point: a batch replayed after a
-    failure finds the same changes and rewrites the same partitions.
+    """Store the outcomes of a micro-batch, then refresh the dashboard hours that they touch.
+
+    The batch is reduced to the earliest copy of each submission id (partially
+    aggregated, so many copies of one id become one row per task).  Copies
+    that are new, or earlier than the stored one, are appended to the log in
+    ``outcomes/`` under the batch's id; ``replaces`` is the arrival time of
+    the copy that they correct.  Reports, refusals and the verification queue
+    are read from this one log, so they never disagree, and a batch writes
+    only its own rows.  A batch replayed after a failure ignores what it
+    stored before, finds the same changes and replaces its own folder.
+    Submissions without an id are left out.
     """
-    spark = changes.sparkSession
-    changes = changes.transform(cut_lineage)
-    if changes.limit(1).count() == 0:
-        return
-    outcomes = ops.intake(changes.drop("prev_received_at", "prev_accepted")).withColumn("bucket", bucket_of(F.col("submission_id")))
-    outcomes = outcomes.transform(cut_lineage)
-    write_batch(
-        outcomes.filter(F.col("error").isNotNull()).select("submission_id", "received_at", "error", "body"),
-        f"{out_dir}/quarantine", batch_id,
-    )
-    new_reports = ops.to_reports(outcomes)
-    prev_months = changes.filter(F.col("prev_received_at").isNotNull()).select(
-        month_key(F.col("prev_received_at")).alias("m")
+    spark = batch.sparkSession
+    earlier = _log(spark, out_dir).filter(F.col("batch_id") != batch_id)
+    earliest = ops.earliest_submissions(batch.filter(F.col("submission_id").isNotNull())).transform(cut_lineage)
+    known = earlier.join(earliest.select("submission_id"), "submission_id", "left_semi").groupBy("submission_id").agg(
+        F.min("received_at").alias("replaces"), F.bool_or(F.col("error").isNull()).alias("was_accepted")
     )
-    months = [r.m for r in new_reports.select(F.col("report_month").alias("m")).unionByName(prev_months)
-              .distinct().collect()]
-    ids = changes.select(ops.report_id(F.col("submission_id")).alias("id"))
-    upsert_partitions(new_reports, ids, f"{out_dir}/reports", "id", "report_month", months, REPORTS)
-    firsts = changes.filter(~F.col("prev_accepted")).select("submission_id")
-    write_batch(
-        new_reports.join(outcomes.join(firsts, "submission_id", "left_semi").select(F.col("report_id").alias("id")),
-                         "id", "left_semi").select("id", "category", "image_url", "description", "created_at"),
-        f"{out_dir}/verification_queue", batch_id,
+    changes = ops.intake(earliest).join(known, "submission_id", "left").filter(
+        F.col("was_accepted").isNull() | (F.col("received_at") < F.col("replaces"))
     )
+    changes = changes.withColumn(
+        "newly_accepted", F.col("error").isNull() & ~F.coalesce("was_accepted", F.lit(False))
+    ).withColumn("body", F.when(F.col("error").isNotNull(), F.col("body"))).drop("was_accepted").transform(cut_lineage)
+    write_batch(changes, f"{out_dir}/outcomes", batch_id)
     if dashboard_path is not None:
         _refresh_hours(changes, base_reports, out_dir, dashboard_path, as_of)
-    buckets = [r.bucket for r in outcomes.select("bucket").distinct().collect()]
-    upsert_partitions(
-        outcomes.drop("body"), outcomes.select("submission_id"), f"{out_dir}/outcomes", "submission_id",
-        "bucket", buckets, _outcome_schema(spark),
-    )
 
 
 def _refresh_hours(changes: DataFrame, base: DataFrame, out_dir: str, dashboard_path: str, as_of: str) -> None:
     spark = changes.sparkSession
     start = ts_lit(aggregates.dashboard_window_start(as_of))
-    times = changes.select(F.col("received_at").alias("t")).unionByName(
-        changes.select(F.col("prev_received_at").alias("t"))
-    ).filter(F.col("t").isNotNull() & (F.col("t") > start))
+    times = changes.select(F.explode(F.array("received_at", "replaces")).alias("t")).filter(F.col("t") > start)
     hours = [r.h for r in times.select(hour_of(F.col("t")).alias("h")).distinct().collect()]
     if not hours:
         return
-    hour_set = F.col("_h").isin(*hours)
-    stream_reports = read_or_none(spark, f"{out_dir}/reports", REPORTS)
-    rows = base.select(*REPORTS.fieldNames())
-    if stream_reports is not None:
-        stream_reports = live_rows(stream_reports, "id")
-        months = sorted({h.strftime("%Y_%m") for h in hours})
-        rows = rows.unionByName(stream_reports.filter(F.col("report_month").isin(*months)))
-    rows = rows.filter(F.col("created_at") > start).withColumn("_h", hour_of(F.col("created_at")))
-    write_dashboard(aggregates.dashboard_of(rows.filter(hour_set).drop("_h"), as_of), dashboard_path, hours)
+    streamed = _current(_log(spark, out_dir)).filter(F.col("received_at") >= F.lit(min(hours)))
+    rows = base.select(*REPORTS.fieldNames()).unionByName(ops.to_reports(streamed))
+    rows = rows.filter((F.col("created_at") > start) & hour_of(F.col("created_at")).isin(*hours))
+    write_dashboard(aggregates.dashboard_of(rows, as_of), dashboard_path, hours)
 
 
 def start(
@@ -132,7 +88,7 @@ def start(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(earliest_changes(batch, out_dir), batch_id, out_dir, base_reports, dashboard_path, as_of)
+        apply_batch(batch, batch_id, out_dir, base_reports, dashboard_path, as_of)
 
     writer = submissions.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -141,28 +97,25 @@ def start(
 
 def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current outcome of every submission seen by the stream."""
-    stored = read_or_none(spark, f"{out_dir}/outcomes", _outcome_schema(spark))
-    if stored is None:
-        return spark.createDataFrame([], _outcome_schema(spark)).select(*ops.OUTCOME_COLUMNS)
-    return live_rows(stored, "submission_id").select(*ops.OUTCOME_COLUMNS)
+    return _current(_log(spark, out_dir)).select(*ops.OUTCOME_COLUMNS)
 
 
 def to_verify(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every report handed to verification so far, once."""
-    return spark.read.schema(QUEUE_SCHEMA).parquet(f"{out_dir}/verification_queue")
+    """Every report handed to verification so far, once: as it was when first accepted."""
+    return _log(spark, out_dir).filter("newly_accepted").select(
+        F.col("report_id").alias("id"), "category", "image_url", "description", "created_at"
+    )
 
 
 def refused(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Quarantined submissions that no earlier copy has replaced."""
-    current = outcomes(spark, out_dir).filter(F.col("error").isNotNull()).select("submission_id", "received_at")
-    return spark.read.schema(REFUSED_SCHEMA).parquet(f"{out_dir}/quarantine").join(
-        current, ["submission_id", "received_at"], "left_semi"
-    ).distinct()
+    """Quarantined submissions, with their error and body, that no earlier copy has replaced."""
+    current = _current(_log(spark, out_dir)).filter(F.col("error").isNotNull())
+    return current.select("submission_id", "received_at", "error", "body")
 
 
 def stored_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Reports stored by the stream, one row per report."""
-    return live_rows(spark.read.schema(REPORTS).parquet(f"{out_dir}/reports"), "id")
+    return ops.to_reports(_current(_log(spark, out_dir)))
 
 
 def dashboard(spark: SparkSession, dashboard_path: str) -> DataFrame:

@@ -134,7 +134,7 @@ def test_intake_stream_corrects_late_earlier_copy_and_replays_cleanly(spark):
     assert [(r.id, r.created_at, r.report_month) for r in stored] == [(got["s1"].report_id, t0, "2023_12")]
     # Replaying the last batch's changes leaves everything as it is.
     replay = spark.createDataFrame(late.to_pandas()).withColumn("received_at", F.col("received_at").cast("timestamp"))
-    intake.apply_changes(intake.earliest_changes(replay, out), 1, out)
+    intake.apply_batch(replay, 1, out)
     assert intake.stored_reports(spark, out).count() == 1
     assert intake.outcomes(spark, out).count() == 2
 
@@ -147,9 +147,24 @@ def test_report_accepted_by_a_late_earlier_copy_is_queued_and_leaves_quarantine(
     body = json.dumps({"category": "pothole", "latitude": 1.0, "longitude": 2.0, "image_url": "u",
                        "description": "deep hole here"})
     out = scratch_path(spark, "t-queue")
-    for number, (hour, text) in enumerate([(9, "{bad"), (8, body), (7, body)]):
+    for number, (hour, text) in enumerate([(9, "{bad"), (8, body), (7, "{bad"), (6, body)]):
         batch = spark.createDataFrame([("s1", "u", dt.datetime(2024, 1, 5, hour), text)],
                                       "submission_id string, user_id string, received_at timestamp, body string")
-        intake.apply_changes(intake.earliest_changes(batch, out), number, out)
-        assert intake.refused(spark, out).count() == (number == 0)
+        intake.apply_batch(batch, number, out)
+        assert intake.refused(spark, out).count() == (number in (0, 2))
         assert intake.to_verify(spark, out).count() == (number > 0)
+
+
+def test_batch_stopped_before_the_dashboard_is_finished_by_its_replay(spark, odd_dir):
+    base = read_table(spark, odd_dir, "reports")
+    submissions = read_table(spark, odd_dir, "submissions")
+    out = scratch_path(spark, "t-stopped")
+    dash = f"{out}/dashboard"
+    write_dashboard(aggregates.hourly_dashboard(base, AS_OF), dash)
+    intake.apply_batch(submissions, 0, out)
+    files = set(os.listdir(f"{out.removeprefix('file:')}/outcomes"))
+    intake.apply_batch(submissions, 0, out, base, dash, AS_OF)
+    assert set(os.listdir(f"{out.removeprefix('file:')}/outcomes")) == files
+    want = aggregates.hourly_dashboard(base.unionByName(intake.stored_reports(spark, out)), AS_OF)
+    _same(read_dashboard(spark, dash), want)
+    _same(intake.outcomes(spark, out), batch_intake(submissions).select(*OUTCOME_COLUMNS))
