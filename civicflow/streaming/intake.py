@@ -16,7 +16,7 @@ from civicflow.session import cut_lineage
 from civicflow.streaming.common import read_or_none, write_batch
 
 
-def _log(spark: SparkSession, out_dir: str) -> DataFrame:
+def outcome_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every outcome that the stream has stored, replaced ones included."""
     kind = ops.intake(spark.createDataFrame([], SUBMISSIONS)).schema
     kind = T.StructType([*kind.fields]).add("replaces", "timestamp").add("newly_accepted", "boolean").add("batch_id", "long")
@@ -24,7 +24,7 @@ def _log(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.createDataFrame([], kind) if stored is None else stored
 
 
-def _current(log: DataFrame) -> DataFrame:
+def current(log: DataFrame) -> DataFrame:
     """Stored outcomes that no earlier copy of the submission has replaced."""
     replaced = log.filter(F.col("replaces").isNotNull()).select("submission_id", F.col("replaces").alias("received_at"))
     return log.join(replaced, ["submission_id", "received_at"], "left_anti")
@@ -47,7 +47,7 @@ def apply_batch(
     Submissions without an id are left out.
     """
     spark = batch.sparkSession
-    earlier = _log(spark, out_dir).filter(F.col("batch_id") != batch_id)
+    earlier = outcome_log(spark, out_dir).filter(F.col("batch_id") != batch_id)
     earliest = ops.earliest_submissions(batch.filter(F.col("submission_id").isNotNull())).transform(cut_lineage)
     known = earlier.join(earliest.select("submission_id"), "submission_id", "left_semi").groupBy("submission_id").agg(
         F.min("received_at").alias("replaces"), F.bool_or(F.col("error").isNull()).alias("was_accepted")
@@ -70,7 +70,7 @@ def _refresh_hours(changes: DataFrame, base: DataFrame, out_dir: str, dashboard_
     hours = [r.h for r in times.select(hour_of(F.col("t")).alias("h")).distinct().collect()]
     if not hours:
         return
-    streamed = _current(_log(spark, out_dir)).filter(F.col("received_at") >= F.lit(min(hours)))
+    streamed = current(outcome_log(spark, out_dir)).filter(F.col("received_at") >= F.lit(min(hours)))
     rows = base.select(*REPORTS.fieldNames()).unionByName(ops.to_reports(streamed))
     rows = rows.filter((F.col("created_at") > start) & hour_of(F.col("created_at")).isin(*hours))
     write_dashboard(aggregates.dashboard_of(rows, as_of), dashboard_path, hours)
@@ -97,25 +97,25 @@ def start(
 
 def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current outcome of every submission seen by the stream."""
-    return _current(_log(spark, out_dir)).select(*ops.OUTCOME_COLUMNS)
+    return current(outcome_log(spark, out_dir)).select(*ops.OUTCOME_COLUMNS)
 
 
 def to_verify(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every report handed to verification so far, once: as it was when first accepted."""
-    return _log(spark, out_dir).filter("newly_accepted").select(
+    return outcome_log(spark, out_dir).filter("newly_accepted").select(
         F.col("report_id").alias("id"), "category", "image_url", "description", "created_at"
     )
 
 
 def refused(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quarantined submissions, with their error and body, that no earlier copy has replaced."""
-    current = _current(_log(spark, out_dir)).filter(F.col("error").isNotNull())
-    return current.select("submission_id", "received_at", "error", "body")
+    standing = current(outcome_log(spark, out_dir)).filter(F.col("error").isNotNull())
+    return standing.select("submission_id", "received_at", "error", "body")
 
 
 def stored_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Reports stored by the stream, one row per report."""
-    return ops.to_reports(_current(_log(spark, out_dir)))
+    return ops.to_reports(current(outcome_log(spark, out_dir)))
 
 
 def dashboard(spark: SparkSession, dashboard_path: str) -> DataFrame:

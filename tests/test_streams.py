@@ -14,7 +14,7 @@ from civicflow.plans.dashboards import AS_OF, read_dashboard, write_dashboard
 from civicflow.schemas import REPORTS
 from civicflow.session import scratch_path
 from civicflow.sources import read_table
-from civicflow.streaming import alerts, intake, lifecycle, quota
+from civicflow.streaming import alerts, intake, lifecycle, quota, verified
 from civicflow.streaming.common import run_to_end, table_stream
 from tests.compare import assert_rows_equal, rows_of
 
@@ -168,3 +168,36 @@ def test_batch_stopped_before_the_dashboard_is_finished_by_its_replay(spark, odd
     want = aggregates.hourly_dashboard(base.unionByName(intake.stored_reports(spark, out)), AS_OF)
     _same(read_dashboard(spark, dash), want)
     _same(intake.outcomes(spark, out), batch_intake(submissions).select(*OUTCOME_COLUMNS))
+
+
+def test_verified_intake_judges_corrected_reports_again_and_repeats_nothing(spark):
+    # Made-up submissions: s1 is corrected by an earlier copy, the judge fails on s2.
+    import datetime as dt
+    import json
+
+    def judge(reports):
+        fails = F.col("description") == "fails here"
+        return reports.select(
+            F.col("id").alias("report_id"), F.when(~fails, F.col("category") == "pothole").alias("verified"),
+            F.lit(3).alias("severity"), F.lit(0.755).alias("ai_confidence"), F.lit("no hole").alias("reason"),
+            F.when(fails, "no image").alias("error"),
+        )
+
+    def batch(*rows):
+        return spark.createDataFrame([
+            (key, "u", dt.datetime(2024, 1, 5, hour), json.dumps({
+                "category": category, "latitude": 1.0, "longitude": 2.0, "image_url": "u", "description": text}))
+            for key, hour, category, text in rows
+        ], "submission_id string, user_id string, received_at timestamp, body string")
+
+    out = scratch_path(spark, "t-verified")
+    first = batch(("s1", 9, "flooding", "water"), ("s2", 9, "pothole", "fails here"))
+    second = batch(("s1", 8, "pothole", "deep hole"), ("s2", 9, "pothole", "fails here"))
+    for number, rows in ((0, first), (1, second), (1, second)):
+        intake.apply_batch(rows, number, out)
+        verified.verify_batch(spark, number, out, judge, "made-up")
+        got = {r.submission_id: (r.status, r.severity, r.ai_confidence, r.reason) for r in verified.outcomes(spark, out).collect()}
+        want = ("verified", 3, 0.755, None) if number else ("rejected", None, None, "no hole")
+        assert got == {"s1": want, "s2": ("pending", None, None, None)}
+    assert spark.read.parquet(f"{out}/verifications").count() == 1
+    assert sorted(r.status for r in verified.stored_reports(spark, out).collect()) == ["pending", "verified"]
