@@ -168,7 +168,7 @@ def best_fit(counts: np.ndarray) -> list[tuple[dict[int, int], int]]:
                     open_room.pop(at)
             each = min(room // size, -(-todo // times))
             used = min(times, todo // each)
-            put({**pattern, size: each}, used, room - each * size)
+            put({**pattern, size: pattern.get(size, 0) + each}, used, room - each * size)
             if used < times:
                 put(pattern, times - used, room)
             todo -= used * each

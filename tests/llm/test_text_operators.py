@@ -115,6 +115,28 @@ def test_packing_places_every_token_once(docs):
         assert filled <= 256
 
 
+def test_packing_plan_gives_every_piece_its_own_place():
+    rng = np.random.default_rng(11)
+    tallies = [np.bincount([500] * 5 + [200] * 20, minlength=2049)]
+    for _ in range(300):
+        capacity = int(rng.integers(1, 80))
+        tallies.append(np.append(0, rng.integers(0, rng.integers(2, 60), capacity) * (rng.random(capacity) < rng.random())))
+    for counts in tallies:
+        plan = packing.packing_plan(counts)
+        rows = list(zip(*(plan[x].tolist() for x in ("length", "first", "sequence", "each", "offset"))))
+        taken = set()
+        for size in np.flatnonzero(counts).tolist():
+            own = [r for r in rows if r[0] == size]
+            for number in range(counts[size]):
+                _, first, sequence, each, offset = [r for r in own if r[1] <= number][-1]
+                turn, slot = divmod(number - first, each)
+                begin = offset + slot * size
+                assert begin + size < len(counts)
+                places = {(sequence + turn, x) for x in range(begin, begin + size)}
+                assert not places & taken
+                taken |= places
+
+
 def test_quality_rules_match_plain_counts(docs):
     def plain(text):
         words, text = plain_words(text), text or ""
