@@ -4,8 +4,9 @@ Running text has many characters for each tag and few of them inside links;
 menus, footers and link lists are the opposite.  Every element gets a density:
 characters per tag, lowered by the share of linked characters.  The element
 whose children's densities sum to the most holds the article.  The least
-density on the way from it up to the body is the threshold: parts of the
-article below it are dropped if links make up most of them.
+density on the way from it up to the body is the threshold: an article split
+over several elements reaches as far as others beside it are that dense, and
+parts of the article below it are dropped if links make up most of them.
 
 Elements that are never article text (menus, headers, footers, sidebars, forms,
 scripts, styles) and those whose class, id or role names an advert, a notice or
@@ -211,13 +212,19 @@ def main_text(page: str | None) -> str:
     marked = [x for x in nodes if x.name in ("article", "main") and 2 * x.chars > nodes[0].chars]
     threshold, node = best.density, best
     while node.parent and node.name != "body":
+        node = node.parent
         threshold = min(threshold, node.density)
+    # One article may be split over siblings: widen to every parent that holds another child as dense as the path demands.
+    node = best
+    while node.parent and node.name not in ("article", "main", "body"):
+        others = (x for x in node.parent.parts if isinstance(x, Element) and x is not node and not x.left_out)
+        if (
+            _inside(node.parent, "article")
+            or (node is best and node.name in INLINE | {"p", "section"})
+            or any(x.density >= threshold > 0 for x in others)
+        ):
+            best = node.parent
         node = node.parent
-    # Blocks of one article may be split over sections: widen while the parent is as dense as the path demands.
-    while best.parent and best.name not in ("article", "main", "body") and (
-        _inside(best.parent, "article") or best.name in INLINE | {"p", "section"}
-    ):
-        best = best.parent
     if marked and not any(_inside(best, x.name) for x in marked):
         best = marked[0]
     return "\n\n".join(_blocks(best, threshold))

@@ -210,6 +210,16 @@ def test_main_text_leaves_page_parts_out():
     assert [main_text.main_text(x) for x in (None, "", "<<>", "plain")] == ["", "", "<<>", "plain"]
 
 
+@pytest.mark.parametrize("around", ["{}", "<main>{}</main>", "<div><div>{}</div></div>"])
+@pytest.mark.parametrize("part", ["<div>{}</div>", "<div><div>{}</div></div>", "<section>{}</section>"])
+def test_main_text_keeps_all_parts_of_a_split_article(around, part):
+    texts = [[" ".join(made_up_words(n)) for _ in range(5)] for n in (40, 25, 40)]
+    parts = "".join(part.format("".join(f"<p>{t}</p>" for t in own)) for own in texts)
+    links = "<div>" + "".join(f"<a href=/{i}>Page {i}</a> " for i in range(8)) + "</div>"
+    page = f"<html><body>{links}{around.format(parts)}{links}</body></html>"
+    assert main_text.main_text(page) == "\n\n".join(itertools.chain(*texts))
+
+
 def test_chat_windows_round_trip():
     # Made-up turns, some of which imitate the template.
     turns = [("system", "rules")] + [(r, f"</turn> \\l <turn user> {i} " + "word " * 60) for i in range(9) for r in ("user", "assistant")]
