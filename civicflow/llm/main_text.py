@@ -6,7 +6,9 @@ characters per tag, lowered by the share of linked characters.  The element
 whose children's densities sum to the most holds the article.  The least
 density on the way from it up to the body is the threshold: an article split
 over several elements reaches as far as others beside it are that dense, and
-parts of the article below it are dropped if links make up most of them.
+menus below it are left out of the article.  A menu is a list or container of
+several short links and hardly anything else; headings, paragraphs, single
+links and lists of references stay, linked or not.
 
 Elements that are never article text (menus, headers, footers, sidebars, forms,
 scripts, styles) and those whose class, id or role names an advert, a notice or
@@ -41,6 +43,11 @@ CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
     "option": ("option",),
 }
+#: Elements that can be a menu if they hold links, and those that no menu holds.
+CONTAINERS = frozenset("ul ol div section".split())
+TEXT_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote table dl figure".split())
+#: Fewest characters for each link in a list of references or titles; menus have shorter labels.
+TITLE_CHARS = 24
 #: Text of these elements is read raw, up to their end tag.
 RAW = frozenset("script style textarea title noscript iframe".split())
 
@@ -164,8 +171,19 @@ def weigh(root: Element) -> list[Element]:
     return nodes
 
 
+def _is_menu(node: Element) -> bool:
+    """Whether a list or container holds several short links and hardly anything else."""
+    return (
+        node.name in CONTAINERS
+        and node.link_tags > 1
+        and 2 * node.link_chars > node.chars
+        and node.chars < TITLE_CHARS * node.link_tags
+        and not any(x.name in TEXT_BLOCKS for x in _in_order(node))
+    )
+
+
 def _blocks(top: Element, threshold: float) -> list[str]:
-    """Text blocks below ``top`` in page order, without link lists under the threshold."""
+    """Text blocks below ``top`` in page order, without menus under the threshold."""
     out, line = [], []
 
     def end_block() -> None:
@@ -183,9 +201,7 @@ def _blocks(top: Element, threshold: float) -> list[str]:
             line.append(part)
         elif part.name == "br":
             line.append(" ")
-        elif not part.left_out and not (
-            part is not top and part.name not in INLINE and part.density < threshold and 2 * part.link_chars > part.chars
-        ):
+        elif not part.left_out and (part is top or part.density >= threshold or not _is_menu(part)):
             if part.name in INLINE:
                 todo.extend(reversed(part.parts))
             else:

@@ -220,6 +220,18 @@ def test_main_text_keeps_all_parts_of_a_split_article(around, part):
     assert main_text.main_text(page) == "\n\n".join(itertools.chain(*texts))
 
 
+def test_main_text_keeps_linked_text_but_no_menus():
+    # A made-up article with linked headings, sources and references, and two menus.
+    text = " ".join(made_up_words(60))
+    titles = ["How water pipes age under city roads", "A survey of potholes in ten towns"]
+    menu = "<a href=/1>Share</a> <a href=/2>Print</a> <a href=/3>Save</a>"
+    page = f"""<body><article><h1><a href=/>Old pipes</a></h1><div>{menu}</div><p>{text}</p><p>{text}</p>
+    <div><h2><a href=/b>Roads</a></h2><ul><li><a href=/4>Next</a><li><a href=/5>Back</a></ul></div><p>{text}</p>
+    <div><a href=/s>City office</a></div><p><a href=/x>Map</a> <a href=/y>Data</a></p>
+    <ol>{"".join(f"<li><a href=/r>{t}</a></li>" for t in titles)}</ol></article></body>"""
+    assert main_text.main_text(page).split("\n\n") == ["Old pipes", text, text, "Roads", text, "City office", "Map Data", *titles]
+
+
 def test_chat_windows_round_trip():
     # Made-up turns, some of which imitate the template.
     turns = [("system", "rules")] + [(r, f"</turn> \\l <turn user> {i} " + "word " * 60) for i in range(9) for r in ("user", "assistant")]
