@@ -1,17 +1,15 @@
 """Search for benchmark passages in documents, small edits included.
 
-Edit distance is hard to search by, Hamming distance is easy.  The CGK
-embedding turns one into the other: a walk over a text's words writes down the
-word it stands on at every step, and a random bit of that word decides whether
-it moves on.  Two texts with few edits between them soon walk in step again,
-so their records agree at most places.  Bit-sampling LSH then compares a few
-sampled places at a time, in several repetitions.
-
-Each task walks from every word of its documents at once and looks the sampled
-records up in a small broadcast table of the benchmark items' records.  An item
-has records from each of its words at which a walk stays inside it, so a passage
-is found by any stretch that edits have spared.  Hits are only candidates: the
-item's edit distance to the place it was found in decides.
+Edits cut a passage into runs of untouched words.  With a bound on the edits,
+one run has a certain length at least: four words for most items, fewer for
+short ones.  A passage within the bound therefore always shares a run of that
+length with its item, wherever the edits are, so none is missed.
+
+Each task hashes the runs from every word of its documents at once and looks
+them up in a small broadcast table of all runs of the benchmark items.  Longer
+items must share several runs, at nearly the same distance from their start,
+which rules out most chance hits.  What is left are only candidates: the item's
+edit distance to the place it was found in decides.
 """
 
 from __future__ import annotations
@@ -27,17 +25,13 @@ from civicflow.llm.textarrow import joined_words, slices, split_words
 
 #: Least share of an item's words that a passage keeps.
 SIMILARITY = 0.8
-#: Steps of a walk (fewer for items with fewer words), places sampled from its record, and repetitions.
-STEPS = 12
-SAMPLED = 6
-REPETITIONS = 4
 #: Benchmark items searched for in one pass over the documents; more take further passes.
 ITEMS_PER_PASS = 20_000
 
 _POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64))
 _LETTER = np.arange(256, dtype=np.uint64) + np.uint64(1)
 _LETTER[65:91] += np.uint64(32)
-_LETTER[[ord(c) for c in " !\"'(),-.:;?[]_*"]] = 0
+_LETTER[[ord(c) for c in " !\"'(),-.:;<>?[]_`{}*"]] = 0
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -53,52 +47,76 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), w.counts
     buffer, starts, ends = joined_words(w)
     data = np.frombuffer(buffer, np.uint8)[: ends[-1]]
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    return _mixed(np.add.reduceat(_LETTER[data] * _POWERS[place % len(_POWERS)], starts)), w.counts
-
-
-def records(hashes: np.ndarray, steps: int, repetition: int) -> np.ndarray:
-    """Sampled record of a walk of ``steps`` steps from every word, as one number each."""
-    rng = np.random.default_rng([steps, repetition])
-    sampled = set(np.append(0, 1 + rng.permutation(max(steps - 1, 0))[: SAMPLED - 1]).tolist())
-    moves = _mixed(hashes + np.uint64(repetition + 1))
-    at = np.arange(len(hashes), dtype=np.int32)
-    record = np.full(len(hashes), steps, np.uint64)
-    for step in range(max(sampled) + 1):
-        if step in sampled:
-            record = (record ^ hashes[at]) * np.uint64(0x9E3779B97F4A7C15)
-            record ^= record >> np.uint64(29)
-        at += ((moves[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int32)
-        np.minimum(at, len(hashes) - 1, out=at)
-    return record
+    letters = _LETTER[data]
+    # Curly quotes, long dashes and dots are three bytes each, the first two always these.
+    wide = np.flatnonzero(data[:-2] == 0xE2)
+    wide = wide[data[wide + 1] == 0x80]
+    for byte in range(3):
+        letters[wide + byte] = 0
+    # Places count letters only, so punctuation before or inside a word does not move them.
+    place = np.cumsum(letters != 0)
+    place -= np.repeat(place[starts], np.diff(starts, append=len(data))) - np.repeat(letters[starts] != 0, np.diff(starts, append=len(data)))
+    return _mixed(np.add.reduceat(letters * _POWERS[place % len(_POWERS)], starts)), w.counts
+
+
+def edits_allowed(size: int) -> int:
+    """Most word edits of a passage that still counts as an item of ``size`` words."""
+    return int(size * (1 - SIMILARITY) + 1e-9)
+
+
+def shared_runs(size: int) -> tuple[int, int]:
+    """Words in a run, and the fewest such runs that an item of ``size`` words shares with any passage of it.
+
+    ``k`` edits leave ``size - k`` words in ``k + 1`` runs at most, and each edit breaks ``run`` runs at most.
+    """
+    edits = edits_allowed(size)
+    run = -(-(size - edits) // (edits + 1))
+    return run, max(1, size - run + 1 - edits * run)
+
+
+def run_hashes(hashes: np.ndarray, run: int) -> np.ndarray:
+    """A hash of the ``run`` words from every word that has so many."""
+    count = max(len(hashes) - run + 1, 0)
+    out = np.full(count, run, np.uint64)
+    for step in range(run):
+        out = (out ^ hashes[step : step + count]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
 
 
 @dataclass
 class Index:
-    """Benchmark items by id with their word hashes, and per walk length and repetition the sorted records."""
+    """Benchmark items by id with their word hashes, and per run length the sorted hashes of their runs.
+
+    ``edits`` and ``shared`` are each item's allowed edits and least number of shared runs.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
     different: list[set[int]]
-    tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    edits: np.ndarray
+    shared: np.ndarray
+    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def build_index(ids: list[int], texts: pa.Array) -> Index:
     """Index benchmark items; those without words are never found."""
     hashes, counts = word_hashes(texts)
     words = np.split(hashes, np.cumsum(counts)[:-1]) if len(counts) else []
-    found: dict[tuple[int, int], list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
-    for item, own in enumerate(words):
-        steps = min(STEPS, len(own))
-        for repetition in range(REPETITIONS if steps else 0):
-            record = records(own, steps, repetition)[: len(own) - steps + 1]
-            found.setdefault((steps, repetition), []).append((record, np.full(len(record), item), np.arange(len(record))))
+    needs = [shared_runs(len(own)) for own in words]
+    found: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+    for item, (own, (run, _)) in enumerate(zip(words, needs)):
+        if len(own):
+            known = run_hashes(own, run)
+            found.setdefault(run, []).append((known, np.full(len(known), item), np.arange(len(known))))
     tables = {}
-    for key, parts in found.items():
-        record, item, start = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(record, kind="stable")
-        tables[key] = (record[order], item[order], start[order])
-    return Index(ids, words, [set(x.tolist()) for x in words], tables)
+    for run, parts in found.items():
+        known, item, start = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(known, kind="stable")
+        tables[run] = (known[order], item[order], start[order])
+    edits = np.array([edits_allowed(len(own)) for own in words], np.int64)
+    shared = np.array([least for _, least in needs], np.int64)
+    return Index(ids, words, [set(x.tolist()) for x in words], edits, shared, tables)
 
 
 def edits_within(item: np.ndarray, place: np.ndarray) -> int:
@@ -124,6 +142,18 @@ def edits_within(item: np.ndarray, place: np.ndarray) -> int:
     return best
 
 
+def _close_together(doc: np.ndarray, item: np.ndarray, begin: np.ndarray, index: Index) -> np.ndarray:
+    """Of shared runs, those that start enough of them in one place: rows of text, item and where the item would begin."""
+    order = np.lexsort((begin, item, doc))
+    doc, item, begin = doc[order], item[order], begin[order]
+    last = np.arange(len(doc)) + index.shared[item] - 1
+    inside = np.flatnonzero(last < len(doc))
+    last = last[inside]
+    same = (doc[last] == doc[inside]) & (item[last] == item[inside])
+    kept = inside[same & (begin[last] - begin[inside] <= index.edits[item[inside]])]
+    return np.stack([doc[kept], item[kept], begin[kept]], axis=1)
+
+
 def find_passages(texts: pa.Array, index: Index) -> list[list[dict]]:
     """Items found in each text, each once, with its word edits and about where it starts (in words)."""
     out: list[list[dict]] = []
@@ -131,24 +161,24 @@ def find_passages(texts: pa.Array, index: Index) -> list[list[dict]]:
         hashes, counts = word_hashes(part)
         ends = np.cumsum(counts)
         candidates = []
-        for (steps, repetition), (known, item, start) in index.tables.items() if len(hashes) else ():
-            record = records(hashes, steps, repetition)
+        for run, (known, item, start) in index.tables.items():
+            own = run_hashes(hashes, run)
             maybe = np.zeros(1 << 20, bool)
             maybe[known >> np.uint64(44)] = True
-            at = np.flatnonzero(maybe[record >> np.uint64(44)])
-            low, high = (np.searchsorted(known, record[at], side) for side in ("left", "right"))
+            at = np.flatnonzero(maybe[own >> np.uint64(44)])
+            low, high = (np.searchsorted(known, own[at], side) for side in ("left", "right"))
             several = high - low
             at = np.repeat(at, several)
             entry = np.repeat(low - np.cumsum(several) + several, several) + np.arange(several.sum())
             doc = np.searchsorted(ends, at, side="right")
-            candidates.append(np.stack([doc, item[entry], at - start[entry]], axis=1))
+            candidates.append(_close_together(doc, item[entry], at - start[entry], index))
         rows: list[list[dict]] = [[] for _ in range(len(part))]
         done: set[tuple[int, int]] = set()
         for doc, item, begin in np.unique(np.concatenate(candidates), axis=0).tolist() if candidates else ():
             if (doc, item) in done:
                 continue
             own = index.words[item]
-            slack = int(len(own) * (1 - SIMILARITY) + 1e-9)
+            slack = int(index.edits[item])
             first = ends[doc] - counts[doc]
             place = hashes[max(first, begin - slack) : min(ends[doc], begin + len(own) + slack)]
             # Every different word of the item that the place lacks costs an edit.

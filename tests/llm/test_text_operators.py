@@ -177,6 +177,28 @@ def test_benchmark_passages_are_found_despite_edits():
     assert found[50:] == [[], [], []]
 
 
+@pytest.mark.parametrize("size", [*range(1, 21), 33, 59])
+def test_no_passage_within_the_allowed_edits_is_missed(size):
+    items = [[f"w{i}x{k}" for k in range(size)] for i in range(200)]
+    index = decontamination.build_index(list(range(200)), pa.array([" ".join(x) for x in items], pa.large_string()))
+    texts = []
+    for item in items:
+        words = list(item)
+        for place in sorted(RNG.choice(size, size // 5, replace=False), reverse=True):
+            words[place : place + 1] = [[], ["changed"], [words[place], "added"]][RNG.integers(3)]
+        texts.append(" ".join(made_up_words(30) + words + made_up_words(30)))
+    found = decontamination.find_passages(pa.array(texts), index)
+    assert [[h["item_id"] for h in hits] for hits in found] == [[i] for i in range(200)]
+    assert all(h["edits"] <= size // 5 for hits in found for h in hits)
+
+
+def test_punctuation_around_words_does_not_count():
+    plain, marked = "he said well known things", "(He said: “well-known” [things]…"
+    hashes = [decontamination.word_hashes(pa.array([x], pa.large_string()))[0].tolist() for x in (plain, marked)]
+    assert hashes[0][:2] == hashes[1][:2] and hashes[0][-1] == hashes[1][-1]
+    assert len({*hashes[0]}) == 5
+
+
 def test_chain_marginals_match_enumeration():
     odds, opens, moves = RNG.normal(size=9), np.isin(np.arange(9), (0, 5)), RNG.normal(size=(2, 2))
     total = np.zeros((9, 2))
