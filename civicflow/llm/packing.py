@@ -16,17 +16,21 @@ pieces of that length.  Only these small rows are joined; token ids never move.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from civicflow.llm.textarrow import slices
+from civicflow.llm.textarrow import slices, split_words
 from civicflow.llm.vocabularies import encode_pieces, read_definition, tokenizer_from, trim_cache
 from civicflow.session import cut_lineage
 
@@ -38,23 +42,69 @@ END_ID = 0
 PATTERN_COPIES = 4
 FIT_SWEEPS = 40
 
+#: Text encoded at once; the more, the fewer words are looked up again.
+SLICE_BYTES = 1 << 22
+
+#: Words whose ids need no more than the vocabulary's merges: letters without apostrophes, then punctuation.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|()]*)")
+#: Byte-level vocabularies write a printable byte as its own letter and the others as letters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LETTERS = {b: 256 + n for n, b in enumerate(_HIDDEN)}
+
 _caches: dict[str, dict[str, bytes]] = {}
 
 
+def _learn_pieces(tok: Tokenizer, cache: dict[str, bytes], pieces: list[str]) -> list[str]:
+    """Add the ids of ``pieces`` to ``cache`` and return those that it lacked.
+
+    A piece of plain letters and punctuation is the ids of its letters, in
+    lower case, and of its punctuation.  Most pieces share their letters with
+    others, and the vocabulary's merges alone give those ids, which takes a
+    third of the time of the whole tokenizer.  All other pieces go through it.
+    """
+    fresh = [x for x in pieces if x not in cache]
+    plain, whole = [], set()
+    for x, match in zip(fresh, map(_PLAIN.fullmatch, fresh)):
+        if match:
+            word, marks = match.groups()
+            plain.append((x, word.lower(), marks))
+        else:
+            whole.add(x)
+    whole.update(marks for marks in {m for *_, m in plain} if marks not in cache)
+    words = [x for x in {word for _, word, _ in plain} if x not in cache]
+    cache.update(zip(whole, encode_pieces(tok, list(whole))))
+    merges = tok.model.tokenize
+    for x in words:
+        letters = x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        cache[x] = array("I", [t.id for t in merges(letters)]).tobytes()
+    for x, word, marks in plain:
+        cache[x] = cache[word] + cache[marks]
+    return [*{*fresh, *words, *whole}]
+
+
 def encode_ids(texts: pa.Array, definition: str) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit integers, without special tokens; null is empty.
 
-    The vocabulary drops white space and never merges across it, so the
-    pieces between spaces are encoded once per worker and joined.
+    The vocabulary drops white space and never merges across it, so each
+    distinct word of a slice is looked up once and the ids are gathered.
     """
     tok = tokenizer_from(definition)
     cache = _caches.setdefault(definition, {})
-    for part in slices(texts):
-        cut = [x.split(" ") for x in part.to_pylist()]
-        fresh = [x for x in set().union(*cut) if x not in cache]
-        cache.update(zip(fresh, encode_pieces(tok, fresh)))
-        for row in cut:
-            yield b"".join(map(cache.__getitem__, row))
+    for part in slices(texts, SLICE_BYTES):
+        w = split_words(part)
+        coded = w.words.dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        fresh = _learn_pieces(tok, cache, pieces)
+        known = [cache[x] for x in pieces]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        word = coded.indices.to_numpy()
+        length = sizes[word]
+        ends = np.cumsum(length)
+        shift = (np.cumsum(sizes) - sizes)[word] - (ends - length)
+        ids = np.frombuffer(b"".join(known), "<u4")[np.arange(length.sum()) + np.repeat(shift, length)].tobytes()
+        bounds = 4 * np.append(0, ends)[np.append(0, np.cumsum(w.counts))]
+        for begin, end in pairwise(bounds.tolist()):
+            yield ids[begin:end]
         trim_cache(cache, fresh)
 
 
