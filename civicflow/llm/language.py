@@ -125,8 +125,13 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Languages:
     """
     known = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rarity = trigram_rarity(known)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(by_hash)).filter(F.col("nth") <= sample)
+    # Thrice the sample by hash, so that a language with very many texts sends no more rows than any other.
+    share = known.groupBy("lang").agg((3.0 * sample / F.count(F.lit(1))).alias("share"))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    by_hash = Window.partitionBy("lang").orderBy(drawn, "doc_id")
+    picked = known.select("doc_id", "lang").join(F.broadcast(share), "lang").filter(drawn <= F.col("share")).withColumn(
+        "nth", F.row_number().over(by_hash)
+    ).filter(F.col("nth") <= sample)
     table = known.sparkSession.sparkContext.broadcast(rarity)
 
     @F.arrow_udf("binary")
@@ -142,7 +147,8 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Languages:
             "reach": reach.astype(float),
         })
 
-    ids = picked.select("doc_id", "lang").distinct()
+    # At most ``sample`` ids a language, so texts stay where they are.
+    ids = F.broadcast(picked.select("doc_id", "lang").distinct())
     rows = known.join(ids, ["doc_id", "lang"], "left_semi").select("doc_id", "lang", profile("text").alias("profile"))
     found = rows.groupBy("lang").applyInArrow(fit, "lang string, centre binary, reach double").toArrow()
     found = found.sort_by([("lang", "ascending"), ("centre", "ascending")])
