@@ -196,6 +196,42 @@ def apply_verdicts(reports: DataFrame, applicable: DataFrame) -> DataFrame:
     )
 
 
+def merge_changes(reports: DataFrame, judged: DataFrame, events: DataFrame) -> DataFrame:
+    """Next snapshot after verdicts and staff events together, in order of time.
+
+    Both must apply (see :func:`split_verdicts` and :func:`split_events`).  The
+    last change sets ``status`` and ``updated_at``, the last accepted verdict
+    severity and ``ai_confidence``.  At equal times verdicts come first, in
+    verdict order with the larger severity later, then events by id.
+    """
+    accepted = F.coalesce(F.col("verified"), F.lit(False))
+    changes = judged.select(
+        F.col("report_id").alias("id"), F.when(accepted, "verified").otherwise("rejected").alias("_status"),
+        F.when(accepted, F.struct("severity", "ai_confidence")).alias("_scores"),
+        F.struct(
+            F.col("verified_at").alias("at"), F.lit(0).alias("kind"), accepted.alias("accepted"), "ai_confidence", "severity",
+            F.lit(None).cast("long").alias("event_id"),
+        ).alias("_order"),
+    ).unionByName(events.select(
+        F.col("report_id").alias("id"), F.col("status").alias("_status"),
+        F.struct(
+            F.col("event_time").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("boolean").alias("accepted"),
+            F.lit(None).cast("double").alias("ai_confidence"), F.lit(None).cast("int").alias("severity"), "event_id",
+        ).alias("_order"),
+    ), allowMissingColumns=True)
+    last = changes.groupBy("id").agg(
+        F.max_by(F.struct(F.col("_status").alias("status"), F.col("_order.at").alias("at")), "_order").alias("_last"),
+        F.max_by("_scores", F.when(F.col("_scores").isNotNull(), F.col("_order"))).alias("_scores"),
+    )
+    scored = F.col("_scores").isNotNull()
+    return reports.join(last, "id", "left").withColumns({
+        "status": F.coalesce(F.col("_last.status"), F.col("status")),
+        "updated_at": F.coalesce(F.col("_last.at"), F.col("updated_at")),
+        "severity": F.when(scored, F.col("_scores.severity")).otherwise(F.col("severity")),
+        "ai_confidence": F.when(scored, round_confidence(F.col("_scores.ai_confidence"))).otherwise(F.col("ai_confidence")),
+    }).select(*reports.columns)
+
+
 def apply_verification(reports: DataFrame, accepted: DataFrame) -> DataFrame:
     """Next snapshot after accepted verdicts only: status ``verified``, severity, confidence.
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.operators import aggregates, lifecycle as ops, verification
-from civicflow.plans.dashboards import AS_OF, read_dashboard, write_dashboard
+from civicflow.operators import lifecycle as ops, report_store, verification
+from civicflow.plans.dashboards import AS_OF, DASHBOARD_VALUES_SQL
+from civicflow.plans.intake import SUBMISSION_OUTCOMES_SQL
 from civicflow.plans.verification import PENDING_VERDICTS_SQL, REUSABLE_VERDICTS_SQL
 from civicflow.session import scratch_path
 from civicflow.sources import read_table
 from civicflow.sources.sinks import append_history, read_reports, write_reports
-from civicflow.functions.timefn import hour_of, ts_lit
 from civicflow.session import cut_lineage
 
 # Model version stamped on audit rows written by these jobs.
@@ -28,29 +28,6 @@ def status_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_reports(spark, f"{out}/reports").select("id", "status", "updated_at")
 
 
-def update_stored_snapshot(spark: SparkSession, snapshot_path: str, events: DataFrame) -> DataFrame:
-    """Apply staff status events to a stored snapshot, rewriting only the months they touch.
-
-    ``snapshot_path`` holds reports partitioned by ``report_month``.  The
-    months of reports with applicable events are recomputed (status,
-    update time and response time, replayed from the stored rows) and only
-    those month partitions are replaced; the recomputed rows are
-    checkpointed first, since they are read from the partitions being
-    replaced.  Returns the refused events.
-    """
-    stored = read_reports(spark, snapshot_path)
-    applicable, refused = ops.split_events(stored, events)
-    applicable = applicable.transform(cut_lineage)
-    months = [r.report_month for r in stored.join(
-        applicable.select(F.col("report_id").alias("id")).distinct(), "id", "left_semi"
-    ).select("report_month").distinct().collect()]
-    if months:
-        part = stored.filter(F.col("report_month").isin(*months))
-        nxt = ops.apply_status(ops.apply_response_time(part, applicable), applicable).transform(cut_lineage)
-        write_reports(nxt, snapshot_path, months)
-    return refused
-
-
 def refused_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff status events that cannot apply, with the reason."""
     reports = read_table(spark, tables_dir, "reports")
@@ -147,84 +124,55 @@ def reporter_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reporter_accuracy(read_table(spark, tables_dir, "reports"), read_table(spark, tables_dir, "verdicts"))
 
 
-def refresh_dashboard(
-    before: DataFrame, after: DataFrame, changed_ids: DataFrame, dashboard_path: str, as_of: str
-) -> DataFrame:
-    """Rewrite the stored dashboard's hours touched by changed reports.
-
-    ``changed_ids`` holds the ids (column ``id``) whose rows changed between
-    ``before`` and ``after``.  Their creation hours, old and new, inside the
-    dashboard window are recomputed from ``after`` and only those hour
-    hours are replaced in the stored table, so re-running the same batch
-    writes the same values.  The touched hours (one row per hour, at most
-    the hours of the dashboard window) are read back to the driver to
-    select partitions.  Returns the touched hours.
-    """
-    start = aggregates.dashboard_window_start(as_of)
-    touched = (
-        before.join(changed_ids, "id", "left_semi").select("created_at")
-        .unionByName(after.join(changed_ids, "id", "left_semi").select("created_at"))
-        .filter(F.col("created_at") > ts_lit(start))
-        .select(hour_of(F.col("created_at")).alias("hour"))
-        .distinct()
-    )
-    hours = [r.hour for r in touched.collect()]
-    in_window = (F.col("created_at") > ts_lit(start)) & (F.col("report_month") >= F.lit(start.strftime("%Y_%m")))
-    rows = after.filter(in_window).withColumn("hour", hour_of(F.col("created_at")))
-    rows = rows.filter(F.col("hour").isin(*hours)).drop("hour") if hours else rows.limit(0).drop("hour")
-    write_dashboard(aggregates.dashboard_of(rows, as_of), dashboard_path, hours)
-    return touched
-
-
 def dashboard_after_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the dashboard, apply the status events, refresh only touched hours."""
-    reports = read_table(spark, tables_dir, "reports")
-    out = scratch_path(spark, "dashboard_refresh")
-    dash_path = f"{out}/dashboard"
-    write_dashboard(aggregates.hourly_dashboard(reports, AS_OF), dash_path)
-    applicable, _ = ops.split_events(reports, read_table(spark, tables_dir, "status_events"))
-    after = ops.apply_status(reports, applicable)
-    write_reports(after, f"{out}/reports")
-    after = read_reports(spark, f"{out}/reports")
-    changed = applicable.select(F.col("report_id").alias("id")).distinct()
-    refresh_dashboard(reports, after, changed, dash_path, AS_OF)
-    return read_dashboard(spark, dash_path)
+    """Store the reports with their dashboard, apply the status events, and read the updated dashboard."""
+    store = report_store.create_store(read_table(spark, tables_dir, "reports"), scratch_path(spark, "dashboard_refresh"))
+    report_store.apply_changes(store, events=read_table(spark, tables_dir, "status_events"), stamp_times=False)
+    return report_store.dashboard_at(store, AS_OF)
 
 
-def store_verdicts(reports: DataFrame, verdicts: DataFrame, out: str, as_of: str) -> DataFrame:
-    """Write a batch of verdicts back and return the next snapshot.
+def published_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge new submissions, verdicts and staff events into the stored reports as one version.
 
-    Stores the snapshot, one audit row per accepted verdict (a rerun adds
-    none), the newly computed accepted verdicts for later reuse, and the
-    dashboard hours of the reports concerned.  Failed verdicts change nothing.
+    Refused submissions and events are stored beside it with their reasons.
     """
-    applicable, _ = ops.split_verdicts(reports, verdicts)
-    write_reports(ops.apply_verdicts(reports, applicable), f"{out}/reports")
-    append_history(ops.audit_rows(reports, verdicts, MODEL_VERSION), f"{out}/verifications")
-    applicable.filter(F.col("verified") & ~F.col("from_cache")).write.mode("overwrite").parquet(f"{out}/reusable")
-    after = read_reports(reports.sparkSession, f"{out}/reports")
-    changed = applicable.select(F.col("report_id").alias("id")).distinct()
-    refresh_dashboard(reports, after, changed, f"{out}/dashboard", as_of)
-    return after
+    out = scratch_path(spark, "publish_changes")
+    store = report_store.create_store(read_table(spark, tables_dir, "reports"), f"{out}/store")
+    outcome = report_store.apply_changes(
+        store, *[read_table(spark, tables_dir, name) for name in ("submissions", "verdicts", "status_events")]
+    )
+    refused = outcome.submissions.filter(F.col("error").isNotNull())
+    refused.select("submission_id", "received_at", "error", "body").write.parquet(f"{out}/quarantine")
+    outcome.refused_events.write.parquet(f"{out}/refused_events")
+    sources = outcome.submissions.select(F.col("report_id").alias("id"), "submission_id").filter(F.col("id").isNotNull())
+    return store.read("reports", outcome.version).join(sources, "id", "left").select(
+        F.col("submission_id").isNotNull().alias("added"), F.coalesce("submission_id", "id").alias("source_id"),
+        "report_month", "status", "severity", "ai_confidence", "updated_at",
+    )
 
 
 def verification_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verify every waiting report, reusing recent verdicts, and write the outcomes back."""
+    """Verify every waiting report, reusing recent verdicts, and write the outcomes back.
+
+    The next report table, its dashboard and the verdicts that can be reused
+    later are published as one version; each accepted verdict adds an audit row.
+    """
     reports = read_table(spark, tables_dir, "reports")
     detections, replies = read_table(spark, tables_dir, "detections"), read_table(spark, tables_dir, "llm_responses")
     out = scratch_path(spark, "verification_cycle")
-    write_dashboard(aggregates.hourly_dashboard(reports, AS_OF), f"{out}/dashboard")
+    store = report_store.create_store(reports, f"{out}/store")
     verdicts = verification.verify_or_reuse(
         reports, read_table(spark, tables_dir, "verdicts"),
         lambda rest: verification.verify_pending(rest, detections, replies), AS_OF,
     ).transform(cut_lineage)
-    after = store_verdicts(reports, verdicts, out, AS_OF)
+    report_store.apply_changes(store, verdicts=verdicts)
+    append_history(ops.audit_rows(reports, verdicts, MODEL_VERSION), f"{out}/verifications")
     outcome = F.when(F.col("from_cache"), "reused").when(F.col("verified"), "accepted").otherwise("rejected")
     judged = verdicts.filter(F.col("error").isNull()).select(
         F.col("report_id").alias("id"), outcome.alias("outcome"),
         F.when(F.col("verified"), F.col("ai_confidence")).alias("_exact"),
     ).distinct()
-    return after.join(judged, "id", "left").select(
+    return store.read("reports").join(judged, "id", "left").select(
         "id", "outcome", "status", "severity",
         F.coalesce("_exact", F.col("ai_confidence").cast("double")).alias("ai_confidence"), "updated_at",
     )
@@ -419,15 +367,46 @@ DASHBOARD_AFTER_EVENTS_SQL = "WITH " + _APPLICABLE_EVENTS + """,
 nxt AS (
   SELECT r.* REPLACE (coalesce(l.status, r.status) AS status)
   FROM reports r LEFT JOIN last_ev l ON l.report_id = r.id
+), t AS (SELECT TIMESTAMPTZ '2024-01-31 00:00:00+00' AS as_of)
+SELECT date_trunc('hour', created_at) AS hour, """ + DASHBOARD_VALUES_SQL + """
+FROM nxt, t WHERE created_at > as_of - INTERVAL 30 DAY GROUP BY 1
+"""
+
+DASHBOARD_READINGS_SQL = f"""
+WITH s AS ({STATUS_SNAPSHOT_SQL}), q AS ({RESOLUTION_MINUTES_SQL}),
+nxt AS (
+  SELECT r.* REPLACE (s.status AS status, q.resolved_at AS resolved_at)
+  FROM reports r JOIN s ON s.id = r.id JOIN q ON q.id = r.id
+), t AS (SELECT unnest([
+  TIMESTAMPTZ '2024-01-31 00:00:00+00', TIMESTAMPTZ '2024-02-07 12:30:00+00', TIMESTAMPTZ '2024-02-20 18:45:00+00'
+]) AS as_of)
+SELECT as_of, date_trunc('hour', created_at) AS hour, {DASHBOARD_VALUES_SQL}
+FROM nxt JOIN t ON created_at > as_of - INTERVAL 30 DAY GROUP BY 1, 2
+"""
+
+PUBLISHED_CHANGES_SQL = f"""
+WITH o AS ({SUBMISSION_OUTCOMES_SQL}),
+live AS (SELECT id FROM reports WHERE deleted_at IS NULL),
+c AS (
+  SELECT DISTINCT report_id, verified_at AS t, 0 AS kind, coalesce(verified, false) AS yes, ai_confidence AS conf, severity, 0 AS tie,
+    CASE WHEN verified THEN 'verified' ELSE 'rejected' END AS status
+  FROM verdicts WHERE error IS NULL AND report_id IN (SELECT id FROM live)
+  UNION ALL
+  SELECT DISTINCT report_id, event_time, 1, false, NULL, NULL, event_id, status FROM status_events
+  WHERE status IN ('pending', 'verified', 'rejected', 'in_progress', 'resolved') AND report_id IN (SELECT id FROM live)
+), l AS (
+  SELECT DISTINCT ON (report_id) * FROM c
+  ORDER BY report_id, t DESC, kind DESC, yes DESC, conf DESC NULLS LAST, severity DESC NULLS LAST, tie DESC
+), a AS (
+  SELECT DISTINCT ON (report_id) * FROM c WHERE yes
+  ORDER BY report_id, t DESC, conf DESC NULLS LAST, severity DESC NULLS LAST
 )
-SELECT date_trunc('hour', created_at) AS hour, count(*) AS total_reports,
-  count(CASE WHEN status = 'resolved' THEN 1 END) AS resolved_reports,
-  avg((epoch_us(coalesce(resolved_at, TIMESTAMPTZ '2024-01-31 00:00:00+00')) - epoch_us(created_at)) / 60000000.0)
-    AS avg_resolution_time,
-  avg(severity) AS avg_severity,
-  count(DISTINCT user_id) AS unique_reporters,
-  count(CASE WHEN severity >= 4 THEN 1 END) AS high_severity_count
-FROM nxt
-WHERE created_at > TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 30 DAY
-GROUP BY 1
+SELECT false AS added, r.id AS source_id, r.report_month, coalesce(l.status, r.status) AS status,
+  CASE WHEN a.report_id IS NULL THEN r.severity ELSE a.severity END AS severity,
+  CASE WHEN a.report_id IS NULL THEN r.ai_confidence
+    ELSE CAST(CAST(CAST(a.conf AS VARCHAR) AS DECIMAL(18, 9)) AS DECIMAL(3, 2)) END AS ai_confidence,
+  coalesce(l.t, r.updated_at) AS updated_at
+FROM reports r LEFT JOIN l ON l.report_id = r.id LEFT JOIN a ON a.report_id = r.id
+UNION ALL
+SELECT true, submission_id, report_month, 'pending', NULL, NULL, received_at FROM o WHERE error IS NULL
 """

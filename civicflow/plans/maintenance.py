@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.operators import maintenance as ops
+from civicflow.operators import maintenance as ops, report_store
 from civicflow.plans.dashboards import AS_OF
 from civicflow.session import scratch_path
 from civicflow.sources import read_table
-from civicflow.sources.sinks import write_reports
 
 
 def month_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the reports as a live table by month, archive months older than 24 months, return the plan."""
-    root = scratch_path(spark, "month_rotation")
-    write_reports(read_table(spark, tables_dir, "reports"), f"{root}/live")
-    return ops.rotate(spark, f"{root}/live", f"{root}/archive", AS_OF, 24)
+    """Store the reports by month, archive months older than 24 months, return the plan."""
+    store = report_store.open_store(spark, scratch_path(spark, "month_rotation"))
+    store.change().replace("reports", read_table(spark, tables_dir, "reports")).publish()
+    return report_store.rotate(store, AS_OF, 24)
 
 
 def table_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
