@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.operators import aggregates
-from civicflow.plans.dashboards import AS_OF, read_dashboard, write_dashboard
+from civicflow.plans.dashboards import AS_OF
 from civicflow.session import scratch_path
 from civicflow.sources import read_table
 from civicflow.streaming import alerts, intake, lifecycle, quota
@@ -35,11 +34,9 @@ def dashboard_over_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly dashboard kept current while submissions stream in and become reports."""
     out = scratch_path(spark, "dashboard_stream")
     base = read_table(spark, tables_dir, "reports")
-    dash = f"{out}/dashboard"
-    write_dashboard(aggregates.hourly_dashboard(base, AS_OF), dash)
-    q = intake.start(table_stream(spark, tables_dir, "submissions"), out, f"{out}/_checkpoint", base, dash, AS_OF)
-    run_to_end(q)
-    return read_dashboard(spark, dash)
+    intake.start_dashboard(base, out)
+    run_to_end(intake.start(table_stream(spark, tables_dir, "submissions"), out, f"{out}/_checkpoint", base))
+    return intake.dashboard_at(spark, out, base, AS_OF)
 
 
 def lifecycle_over_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ written is in no version.
 Partitions, not files, are listed, so a version stays small however much data the
 tables hold.  Folders that no version in use needs are left to the storage's own
 clean-up rules.
+
+A table may have a key.  Then every change leaves Bloom filters of its keys beside
+its rows, and a look-up of some keys opens only the changes that may hold them.
 """
 
 from __future__ import annotations
@@ -19,19 +22,25 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicflow.sources import keyfilter
 from civicflow.sources.sinks import clustered
 
 #: Table name -> partition folder (``column=value``) -> folders with its rows.
 Layout = dict[str, dict[str, list[str]]]
+#: Entry of a layout that is no table but holds what its writers noted.
+NOTES = "_notes"
 
 
 class Store:
-    """Versioned tables under ``path``; ``tables`` gives each one's schema and partition column."""
+    """Versioned tables under ``path``; ``tables`` gives each one's schema and partition column, ``keys`` key columns."""
 
-    def __init__(self, spark: SparkSession, path: str, tables: dict[str, tuple[T.StructType, str]]):
-        self.spark, self.path, self.tables = spark, path.rstrip("/"), tables
+    def __init__(
+        self, spark: SparkSession, path: str, tables: dict[str, tuple[T.StructType, str]], keys: dict[str, str] | None = None
+    ):
+        self.spark, self.path, self.tables, self.keys = spark, path.rstrip("/"), tables, keys or {}
         self._fs = spark._jvm.org.apache.hadoop.fs
 
     def _at(self, name: str):
@@ -71,6 +80,36 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.fieldNames())
 
+    def holding(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The current rows of ``table`` in those changes that may hold a key of ``wanted``, which has the key column.
+
+        Every row with such a key is among them; others of the same changes are too.
+        """
+        layout = self.layout()
+        held = layout.get(table, {})
+        folders = {folder for own in held.values() for folder in own}
+        if folders:
+            filters = self.spark.read.option("basePath", self.path).schema(f"{keyfilter.SCHEMA}, change string").parquet(
+                *[f"{self.path}/{folder}/_keys" for folder in folders]
+            )
+            folders = {f"table={table}/change={c}" for c in keyfilter.may_hold(filters, "change", wanted, self.keys[table])}
+        chosen = {part: [x for x in own if x in folders] for part, own in held.items()}
+        return self.rows(table, {table: chosen})
+
+    def note(self, name: str):
+        """What the writer of the current version, or of an earlier one, noted under ``name``."""
+        return self.layout().get(NOTES, {}).get(name)
+
+    def compact(self, table: str, most: int = 8) -> int:
+        """Rewrite the partitions that more than ``most`` changes have added to, each as one; returns their number."""
+        change = self.change()
+        column = self.tables[table][1]
+        parts = [part.removeprefix(f"{column}=") for part, own in change.layout.get(table, {}).items() if len(own) > most]
+        if parts:
+            rows = change.read(table).filter(F.col(column).isin(parts))
+            change.replace(table, rows, parts).publish()
+        return len(parts)
+
     def change(self) -> Change:
         """A change of any of the tables, based on the current version."""
         return Change(self)
@@ -89,7 +128,16 @@ class Change:
         rows.select(*schema.fieldNames()).transform(clustered, column).write.partitionBy(column).parquet(
             f"{self.store.path}/{folder}"
         )
-        return {part: folder for part in self.store._names(folder) if part.startswith(f"{column}=")}
+        found = {part: folder for part in self.store._names(folder) if part.startswith(f"{column}=")}
+        if found and table in self.store.keys:
+            written = self.store.rows(table, {table: {part: [folder] for part in found}})
+            keyfilter.build(written, self.store.keys[table]).write.parquet(f"{self.store.path}/{folder}/_keys")
+        return found
+
+    def note(self, name: str, value) -> Change:
+        """Note a value with the version; later versions keep it."""
+        self.layout.setdefault(NOTES, {})[name] = value
+        return self
 
     def read(self, table: str) -> DataFrame:
         """A table as this change has it so far."""

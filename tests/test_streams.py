@@ -4,16 +4,18 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from civicflow.operators import aggregates
 from civicflow.operators import lifecycle as lops
 from civicflow.operators import monitoring as mon
 from civicflow.operators.intake import OUTCOME_COLUMNS, intake as batch_intake
-from civicflow.plans.dashboards import AS_OF, read_dashboard, write_dashboard
+from civicflow.plans.dashboards import AS_OF
 from civicflow.schemas import REPORTS
 from civicflow.session import scratch_path
 from civicflow.sources import read_table
+from civicflow.sources.versions import Change
 from civicflow.streaming import alerts, intake, lifecycle, quota, verified
 from civicflow.streaming.common import run_to_end, table_stream
 from tests.compare import assert_rows_equal, rows_of
@@ -70,16 +72,15 @@ def test_dashboard_stream_equals_batch(spark, odd_dir):
     base = read_table(spark, odd_dir, "reports")
     folder, files = _split(odd_dir, "submissions", 4)
     out = scratch_path(spark, "t-dash")
-    dash = f"{out}/dashboard"
-    write_dashboard(aggregates.hourly_dashboard(base, AS_OF), dash)
+    intake.start_dashboard(base, out)
     for chunk in (files[:2], files[2:]):
         _write(chunk)
-        q = intake.start(table_stream(spark, folder, "submissions", 1), out, f"{out}/_checkpoint", base, dash, AS_OF)
-        run_to_end(q)
+        run_to_end(intake.start(table_stream(spark, folder, "submissions", 1), out, f"{out}/_checkpoint", base))
     from civicflow.operators.intake import to_reports
     new = to_reports(batch_intake(read_table(spark, odd_dir, "submissions")))
-    want = aggregates.hourly_dashboard(base.unionByName(new.select(*REPORTS.fieldNames())), AS_OF)
-    _same(read_dashboard(spark, dash), want)
+    for as_of in (AS_OF, "2024-02-11 03:20:00"):
+        want = aggregates.hourly_dashboard(base.unionByName(new.select(*REPORTS.fieldNames())), as_of)
+        _same(intake.dashboard_at(spark, out, base, as_of), want)
 
 
 def test_lifecycle_stream_equals_batch(spark, odd_dir):
@@ -155,21 +156,45 @@ def test_report_accepted_by_a_late_earlier_copy_is_queued_and_leaves_quarantine(
         assert intake.to_verify(spark, out).count() == (number > 0)
 
 
-def test_batch_stopped_before_the_dashboard_is_finished_by_its_replay(spark, odd_dir):
-    base = read_table(spark, odd_dir, "reports")
-    submissions = read_table(spark, odd_dir, "submissions")
+def test_stopped_batch_is_stored_whole_by_its_replay_and_only_once(spark, odd_dir, monkeypatch):
+    base, submissions = read_table(spark, odd_dir, "reports"), read_table(spark, odd_dir, "submissions")
     out = scratch_path(spark, "t-stopped")
-    dash = f"{out}/dashboard"
-    write_dashboard(aggregates.hourly_dashboard(base, AS_OF), dash)
-    intake.apply_batch(submissions, 0, out)
-    files = set(os.listdir(f"{out.removeprefix('file:')}/outcomes"))
-    intake.apply_batch(submissions, 0, out, base, dash, AS_OF)
-    assert set(os.listdir(f"{out.removeprefix('file:')}/outcomes")) == files
-    want = aggregates.hourly_dashboard(base.unionByName(intake.stored_reports(spark, out)), AS_OF)
-    _same(read_dashboard(spark, dash), want)
+    intake.start_dashboard(base, out)
+    with monkeypatch.context() as m:
+        m.setattr(Change, "publish", lambda self: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            intake.apply_batch(submissions, 0, out, base)
+    assert intake.outcomes(spark, out).count() == 0
+    for _ in range(2):
+        intake.apply_batch(submissions, 0, out, base)
+    assert intake.open_store(spark, out).version() == 2
+    _same(intake.dashboard_at(spark, out, base, AS_OF), aggregates.hourly_dashboard(base.unionByName(intake.stored_reports(spark, out)), AS_OF))
     _same(intake.outcomes(spark, out), batch_intake(submissions).select(*OUTCOME_COLUMNS))
 
 
+def test_batch_opens_only_changes_that_may_hold_its_ids(spark, sf001):
+    out = scratch_path(spark, "t-filters")
+    submissions = read_table(spark, sf001, "submissions")
+    days = [submissions.filter(F.xxhash64("submission_id") % 5 == k) for k in range(-4, 5)]
+    for number, rows in enumerate(days):
+        intake.apply_batch(rows, number, out)
+    store = intake.open_store(spark, out)
+
+    def opened(ids):
+        return {f.split("change=")[1].split("/")[0] for f in store.holding("outcomes", ids).inputFiles()}
+
+    assert len(opened(submissions)) == len(days)
+    assert len(opened(days[2].limit(3))) == 1
+    assert len(opened(spark.createDataFrame([("not stored",)], "submission_id string"))) == 0
+    # Rewritten as one change for each month, the log says the same.
+    before = intake.outcomes(spark, out).toPandas()
+    assert store.compact("outcomes", 3) > 0 and len(opened(submissions)) == 1
+    after = intake.outcomes(spark, out)
+    assert_rows_equal(rows_of(after.toPandas(), after.columns), rows_of(before, after.columns))
+    intake.apply_batch(days[0], len(days), out)
+    assert intake.outcomes(spark, out).count() == len(before)
+
+
 def test_verified_intake_judges_corrected_reports_again_and_repeats_nothing(spark):
     # Made-up submissions: s1 is corrected by an earlier copy, the judge fails on s2.
     import datetime as dt
