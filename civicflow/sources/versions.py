@@ -35,12 +35,19 @@ NOTES = "_notes"
 
 
 class Store:
-    """Versioned tables under ``path``; ``tables`` gives each one's schema and partition column, ``keys`` key columns."""
+    """Versioned tables under ``path``.
+
+    ``tables`` gives each one's schema and partition column, ``keys`` the key
+    column of those that have one, and ``order`` the columns by which the rows
+    of a partition are sorted in its files.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, tables: dict[str, tuple[T.StructType, str]], keys: dict[str, str] | None = None
+        self, spark: SparkSession, path: str, tables: dict[str, tuple[T.StructType, str]],
+        keys: dict[str, str] | None = None, order: dict[str, list[str]] | None = None,
     ):
-        self.spark, self.path, self.tables, self.keys = spark, path.rstrip("/"), tables, keys or {}
+        self.spark, self.path, self.tables = spark, path.rstrip("/"), tables
+        self.keys, self.order = keys or {}, order or {}
         self._fs = spark._jvm.org.apache.hadoop.fs
 
     def _at(self, name: str):
@@ -89,10 +96,11 @@ class Store:
         held = layout.get(table, {})
         folders = {folder for own in held.values() for folder in own}
         if folders:
-            filters = self.spark.read.option("basePath", self.path).schema(f"{keyfilter.SCHEMA}, change string").parquet(
+            filters = self.spark.read.option("basePath", self.path).schema(f"{keyfilter.SCHEMA}, stored_change string").parquet(
                 *[f"{self.path}/{folder}/_keys" for folder in folders]
             )
-            folders = {f"table={table}/change={c}" for c in keyfilter.may_hold(filters, "change", wanted, self.keys[table])}
+            found = keyfilter.may_hold(filters, "stored_change", wanted, self.keys[table])
+            folders = {folder for folder in folders if folder.rpartition("stored_change=")[2] in found}
         chosen = {part: [x for x in own if x in folders] for part, own in held.items()}
         return self.rows(table, {table: chosen})
 
@@ -124,10 +132,11 @@ class Change:
 
     def _write(self, table: str, rows: DataFrame) -> dict[str, str]:
         schema, column = self.store.tables[table]
-        folder = f"table={table}/change={uuid.uuid4().hex}"
-        rows.select(*schema.fieldNames()).transform(clustered, column).write.partitionBy(column).parquet(
-            f"{self.store.path}/{folder}"
-        )
+        folder = f"stored_table={table}/stored_change={uuid.uuid4().hex}"
+        rows = rows.select(*schema.fieldNames()).transform(clustered, column)
+        if table in self.store.order:
+            rows = rows.sortWithinPartitions(column, *self.store.order[table])
+        rows.write.partitionBy(column).parquet(f"{self.store.path}/{folder}")
         found = {part: folder for part in self.store._names(folder) if part.startswith(f"{column}=")}
         if found and table in self.store.keys:
             written = self.store.rows(table, {table: {part: [folder] for part in found}})
