@@ -90,6 +90,25 @@ def in_box(box: BoundingBox, lat: str = "lat", lng: str = "lng") -> Column:
     return cond
 
 
+def _spread(cell: Column) -> Column:
+    """The low 16 bits of ``cell``, each moved to twice its place."""
+    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+        cell = cell.bitwiseOR(F.shiftleft(cell, shift)).bitwiseAND(F.lit(mask).cast("long"))
+    return cell
+
+
+def curve_place(lat: Column, lng: Column) -> Column:
+    """Place of a point on a Z-shaped curve through a grid of 65,536 x 65,536 cells.
+
+    Points next to each other on the curve are mostly near each other on the
+    ground, so files sorted by it hold small areas.
+    """
+    def cell(share: Column) -> Column:
+        return F.least(F.greatest(F.floor(share * 65536), F.lit(0)), F.lit(65535)).cast("long")
+
+    return _spread(cell((lng + 180.0) / 360.0)).bitwiseOR(F.shiftleft(_spread(cell((lat + 90.0) / 180.0)), 1))
+
+
 def _trim_number(c: Column) -> Column:
     text = F.regexp_replace(F.format_string("%.6f", c), r"\.?0+$", "")
     return F.when(text == "-0", F.lit("0")).otherwise(text)

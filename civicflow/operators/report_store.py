@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicflow.functions.geo import curve_place
 from civicflow.functions.timefn import hour_of, month_key
 from civicflow.operators import dashboard, intake, lifecycle
 from civicflow.operators.maintenance import cutoff_month, rotation_plan
@@ -31,14 +32,22 @@ TABLES = {
 }
 
 
-def open_store(spark: SparkSession, path: str) -> Store:
-    """The report store at ``path``, which may be empty."""
-    return Store(spark, path, TABLES)
+def open_store(spark: SparkSession, path: str, **options) -> Store:
+    """The report store at ``path``, which may be empty.
+
+    Within a month, reports lie in order of place, so a radius search skips
+    most row groups by their coordinates; an id is found by Bloom filters.
+    """
+    by_place = [curve_place(F.col("lat"), F.col("lng"))]
+    return Store(
+        spark, path, TABLES, order={"reports": by_place, "archive": by_place},
+        lookup={"reports": ["id"], "archive": ["id"]}, **options,
+    )
 
 
-def create_store(reports: DataFrame, path: str) -> Store:
+def create_store(reports: DataFrame, path: str, **options) -> Store:
     """A store whose first version holds ``reports`` and their hourly dashboard."""
-    store = open_store(reports.sparkSession, path)
+    store = open_store(reports.sparkSession, path, **options)
     store.change().replace("reports", reports).replace("hours", dashboard.hour_states(reports)).publish()
     return store
 

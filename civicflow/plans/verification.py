@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from civicflow.functions.jsonfn import with_strict_object
+from civicflow.functions.severity import parse_reply
 from civicflow.operators import verification as ops
 from civicflow.operators.filters import live
+from civicflow.operators.replies import find_replies, keep_replies, open_replies, prompt_key
 from civicflow.plans.dashboards import AS_OF
+from civicflow.session import cut_lineage, scratch_path
 from civicflow.sources import read_table
-from pyspark.sql import functions as F
+
+# Model version under which the logged replies are stored.
+STORED_MODEL = "logged"
 
 
 def box_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +69,35 @@ def verification_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.verification_latency(read_table(spark, tables_dir, "verdicts"))
 
 
+def waiting_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The severity prompts that waiting reports need, each once, with the stored reply that answers it.
+
+    A prompt is a report's category, description and detected issue.  Usable
+    replies are stored by prompt first, so that later runs find them too.
+    """
+    reports = read_table(spark, tables_dir, "reports")
+    summary = ops.summarize_detections(read_table(spark, tables_dir, "detections"))
+    asked = ["category", "description", "primary_issue"]
+
+    def prompts(vision: DataFrame) -> DataFrame:
+        text = vision.withColumn("description", F.coalesce("description", F.lit("")))
+        return text.select("report_id", *asked, prompt_key(*map(F.col, asked)).alias("prompt"))
+
+    replies = with_strict_object(read_table(spark, tables_dir, "llm_responses"), "raw", "_v")
+    usable = replies.filter(parse_reply(F.col("_v")).isNotNull()).select("report_id", "raw")
+    answered = prompts(ops.vision_verdict(reports, summary, carry=("description",))).join(usable, "report_id")
+    store = open_replies(spark, scratch_path(spark, "replies"))
+    keep_replies(store, answered.withColumnRenamed("report_id", "source"), STORED_MODEL, AS_OF)
+
+    pending = live(reports).filter(F.col("status") == "pending")
+    waiting = prompts(ops.vision_verdict(pending, summary, carry=("description",)).filter("valid"))
+    waiting = waiting.groupBy("prompt", *asked).agg(F.count(F.lit(1)).alias("waiting")).transform(cut_lineage)
+    found = with_strict_object(find_replies(store, waiting, STORED_MODEL, AS_OF), "raw", "_v")
+    reply = parse_reply(F.col("_v"))
+    found = found.select("prompt", F.col("source").alias("reply_from"), reply["score"].alias("score"), reply["confidence"].alias("confidence"))
+    return waiting.join(found, "prompt", "left").drop("prompt")
+
+
 _CLASS_CASE = """CASE class_id WHEN 0 THEN 'pothole' WHEN 1 THEN 'burst_pipe' WHEN 2 THEN 'flooding'
   WHEN 3 THEN 'illegal_dumping' WHEN 4 THEN 'broken_manhole' WHEN 5 THEN 'cracked_sidewalk' END"""
 
@@ -204,6 +240,22 @@ FROM reports r LEFT JOIN prior p ON p.report_id = r.id
 WHERE r.deleted_at IS NULL AND r.status = 'pending'
 """
 
+WAITING_PROMPTS_SQL = (
+    "WITH " + _SUMMARY_CTES + "," + _VISION_CTE.format(reports="reports") + ", rules AS (SELECT NULL AS report_id, NULL AS score, NULL AS confidence),"
+    + _REPLY_CTES + """,
+p AS (
+  SELECT j.*, coalesce(r.description, '') AS description, r.deleted_at IS NULL AND r.status = 'pending' AND j.valid AS waits
+  FROM judged j JOIN reports r ON r.id = j.report_id
+), known AS (
+  SELECT DISTINCT ON (category, description, primary_issue) category, description, primary_issue, u.*
+  FROM p JOIN usable u ON u.report_id = p.report_id ORDER BY category, description, primary_issue, u.report_id
+)
+SELECT p.category, p.description, p.primary_issue, count(*) AS waiting, any_value(k.report_id) AS reply_from,
+  any_value(k.score) AS score, any_value(k.confidence) AS confidence
+FROM p LEFT JOIN known k ON k.category = p.category AND k.description = p.description AND k.primary_issue = p.primary_issue
+WHERE waits GROUP BY 1, 2, 3
+""")
+
 VERDICT_COUNTS_SQL = """
 SELECT count(*) AS total, count(CASE WHEN error IS NULL THEN 1 END) AS successful,
        count(CASE WHEN error IS NOT NULL THEN 1 END) AS failed

@@ -21,7 +21,7 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,15 +39,18 @@ class Store:
 
     ``tables`` gives each one's schema and partition column, ``keys`` the key
     column of those that have one, and ``order`` the columns by which the rows
-    of a partition are sorted in its files.
+    of a partition are sorted in its files.  ``lookup`` names columns whose
+    single values are looked up often: row groups get Parquet's own Bloom
+    filters of them, and ``group_bytes`` is the size of a row group.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, tables: dict[str, tuple[T.StructType, str]],
-        keys: dict[str, str] | None = None, order: dict[str, list[str]] | None = None,
+        keys: dict[str, str] | None = None, order: dict[str, list[str | Column]] | None = None,
+        lookup: dict[str, list[str]] | None = None, group_bytes: int = 32 << 20,
     ):
         self.spark, self.path, self.tables = spark, path.rstrip("/"), tables
-        self.keys, self.order = keys or {}, order or {}
+        self.keys, self.order, self.lookup, self.group_bytes = keys or {}, order or {}, lookup or {}, group_bytes
         self._fs = spark._jvm.org.apache.hadoop.fs
 
     def _at(self, name: str):
@@ -136,7 +139,10 @@ class Change:
         rows = rows.select(*schema.fieldNames()).transform(clustered, column)
         if table in self.store.order:
             rows = rows.sortWithinPartitions(column, *self.store.order[table])
-        rows.write.partitionBy(column).parquet(f"{self.store.path}/{folder}")
+        writer = rows.write.partitionBy(column).option("parquet.block.size", self.store.group_bytes)
+        for name in self.store.lookup.get(table, ()):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
+        writer.parquet(f"{self.store.path}/{folder}")
         found = {part: folder for part in self.store._names(folder) if part.startswith(f"{column}=")}
         if found and table in self.store.keys:
             written = self.store.rows(table, {table: {part: [folder] for part in found}})

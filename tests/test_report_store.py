@@ -7,7 +7,8 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from civicflow.operators import aggregates, dashboard, report_store
+from civicflow.functions import geo
+from civicflow.operators import aggregates, dashboard, report_store, search
 from civicflow.plans import dashboards, lifecycle
 from civicflow.schemas import REPORTS
 from civicflow.session import scratch_path
@@ -101,6 +102,32 @@ def test_rotation_moves_each_month_once_and_late_reports_later(spark, sf001):
     assert live.unionByName(archive).select("id").distinct().count() == live.count() + archive.count() == reports.count()
 
 
+def _rows_scanned(df):
+    """Rows that the file scan handed on after skipping row groups."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    while not plan.nodeName().startswith("Scan"):
+        plan = plan.finalPhysicalPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan.children().head()
+    return plan.metrics().apply("numOutputRows").value()
+
+
+def test_radius_and_id_lookups_skip_most_row_groups(spark, sf001):
+    # Made-up spread: the stored reports, shifted to many places.
+    reports = read_table(spark, sf001, "reports").withColumn("report_month", F.lit("2024_01"))
+    spread = reports.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(39)))).withColumns({
+        "id": F.concat("id", F.lit("-"), "n"), "lat": F.col("lat") + F.col("n") % 8, "lng": F.col("lng") + F.floor(F.col("n") / 8),
+    }).select(*reports.columns)
+    store = report_store.create_store(spread, scratch_path(spark, "t-layout"), group_bytes=256 << 10)
+    total = spread.count()
+    one = spread.filter("lat <> 0").first()
+    near = search.nearby_priority(store.read("reports"), one.lat, one.lng, 2000.0)
+    want = search.nearby_priority(spread, one.lat, one.lng, 2000.0)
+    assert sorted(r.id for r in near.collect()) == sorted(r.id for r in want.collect())
+    box = geo.in_box(geo.bounding_box(one.lat, one.lng, 2000.0))
+    assert _rows_scanned(store.read("reports").filter(box)) < total / 4
+    assert _rows_scanned(store.read("reports").filter(F.col("id") == one.id)) < total / 4
+
+
 @pytest.mark.parametrize("zone", ["Africa/Nairobi", "America/New_York"])
 def test_dashboard_keeps_all_hours_in_any_time_zone(zone):
     # The time zone of the machine that runs the job, not the session's, differs from UTC.

@@ -1,13 +1,15 @@
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from civicflow.functions import severity as sev
 from civicflow.functions.jsonfn import with_strict_object
-from civicflow.operators import verification as ops
+from civicflow.operators import inference, replies, verification as ops
 from civicflow.plans import verification as jobs
-from tests.compare import assert_rows_equal, duck, rows_of
+from civicflow.session import scratch_path
+from tests.compare import assert_rows_equal, assert_same, duck, rows_of
 
 CASES = [
     (jobs.box_summary, jobs.BOX_SUMMARY_SQL, "detected_objects"),
@@ -106,3 +108,58 @@ def test_key_factors_holding_null_make_a_reply_unusable(spark):
     rows = [(f'{{"score": 2, "confidence": 0.5, "reason": "r", "key_factors": {f}}}', "d", "pothole") for f in factors]
     got = sev.with_severity(spark.createDataFrame(rows, "raw string, description string, category string"))
     assert [r.severity.source for r in got.collect()] == list(factors.values())
+
+
+def test_waiting_prompts_match_sql(spark, odd_dir, sf001):
+    for d in (odd_dir, sf001):
+        assert_same(jobs.waiting_prompts(spark, d), jobs.WAITING_PROMPTS_SQL, d)
+
+
+def test_second_run_sends_only_new_prompts(spark, tmp_path):
+    # A made-up model that notes what it is asked.
+    log = str(tmp_path)
+
+    def load_model():
+        def complete(texts):
+            for text in texts:
+                open(f"{log}/{hash(text)}-{os.urandom(4).hex()}", "w").close()
+            return ['{"score": 5, "confidence": 0.5, "reason": "r", "key_factors": []}' for _ in texts]
+        return complete
+
+    def requests(*texts):
+        rows = [(f"r{i}", "pothole", t, "pothole", "good") for i, t in enumerate(texts)]
+        return spark.createDataFrame(rows, "id string, category string, description string, primary_issue string, quality string")
+
+    def run(as_of, model, *texts):
+        before = len(os.listdir(log))
+        kept = inference.KeptReplies(replies.open_replies(spark, path), model, as_of)
+        got = inference.score_severity(requests(*texts), load_model, kept=kept).collect()
+        assert {(r.score, r.source) for r in got} == {(5, "model")} and len(got) == len(texts)
+        return len(os.listdir(log)) - before
+
+    path = scratch_path(spark, "t-replies")
+    assert run("2024-01-01 00:00:00", "m1", "a", "b", "a") == 2
+    assert run("2024-01-09 00:00:00", "m1", "a", "b", "c") == 1
+    assert run("2024-01-09 00:00:00", "m2", "a") == 1
+    assert run("2024-02-05 00:00:00", "m1", "a", "c") == 1
+
+
+def test_failing_items_are_tried_three_times(spark, tmp_path):
+    # A made-up model that fails on one prompt twice and on another always.
+    log = str(tmp_path)
+
+    def load_model():
+        def complete(texts):
+            tried = os.path.join(log, str(len(os.listdir(log))))
+            if any("bad" in t for t in texts) or len(os.listdir(log)) < 2 and any("late" in t for t in texts):
+                open(tried, "w").close()
+                raise TimeoutError
+            return ["ok"] * len(texts)
+        return complete
+
+    def reply(text):
+        df = spark.createDataFrame([(text,)], "prompt string")
+        return inference.complete_prompts(df, load_model, waits=()).first().raw
+
+    assert reply("late") == "ok" and len(os.listdir(log)) == 2
+    assert reply("bad") is None and len(os.listdir(log)) == 5
