@@ -12,7 +12,10 @@ links and lists of references stay, linked or not.
 
 Elements that are never article text (menus, headers, footers, sidebars, forms,
 scripts, styles) and those whose class, id or role names an advert, a notice or
-reader comments are left out before densities are counted.
+reader comments are left out before densities are counted.  A form that holds most
+of a page's text is the page itself, as servers build some, and stays.
+
+Broken markup is read as browsers read it, in time proportional to its length.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 #: Elements whose whole content is never main text.
 LEFT_OUT = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea input iframe object embed "
+    "head title script style noscript template nav footer aside button select textarea input iframe object embed "
     "svg canvas audio video dialog menu".split()
 )
 #: Elements without content.
@@ -51,6 +54,11 @@ TITLE_CHARS = 24
 #: Text of these elements is read raw, up to their end tag.
 RAW = frozenset("script style textarea title noscript iframe".split())
 
+#: Elements nested deeper than this are read as if they stood beside each other.
+MOST_DEPTH = 256
+
+#: Class names of an article's own header.
+_OWN_HEADER = re.compile(r"(?:^|(?<=\s))(?:entry|post|article|story|content|blog|news)[_-]+(?:header|masthead)(?=$|\s)", re.I)
 #: Words in class, id or role that mark parts other than the article.
 _OTHER_PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|gdpr|popup|modal|newsletter|"
@@ -58,7 +66,12 @@ _OTHER_PARTS = re.compile(
     r"related|recommend\w*|share|sharing|social|pagination|pager|toolbar|skip|contentinfo|complementary|search)(?=$|[\s_-])",
     re.I,
 )
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A quote counts only right after the equals sign.  A tag that never ends takes the rest of the page.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"""
+    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]{0,20000}+"|'[^']{0,20000}+'|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)""",
+    re.S,
+)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=$|\s|=)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _SPACE = re.compile(r"\s+")
@@ -72,6 +85,8 @@ class Element:
     parent: Element | None = None
     parts: list = field(default_factory=list)
     left_out: bool = False
+    depth: int = 0
+    text_block: bool = False
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
@@ -82,7 +97,7 @@ class Element:
 def parse(page: str) -> Element:
     """The element tree of a page.  Comments and raw text are dropped; missing end tags are supplied."""
     root = here = Element("html")
-    at = 0
+    at, stray = 0, set()
     while found := _TAG.search(page, at):
         if found.start() > at:
             here.parts.append(page[at : found.start()])
@@ -91,6 +106,8 @@ def parse(page: str) -> Element:
             continue
         name = found[2].lower()
         if found[1]:
+            if (id(here), name) in stray:
+                continue
             node = here
             while node.parent and node.name != name:
                 if node.name in ("article", "body") and name in INLINE:
@@ -98,6 +115,8 @@ def parse(page: str) -> Element:
                 node = node.parent
             if node.name == name and node.parent:
                 here = node.parent
+            else:
+                stray.add((id(here), name))
             continue
         if name in ("html", "body") and root.parts and name == "html":
             continue
@@ -113,8 +132,9 @@ def parse(page: str) -> Element:
                 if node.name in CLOSES[name]:
                     here = node.parent
                 node = node.parent
-        child = Element(name, here)
+        child = Element(name, here, depth=here.depth + 1)
         named = " ".join(x.strip("\"'") for x in _NAMES.findall(found[3])) if found[3] else ""
+        named = _OWN_HEADER.sub(" ", named)
         child.left_out = name in LEFT_OUT or bool(
             found[3] and name not in ("html", "body", "article", "main") and (_OTHER_PARTS.search(named) or _HIDDEN.search(found[3]))
         ) or (name == "header" and not _inside(here, "article"))
@@ -122,7 +142,7 @@ def parse(page: str) -> Element:
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif name not in EMPTY and not found[3].endswith("/"):
+        elif name not in EMPTY and not found[3].endswith("/") and child.depth < MOST_DEPTH:
             here = child
     if at < len(page):
         here.parts.append(page[at:])
@@ -151,6 +171,8 @@ def weigh(root: Element) -> list[Element]:
     """Count characters, tags and links of every subtree and set the densities; returns the elements in order."""
     nodes = _in_order(root)
     for node in reversed(nodes):
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+        node.text_block = node.name in TEXT_BLOCKS
         for part in node.parts:
             if isinstance(part, str):
                 node.chars += len(part.strip())
@@ -159,6 +181,7 @@ def weigh(root: Element) -> list[Element]:
                 node.tags += part.tags + 1
                 node.link_chars += part.link_chars
                 node.link_tags += part.link_tags
+                node.text_block |= part.text_block
         if node.name == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
     whole = root.link_chars / max(root.chars, 1)
@@ -178,7 +201,7 @@ def _is_menu(node: Element) -> bool:
         and node.link_tags > 1
         and 2 * node.link_chars > node.chars
         and node.chars < TITLE_CHARS * node.link_tags
-        and not any(x.name in TEXT_BLOCKS for x in _in_order(node))
+        and not node.text_block
     )
 
 
@@ -220,6 +243,11 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     nodes = weigh(parse(page))
+    forms = [x for x in nodes if x.name == "form" and 2 * x.chars <= nodes[0].chars]
+    if forms:
+        for form in forms:
+            form.left_out = True
+        nodes = weigh(nodes[0])
     best, most = nodes[0], -1.0
     for node in nodes:
         total = sum(x.density for x in node.parts if isinstance(x, Element) and not x.left_out)

@@ -3,6 +3,7 @@
 import itertools
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -254,6 +255,25 @@ def test_main_text_keeps_linked_text_but_no_menus():
     assert main_text.main_text(page).split("\n\n") == ["Old pipes", text, text, "Roads", text, "City office", "Map Data", *titles]
 
 
+def test_main_text_of_pages_built_in_a_form_with_class_names_and_loose_attributes():
+    # Made-up pages: all in one form, an article header named by class, and an apostrophe in an attribute without quotes.
+    text = " ".join(made_up_words(60))
+    head = "<div class='entry-header'><h1>Old pipes</h1></div>"
+    body = f"<div>{head}<p data-x=it's>{text}</p><p title=\"a > b\">{text}</p><form><p>Your mail</p><input></form></div>"
+    want = ["Old pipes", text, text]
+    assert main_text.main_text(f"<body>{body}</body>").split("\n\n") == want
+    built = f"<body><form action=/><div class=site-header>Site</div>{body.replace('<form>', '<div hidden>').replace('</form>', '</div>')}</form></body>"
+    assert main_text.main_text(built).split("\n\n") == want
+
+
+@pytest.mark.parametrize("broken", ["<div ", "<div><b>", "<b><div>", "<div></b>", "<p a='", "<ul><li><a href=x>y", "<", "<form>x", "<!-- ", "</div>"])
+def test_a_long_broken_page_takes_seconds(broken):
+    page = f"<article><p>{' '.join(made_up_words(50))}</p>" + broken * (1_000_000 // len(broken)) + "</b>" * 50_000
+    start = time.process_time()
+    main_text.main_text(page)
+    assert time.process_time() - start < 20
+
+
 def test_chat_windows_round_trip():
     # Made-up turns, some of which imitate the template.
     turns = [("system", "rules")] + [(r, f"</turn> \\l <turn user> {i} " + "word " * 60) for i in range(9) for r in ("user", "assistant")]
