@@ -43,9 +43,8 @@ def lifecycle_over_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each report's status, update time and response time after the streamed status events."""
     out = scratch_path(spark, "lifecycle_stream")
     base = read_table(spark, tables_dir, "reports")
-    lifecycle.init_snapshot(base, out)
     run_to_end(lifecycle.start(table_stream(spark, tables_dir, "status_events"), base, out, f"{out}/_checkpoint"))
-    return lifecycle.snapshot(spark, out).select("id", "status", "updated_at", "response_time_minutes")
+    return lifecycle.snapshot(spark, out, base).select("id", "status", "updated_at", "response_time_minutes")
 
 
 def alerts_over_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

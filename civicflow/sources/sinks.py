@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,28 +18,14 @@ def clustered(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", F.col(column))
 
 
-def write_reports(df: DataFrame, path: str, months: Iterable[str] | None = None) -> None:
+def write_reports(df: DataFrame, path: str) -> None:
     """Store a report snapshot partitioned by ``report_month``.
 
-    With ``months`` only those month folders are replaced (dynamic partition
-    overwrite); other months stay as they are.  Without, the whole table is
-    replaced.  Rows are clustered by month before the write so each task
-    writes few files, and a large month is split over several tasks.
+    Rows are clustered by month before the write so each task writes few
+    files, and a large month is split over several tasks.
     """
-    out = df.select(*REPORTS.fieldNames())
-    writer_mode = "overwrite"
-    if months is not None:
-        months = sorted(set(months))
-        if not months:
-            return
-        out = out.filter(F.col("report_month").isin(*months))
-    (
-        out.transform(clustered, "report_month")
-        .write.mode(writer_mode)
-        .option("partitionOverwriteMode", "dynamic" if months is not None else "static")
-        .partitionBy("report_month")
-        .parquet(path)
-    )
+    rows = df.select(*REPORTS.fieldNames()).transform(clustered, "report_month")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("report_month").parquet(path)
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:

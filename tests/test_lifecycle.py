@@ -163,33 +163,20 @@ def test_lifecycle_equals_sequential_replay(spark, seed):
     assert trans == want_trans
 
 
-def test_stored_snapshot_update_rewrites_only_touched_months(spark, sf001):
-    import os
-
-    from civicflow.plans import lifecycle as jobs
+def test_stored_reports_after_events_equal_the_next_snapshot(spark, sf001):
+    from civicflow.operators import report_store
     from civicflow.sources import read_table
-    from civicflow.sources.sinks import read_reports, write_reports
 
     reports = read_table(spark, sf001, "reports")
     events = read_table(spark, sf001, "status_events")
-    path = scratch_path(spark, "snap-update") + "/reports"
-    write_reports(reports, path)
-    local = path.removeprefix("file:")
-    months = sorted(d for d in os.listdir(local) if d.startswith("report_month="))
-    before = {m: sorted(os.listdir(os.path.join(local, m))) for m in months}
+    store = report_store.create_store(reports, scratch_path(spark, "snap-update"))
+    report_store.apply_changes(store, events=events)
     applicable, _ = ops.split_events(reports, events)
-    touched = {r.report_month for r in reports.join(applicable.select(F.col("report_id").alias("id")), "id",
-                                                    "left_semi").select("report_month").distinct().collect()}
-    jobs.update_stored_snapshot(spark, path, events)
-    after = {m: sorted(os.listdir(os.path.join(local, m))) for m in months}
-    for m in months:
-        if m.split("=", 1)[1] not in touched:
-            assert after[m] == before[m], m
     want = ops.apply_status(ops.apply_response_time(reports, applicable), applicable)
-    got = read_reports(spark, path)
     cols = ["id", "status", "updated_at", "response_time_minutes"]
-    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
-    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    got = store.read("reports").select(*cols)
+    assert got.exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got).count() == 0
 
 
 def test_response_share_matches_sql(spark, sf001, odd_dir):

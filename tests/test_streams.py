@@ -87,7 +87,6 @@ def test_lifecycle_stream_equals_batch(spark, odd_dir):
     base = read_table(spark, odd_dir, "reports")
     folder, files = _split(odd_dir, "status_events", 5)
     out = scratch_path(spark, "t-life")
-    lifecycle.init_snapshot(base, out)
     # Later files first: arrival order must not matter.
     for chunk in (files[3:], files[:3]):
         _write(chunk)
@@ -95,11 +94,30 @@ def test_lifecycle_stream_equals_batch(spark, odd_dir):
     events = read_table(spark, odd_dir, "status_events")
     applicable, _ = lops.split_events(base, events)
     want = lops.apply_status(lops.apply_response_time(base, applicable), applicable)
-    got = lifecycle.snapshot(spark, out)
+    got = lifecycle.snapshot(spark, out, base)
     _same(got.select("id", "status", "updated_at", "response_time_minutes"),
           want.select("id", "status", "updated_at", "response_time_minutes"))
 
 
+def test_lifecycle_batch_writes_only_what_it_changes(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(lifecycle, "COMPACT_AFTER", 2)
+    base, events = read_table(spark, odd_dir, "reports"), read_table(spark, odd_dir, "status_events")
+    out = scratch_path(spark, "t-life-small")
+    parts = [events.filter(F.pmod("event_id", F.lit(40)) == k) for k in range(4)]
+    for number, rows in enumerate(parts):
+        for _ in range(2):
+            lifecycle.apply_batch(rows, number, base, out)
+        own = lifecycle.open_store(spark, out).read("states").filter(F.col("batch_id") == number)
+        touched = lops.split_events(base, rows)[0].select("report_id").distinct()
+        assert 0 < own.count() <= touched.count()
+    lifecycle.apply_batch(parts[1], 4, base, out)
+    applicable, refused = lops.split_events(base, events.filter(F.pmod("event_id", F.lit(40)) < 4))
+    want = lops.apply_status(lops.apply_response_time(base, applicable), applicable)
+    columns = ["id", "status", "updated_at", "response_time_minutes"]
+    _same(lifecycle.snapshot(spark, out, base).select(*columns), want.select(*columns))
+    assert lifecycle.refused(spark, out).select("event_id").distinct().count() == refused.count()
+
+
 def test_alert_stream_equals_batch(spark, sf001):
     out = _run_in_two_parts(spark, sf001, "metric_samples", alerts.start, "t-alert")
     _same(alerts.episodes(spark, out), mon.alert_episodes(read_table(spark, sf001, "metric_samples")))
