@@ -28,11 +28,28 @@ def test_snapshots_match_sql_and_read_back(spark, sf001):
     written, expired = ops.export_snapshot(tables, root, "2024-01-31 00:00:00")
     assert written.count() == 1
     assert [r.snapshot_at.isoformat() for r in expired.collect()] == ["2023-12-01T00:00:00"]
-    copy = spark.read.parquet(f"{root}/20240131T000000Z/users")
+    copy = ops.read_snapshot(spark, root, "users", tables["users"].schema, "2024-01-31 00:00:00")
     assert copy.schema == tables["users"].schema
     assert copy.exceptAll(tables["users"]).count() == 0 and tables["users"].exceptAll(copy).count() == 0
 
 
+def test_snapshot_writes_only_changed_parts(spark, sf0001):
+    root = scratch_path(spark, "snap-parts")
+    users = read_table(spark, sf0001, "users")
+    someone = users.first().id
+    changed = users.withColumn("name", F.when(F.col("id") == someone, "New Name").otherwise(F.col("name")))
+    fewer = changed.filter(F.col("id") != someone)
+    files = []
+    for day, table in (("01", users), ("02", users), ("03", changed), ("04", fewer)):
+        ops.export_snapshot({"users": table}, root, f"2024-01-{day}")
+        files.append(set(ops.read_snapshot(spark, root, "users", users.schema, f"2024-01-{day}").inputFiles()))
+    assert files[0] == files[1]
+    assert len(files[2] - files[1]) == 1 and len(files[3] - files[2]) <= 1
+    for day, table in (("01", users), ("03", changed), ("04", fewer)):
+        copy = ops.read_snapshot(spark, root, "users", users.schema, f"2024-01-{day}")
+        assert copy.exceptAll(table).count() == table.exceptAll(copy).count() == 0
+
+
 def test_sql_function_matches_search(spark, sf001, sf0001):
     for d in (sf001, sf0001):
         assert_same(search.crew_priority_sql(spark, d), search.CREW_PRIORITY_FUNCTION_SQL, d)
