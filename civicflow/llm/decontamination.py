@@ -1,20 +1,26 @@
 """Search for benchmark passages in documents, small edits included.
 
-Edits cut a passage into runs of untouched words.  With a bound on the edits,
-one run has a certain length at least: four words for most items, fewer for
-short ones.  A passage within the bound therefore always shares a run of that
-length with its item, wherever the edits are, so none is missed.
-
-Each task hashes the runs from every word of its documents at once and looks
-them up in a small broadcast table of all runs of the benchmark items.  Longer
-items must share several runs, at nearly the same distance from their start,
-which rules out most chance hits.  What is left are only candidates: the item's
-edit distance to the place it was found in decides.
+Edit distance is hard to search by, Hamming distance is easy.  The CGK
+embedding turns one into the other: a walk over a text's words writes down the
+word it stands on at every step, and a random bit of that word and step decides
+whether it moves on.  Where two texts agree, walks from the same word write the
+same.  Bit-sampling LSH then compares only a few sampled places of the records,
+in several repetitions with walks and places of their own.
+
+Walks start from every word, of the documents as of the items, so the records
+of any window as long as an item are at hand, whatever the item's length.  With
+a bound on the edits, a passage keeps a certain number of runs of untouched
+words of a certain length, wherever the edits are.  From that follows how many
+repetitions it takes and how many sampled records a passage shares with its item at a chance of ``RECALL`` or more;
+windows that share fewer are passed over.  What is left are only candidates:
+the item's edit distance to the place it was found in decides.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +31,8 @@ from civicflow.llm.textarrow import joined_words, slices, split_words
 
 #: Least share of an item's words that a passage keeps.
 SIMILARITY = 0.8
+#: Least chance that a passage within the allowed edits becomes a candidate, wherever its edits are.
+RECALL = 0.9999
 #: Benchmark items searched for in one pass over the documents; more take further passes.
 ITEMS_PER_PASS = 20_000
 
@@ -65,30 +73,90 @@ def edits_allowed(size: int) -> int:
 
 
 def shared_runs(size: int) -> tuple[int, int]:
-    """Words in a run, and the fewest such runs that an item of ``size`` words shares with any passage of it.
+    """Words in a run, and the fewest separate such runs that an item of ``size`` words shares with any passage of it.
 
-    ``k`` edits leave ``size - k`` words in ``k + 1`` runs at most, and each edit breaks ``run`` runs at most.
+    ``k`` edits leave ``size - k`` words in ``k + 1`` pieces at most, each with fewer than ``run`` words to spare.
     """
     edits = edits_allowed(size)
     run = -(-(size - edits) // (edits + 1))
-    return run, max(1, size - run + 1 - edits * run)
+    return run, -(-(size - edits - (edits + 1) * (run - 1)) // max(run, 1))
 
 
-def run_hashes(hashes: np.ndarray, run: int) -> np.ndarray:
-    """A hash of the ``run`` words from every word that has so many."""
-    count = max(len(hashes) - run + 1, 0)
-    out = np.full(count, run, np.uint64)
-    for step in range(run):
-        out = (out ^ hashes[step : step + count]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
+def sampled_places(run: int, repetition: int) -> list[int]:
+    """Places that are compared of a walk's record: the first, and all but one of the ``run + 1`` after it."""
+    rng = np.random.default_rng([run, repetition])
+    return [0, *sorted((1 + rng.permutation(run + 1)[:run]).tolist())]
+
+
+def telling_moves(run: int) -> range:
+    """Moves of a walk that stays inside a run of ``run`` words but sees nearly all of it."""
+    return range(min(run - 1, max(1, run - 2)), run)
+
+
+@lru_cache(maxsize=None)
+def chances(run: int) -> list[float]:
+    """Chance in each repetition that the walk from the start of an untouched run is a telling one.
+
+    There are as many repetitions as it takes to have such a walk at a chance of ``RECALL``.
+    """
+    out: list[float] = []
+    while math.prod(1 - x for x in out) > 1 - RECALL:
+        moves = sampled_places(run, len(out))[-1]
+        out.append(sum(math.comb(moves, ahead) for ahead in telling_moves(run)) / 2**moves)
     return out
 
 
+@lru_cache(maxsize=None)
+def records_shared(size: int) -> int:
+    """Telling records that an item of ``size`` words shares with any passage of it, at a chance of ``RECALL``."""
+    run, runs = shared_runs(size)
+    chance = np.ones(1)
+    for telling in chances(run) * runs:
+        chance = np.convolve(chance, [1 - telling, telling])
+    return max(1, int(np.searchsorted(np.cumsum(chance), 1 - RECALL, side="right")))
+
+
+def _move_bits(hashes: np.ndarray, repetition: int) -> np.ndarray:
+    """For every word a number whose bit ``s`` decides whether a walk moves on from it at step ``s``."""
+    return _mixed(hashes + np.uint64(repetition + 1)).astype(np.uint32)
+
+
+def records(hashes: np.ndarray, run: int, repetition: int) -> np.ndarray:
+    """The sampled places of a walk from every word, as one number each.  Walks stop at the last word.
+
+    What a walk writes from some step on depends only on the step and the word
+    it stands on, so all walks are worked out together from the last step back.
+    """
+    places = sampled_places(run, repetition)
+    bits = _move_bits(hashes, repetition)[:-1]
+    words = hashes.astype(np.uint32)
+    record = np.full(len(hashes), run, np.uint32)
+    for step in reversed(range(places[-1] + 1)):
+        if step < places[-1]:
+            moves_on = np.negative(bits >> np.uint32(step) & np.uint32(1))
+            record[:-1] ^= (record[1:] ^ record[:-1]) & moves_on
+        if step in places:
+            record ^= words
+            record *= np.uint32(0x9E3779B1)
+            record ^= record >> np.uint32(15)
+    return record
+
+
+def walk_moves(hashes: np.ndarray, run: int, repetition: int) -> np.ndarray:
+    """How many words on from its start the same walk from every word ends."""
+    bits = _move_bits(hashes, repetition)
+    start = np.arange(len(hashes))
+    at = start
+    for step in range(sampled_places(run, repetition)[-1]):
+        at = np.minimum(at + (bits[at] >> np.uint32(step) & np.uint32(1)).astype(np.int64), len(hashes) - 1)
+    return at - start
+
+
 @dataclass
 class Index:
-    """Benchmark items by id with their word hashes, and per run length the sorted hashes of their runs.
+    """Benchmark items by id with their word hashes, and per run length and repetition the sorted records of their walks.
 
-    ``edits`` and ``shared`` are each item's allowed edits and least number of shared runs.
+    ``edits`` and ``shared`` are each item's allowed edits and least number of shared records.
     """
 
     ids: list[int]
@@ -96,26 +164,30 @@ class Index:
     different: list[set[int]]
     edits: np.ndarray
     shared: np.ndarray
-    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    tables: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
 
 def build_index(ids: list[int], texts: pa.Array) -> Index:
-    """Index benchmark items; those without words are never found."""
+    """Index benchmark items; those without letters or digits are never found."""
     hashes, counts = word_hashes(texts)
     words = np.split(hashes, np.cumsum(counts)[:-1]) if len(counts) else []
-    needs = [shared_runs(len(own)) for own in words]
-    found: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
-    for item, (own, (run, _)) in enumerate(zip(words, needs)):
-        if len(own):
-            known = run_hashes(own, run)
-            found.setdefault(run, []).append((known, np.full(len(known), item), np.arange(len(known))))
-    tables = {}
-    for run, parts in found.items():
-        known, item, start = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(known, kind="stable")
-        tables[run] = (known[order], item[order], start[order])
+    by_run: dict[int, list[int]] = {}
+    for item, own in enumerate(words):
+        if own.any():
+            by_run.setdefault(shared_runs(len(own))[0], []).append(item)
+    tables: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+    for run, items in by_run.items():
+        tables[run] = []
+        for repetition in range(len(chances(run))):
+            parts = []
+            for item in items:
+                start = np.flatnonzero(np.isin(walk_moves(words[item], run, repetition), [*telling_moves(run)]))
+                parts.append((records(words[item], run, repetition)[start], np.full(len(start), item), start))
+            record, item, start = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(record, kind="stable")
+            tables[run].append((record[order], item[order], start[order]))
     edits = np.array([edits_allowed(len(own)) for own in words], np.int64)
-    shared = np.array([least for _, least in needs], np.int64)
+    shared = np.array([records_shared(len(own)) if len(own) else 1 for own in words], np.int64)
     return Index(ids, words, [set(x.tolist()) for x in words], edits, shared, tables)
 
 
@@ -143,7 +215,7 @@ def edits_within(item: np.ndarray, place: np.ndarray) -> int:
 
 
 def _close_together(doc: np.ndarray, item: np.ndarray, begin: np.ndarray, index: Index) -> np.ndarray:
-    """Of shared runs, those that start enough of them in one place: rows of text, item and where the item would begin."""
+    """Of shared records, those that start enough of them in one place: rows of text, item and where the item would begin."""
     order = np.lexsort((begin, item, doc))
     doc, item, begin = doc[order], item[order], begin[order]
     last = np.arange(len(doc)) + index.shared[item] - 1
@@ -161,17 +233,19 @@ def find_passages(texts: pa.Array, index: Index) -> list[list[dict]]:
         hashes, counts = word_hashes(part)
         ends = np.cumsum(counts)
         candidates = []
-        for run, (known, item, start) in index.tables.items():
-            own = run_hashes(hashes, run)
-            maybe = np.zeros(1 << 20, bool)
-            maybe[known >> np.uint64(44)] = True
-            at = np.flatnonzero(maybe[own >> np.uint64(44)])
-            low, high = (np.searchsorted(known, own[at], side) for side in ("left", "right"))
-            several = high - low
-            at = np.repeat(at, several)
-            entry = np.repeat(low - np.cumsum(several) + several, several) + np.arange(several.sum())
-            doc = np.searchsorted(ends, at, side="right")
-            candidates.append(_close_together(doc, item[entry], at - start[entry], index))
+        for run, repetitions in index.tables.items() if len(hashes) else ():
+            hits = []
+            for repetition, (known, item, start) in enumerate(repetitions):
+                record = records(hashes, run, repetition)
+                maybe = np.zeros(1 << 20, bool)
+                maybe[known >> np.uint32(12)] = True
+                at = np.flatnonzero(maybe[record >> np.uint32(12)])
+                low, high = (np.searchsorted(known, record[at], side) for side in ("left", "right"))
+                several = high - low
+                at = np.repeat(at, several)
+                entry = np.repeat(low - np.cumsum(several) + several, several) + np.arange(several.sum())
+                hits.append(np.stack([np.searchsorted(ends, at, side="right"), item[entry], at - start[entry]]))
+            candidates.append(_close_together(*np.concatenate(hits, axis=1), index))
         rows: list[list[dict]] = [[] for _ in range(len(part))]
         done: set[tuple[int, int]] = set()
         for doc, item, begin in np.unique(np.concatenate(candidates), axis=0).tolist() if candidates else ():

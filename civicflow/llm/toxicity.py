@@ -15,7 +15,9 @@ than short ones.
 
 from __future__ import annotations
 
+import pickle
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -213,8 +215,8 @@ def fit_chain(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Chain:
     return Chain({f: float(theta[i]) for f, i in names.items() if theta[i]}, float(bias), moves)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of a bounded sample of labelled documents.
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of a bounded sample of labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``.  Of each label the documents
     with the smallest id hashes are taken, so the same rows give the same model.
@@ -224,10 +226,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[pa.Array, np.nd
     for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE)):
         own = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         picked = own if picked is None else picked.unionByName(own)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic").toArrow()
-    rows = rows.combine_chunks().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-    texts = rows["text"].chunk(0) if len(rows) else pa.array([], pa.string())
-    return texts, rows["toxic"].to_numpy().astype(int)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic")
 
 
 def _tag(texts: pa.Array, chain: Chain) -> pa.Array:
@@ -278,8 +277,21 @@ def held_out(doc_id: Column) -> Column:
 
 
 def trained_chain(docs: DataFrame, labels: DataFrame) -> Chain:
-    """The chain fitted on the documents that are not held out."""
-    return fit_chain(*labelled_sample(docs, labels.filter(~held_out(F.col("doc_id")))))
+    """The chain fitted on the documents that are not held out.
+
+    One task takes the bounded sample and trains; only the weights reach the driver.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if parts:
+            rows = pa.Table.from_batches(parts).sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+            chain = fit_chain(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(int))
+            yield pa.record_batch({"chain": pa.array([pickle.dumps(chain)], pa.binary())})
+
+    sample = labelled_sample(docs, labels.filter(~held_out(F.col("doc_id"))))
+    fitted = sample.repartition(1).mapInArrow(fit, "chain binary").collect()
+    return pickle.loads(fitted[0]["chain"]) if fitted else Chain()
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

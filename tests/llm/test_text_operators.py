@@ -193,6 +193,38 @@ def test_no_passage_within_the_allowed_edits_is_missed(size):
     assert all(h["edits"] <= size // 5 for hits in found for h in hits)
 
 
+def test_passages_match_plain_edit_distance():
+    def fewest_edits(item, text):
+        row = list(range(len(item) + 1))
+        best = row[-1]
+        for word in text:
+            new = [0]
+            for i, own in enumerate(item):
+                new.append(min(row[i] + (own != word), row[i + 1] + 1, new[i] + 1))
+            row, best = new, min(best, new[-1])
+        return best
+
+    items = [made_up_words(int(n)) for n in RNG.integers(5, 60, 40)]
+    texts = []
+    for item in items:
+        # Up to twice the allowed edits, so about half of the passages are too far off.
+        words = list(item)
+        for place in RNG.choice(len(item), RNG.integers(0, 2 * (len(item) // 5) + 1), replace=False):
+            words[place] = "changed"
+        texts.append(made_up_words(40) + words + made_up_words(40))
+    index = decontamination.build_index(list(range(40)), pa.array([" ".join(x) for x in items], pa.large_string()))
+    found = decontamination.find_passages(pa.array([" ".join(x) for x in texts]), index)
+    plain = {(t, i): fewest_edits(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    assert {(t, h["item_id"]): h["edits"] for t, hits in enumerate(found) for h in hits} == {
+        k: edits for k, edits in plain.items() if edits <= len(items[k[1]]) // 5
+    }
+
+
+def test_items_without_letters_are_never_found():
+    index = decontamination.build_index([1, 2, 3], pa.array(["...", "", "- !"], pa.large_string()))
+    assert decontamination.find_passages(pa.array(["a - b ... c", "-", "- !", ""]), index) == [[], [], [], []]
+
+
 def test_punctuation_around_words_does_not_count():
     plain, marked = "he said well known things", "(He said: “well-known” [things]…"
     hashes = [decontamination.word_hashes(pa.array([x], pa.large_string()))[0].tolist() for x in (plain, marked)]
