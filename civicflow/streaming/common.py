@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +22,22 @@ def table_stream(
 ) -> DataFrame:
     """A file stream over stored table ``name`` under ``source``, in file order.
 
-    The table is either ``<source>/<name>.parquet`` (streamed from
-    ``source`` with a file-name filter) or a folder ``<source>/<name>/`` of
-    Parquet files that may grow while the stream runs.
+    The table is a file ``<source>/<name>.parquet`` (streamed from ``source``
+    with a file-name filter), or a folder of Parquet files with that name or
+    ``<source>/<name>/``, which may grow while the stream runs.  ``source``
+    may be in any store that Spark reads.
     """
     reader = spark.readStream.schema(TABLES[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single = f"{source.rstrip('/')}/{name}.parquet"
-    if os.path.isfile(single.removeprefix("file:")):
+    stored = f"{source.rstrip('/')}/{name}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(stored)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return reader.parquet(f"{source.rstrip('/')}/{name}")
+    if files.getFileStatus(path).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
-    return reader.parquet(f"{source.rstrip('/')}/{name}")
+    return reader.parquet(stored)
 
 
 def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -11,6 +11,7 @@ from civicflow.operators import aggregates
 from civicflow.operators import lifecycle as lops
 from civicflow.operators import monitoring as mon
 from civicflow.operators.intake import OUTCOME_COLUMNS, intake as batch_intake
+from civicflow.plans import streams
 from civicflow.plans.dashboards import AS_OF
 from civicflow.schemas import REPORTS
 from civicflow.session import scratch_path
@@ -244,3 +245,39 @@ def test_verified_intake_judges_corrected_reports_again_and_repeats_nothing(spar
         assert got == {"s1": want, "s2": ("pending", None, None, None)}
     assert spark.read.parquet(f"{out}/verifications").count() == 1
     assert sorted(r.status for r in verified.stored_reports(spark, out).collect()) == ["pending", "verified"]
+
+
+def _as_folders(src_dir, names):
+    """Copy tables into folders named as the single files are, two files each."""
+    out = tempfile.mkdtemp(prefix="folders-")
+    for name in names:
+        table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
+        half = table.num_rows // 2
+        os.makedirs(os.path.join(out, f"{name}.parquet"))
+        for part, rows in enumerate((table.slice(0, half), table.slice(half))):
+            pq.write_table(rows, os.path.join(out, f"{name}.parquet", f"part-{part}.parquet"))
+    return out
+
+
+STREAM_JOBS = {
+    "alerts": (streams.alerts_over_stream, ["metric_samples"]),
+}
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_stream_job_reads_tables_stored_as_folders(spark, sf0001, name):
+    job, tables = STREAM_JOBS[name]
+    _same(job(spark, _as_folders(sf0001, tables)), job(spark, sf0001))
+
+
+def test_table_stream_reads_a_store_that_only_spark_opens(spark, sf0001):
+    folder = _as_folders(sf0001, ["status_events"])
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./folders", f"file://{folder}")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./files", f"file://{sf0001}")
+    want = read_table(spark, sf0001, "status_events")
+    for place in ("folders", "files"):
+        got = []
+        query = table_stream(spark, f"viewfs://tests/{place}", "status_events").writeStream.trigger(availableNow=True)
+        run_to_end(query.foreachBatch(lambda rows, _: got.append(rows.count())).option(
+            "checkpointLocation", scratch_path(spark, "t-far")).start())
+        assert sum(got) == want.count()
