@@ -262,6 +262,7 @@ def _as_folders(src_dir, names):
 STREAM_JOBS = {
     "alerts": (streams.alerts_over_stream, ["metric_samples"]),
     "dashboard": (streams.dashboard_over_stream, ["reports", "submissions"]),
+    "lifecycle": (streams.lifecycle_over_stream, ["reports", "status_events"]),
 }
 
 
