@@ -263,6 +263,7 @@ STREAM_JOBS = {
     "alerts": (streams.alerts_over_stream, ["metric_samples"]),
     "dashboard": (streams.dashboard_over_stream, ["reports", "submissions"]),
     "lifecycle": (streams.lifecycle_over_stream, ["reports", "status_events"]),
+    "quota": (streams.quota_over_stream, ["request_log"]),
 }
 
 
