@@ -264,6 +264,7 @@ STREAM_JOBS = {
     "dashboard": (streams.dashboard_over_stream, ["reports", "submissions"]),
     "lifecycle": (streams.lifecycle_over_stream, ["reports", "status_events"]),
     "quota": (streams.quota_over_stream, ["request_log"]),
+    "intake": (streams.intake_over_stream, ["submissions"]),
 }
 
 
