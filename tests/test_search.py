@@ -125,3 +125,26 @@ def test_truncation_of_split_multibyte_characters(spark):
     got = [r[0] for r in df.select(truncate_bytes(F.col("s"), 100)).collect()]
     want = [c.encode()[:100].decode("utf-8", errors="replace") + "..." for c in cases]
     assert got == want
+
+
+def test_probe_looks_no_farther_than_its_limit_needs(spark):
+    # A made-up dense town: 10,000 reports on a square of about 1.1 km.
+    import random
+    rnd = random.Random(3)
+    spots = [(f"r{i:05d}", rnd.uniform(0.0, 0.01), rnd.uniform(0.0, 0.01), rnd.choice([None, 2, 5]), "pending", "pothole", None)
+             for i in range(10000)]
+    reports = spark.createDataFrame(spots, "id string, lat double, lng double, severity int, status string, "
+                                           "category string, deleted_at timestamp").cache()
+    places = [(f"p{i}", rnd.uniform(0.0, 0.01), rnd.uniform(0.0, 0.01), 5000, 10, None) for i in range(20)]
+    schema = "probe_id string, lat double, lng double, radius_m int, k int, status string"
+    probes = spark.createDataFrame(places, schema)
+    for priority in (False,):
+        want = []
+        for pid, lat, lng, _r, k, _s in places:
+            ranked = sorted((priority and (s or 0) < 4, _haversine(lat, lng, a, b), rid) for rid, a, b, s, *_ in spots)
+            want += [(pid, n + 1, rid) for n, (_, _, rid) in enumerate(ranked[:k])]
+        got = search.nearby_join(reports, probes, priority)[0]
+        assert sorted((r.probe_id, r.rank, r.id) for r in got.collect()) == sorted(want)
+        ok = probes.selectExpr("*", "lat AS p_lat", "lng AS p_lng", "status AS p_status")
+        reach = [r.reach_m for r in search._with_reach(ok, search._candidates(reports, priority)).filter("tier = 0").collect()]
+        assert len(reach) == 20 and max(reach) < 250
