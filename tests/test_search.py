@@ -138,7 +138,7 @@ def test_probe_looks_no_farther_than_its_limit_needs(spark):
     places = [(f"p{i}", rnd.uniform(0.0, 0.01), rnd.uniform(0.0, 0.01), 5000, 10, None) for i in range(20)]
     schema = "probe_id string, lat double, lng double, radius_m int, k int, status string"
     probes = spark.createDataFrame(places, schema)
-    for priority in (False,):
+    for priority in (False, True):
         want = []
         for pid, lat, lng, _r, k, _s in places:
             ranked = sorted((priority and (s or 0) < 4, _haversine(lat, lng, a, b), rid) for rid, a, b, s, *_ in spots)
