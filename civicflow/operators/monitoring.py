@@ -1,9 +1,9 @@
 """Alert rules, quotas and rollups over request logs and metric samples.
 
-Rules are evaluated every 30 s over five-minute windows.  Each sample is
-copied to the (at most ten) evaluation times whose window ``(t - 300 s, t]``
-holds it, and the per-window work is a grouped aggregate over a bounded
-number of samples, so no series is ever sorted as a whole in one task.
+Rules are evaluated every 30 s over five-minute windows ``(t - 300 s, t]``.
+Samples are brought together by series and hour of evaluation times, and only
+there copied to the (at most ten) times whose window holds them, so the copies
+are added up where they are made and no series is ever sorted as a whole.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from civicflow.functions.timefn import hour_of, minute_of
 
 STEP_S = 30
 WINDOW_S = 300
+# Evaluation times that are worked out together: an hour.
+BLOCK_STEPS = 120
 _US = 1_000_000
 
 
@@ -62,43 +64,53 @@ def with_labels(samples: DataFrame) -> DataFrame:
     return samples.withColumn("_labels", parsed).withColumn("series", F.to_json(F.col("_labels")))
 
 
-def to_windows(samples: DataFrame, grid: EvalGrid) -> DataFrame:
-    """Each sample once per evaluation time whose window holds it (column ``eval_time``)."""
+def to_blocks(samples: DataFrame, grid: EvalGrid) -> DataFrame:
+    """Each sample once per hour (``_block``) with evaluation times whose window holds it: ``_first`` to ``_last``."""
     step = STEP_S * _US
     us = F.unix_micros("ts")
-    first = -F.floor(-us / F.lit(step))
-    last = F.least(-F.floor(-(us + F.lit(WINDOW_S * _US)) / F.lit(step)) - 1, F.lit(grid.last_step))
-    ks = F.sequence(first.cast("long"), last.cast("long"))
-    return samples.withColumn("_k", F.explode(ks)).withColumn(
-        "eval_time", F.timestamp_micros(F.col("_k") * F.lit(step))
-    ).drop("_k")
+    first = (-F.floor(-us / F.lit(step))).cast("long")
+    last = F.least(-F.floor(-(us + F.lit(WINDOW_S * _US)) / F.lit(step)) - 1, F.lit(grid.last_step)).cast("long")
+    size = F.lit(BLOCK_STEPS)
+    blocks = F.sequence(F.floor(first / size), F.floor(last / size))
+    start = F.col("_block") * size
+    return samples.withColumns({"_first": first, "_last": last, "_block": F.explode(blocks)}).withColumns(
+        {"_first": F.greatest("_first", start), "_last": F.least(F.col("_last"), start + size - 1)}
+    )
+
 
+def to_windows(blocks: DataFrame) -> DataFrame:
+    """Each sample of :func:`to_blocks` once per evaluation time whose window holds it (column ``eval_time``)."""
+    return blocks.withColumn("_k", F.explode(F.sequence("_first", "_last"))).withColumn(
+        "eval_time", F.timestamp_micros(F.col("_k") * F.lit(STEP_S * _US))
+    ).drop("_k", "_first", "_last")
 
-def _increase(points: Column) -> Column:
-    """Counter increase over ts-sorted ``(ts, value)`` points, resets counted from zero."""
-    vals = F.transform(points, lambda p: p["value"])
-    n = F.size(vals)
-    cur, prev = F.slice(vals, 2, n - 1), F.slice(vals, 1, n - 1)
-    steps = F.zip_with(cur, prev, lambda c, p: F.when(c >= p, c - p).otherwise(c))
-    return F.aggregate(steps, F.lit(0.0), lambda acc, x: acc + x)
+
+def latest_values(samples: DataFrame, grid: EvalGrid, keys: list[str], name: str) -> DataFrame:
+    """The latest value (column ``name``) per ``keys`` and evaluation time."""
+    blocks = to_blocks(samples, grid).repartition(*keys, "_block")
+    return to_windows(blocks).groupBy(*keys, "_block", "eval_time").agg(F.max_by("value", "ts").alias(name)).drop("_block")
 
 
 def window_rates(samples: DataFrame, grid: EvalGrid, keys: list[str]) -> DataFrame:
     """Per-second increase per series and evaluation time, without extrapolation.
 
     Needs two samples in the window; the increase is divided by the
-    seconds between the window's first and last sample.
+    seconds between the window's first and last sample.  A counter that
+    fell was reset, and counts from zero.
     """
-    win = to_windows(samples, grid)
-    agg = win.groupBy("series", "eval_time", *keys).agg(
-        F.array_sort(F.collect_list(F.struct("ts", "value"))).alias("_pts")
-    )
-    span = (F.unix_micros(F.element_at("_pts", -1)["ts"]) - F.unix_micros(F.element_at("_pts", 1)["ts"])) / F.lit(
-        float(_US)
-    )
-    return agg.filter(F.size("_pts") >= 2).select(
-        "series", "eval_time", *keys, (_increase(F.col("_pts")) / span).alias("rate")
+    w = Window.partitionBy("series", *keys, "_block").orderBy("ts", "value")
+    before, value = F.lag("value").over(w), F.col("value")
+    steps = to_blocks(samples, grid).withColumns({
+        "_before": F.lag("ts").over(w), "_step": F.when(value >= before, value - before).otherwise(value),
+    })
+    # A step counts where the sample before it lies in the window too.
+    inside = F.unix_micros("_before") > F.unix_micros("eval_time") - F.lit(WINDOW_S * _US)
+    span = (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / F.lit(float(_US))
+    total = F.when(F.count_if(inside & F.col("_step").isNull()) == 0, F.sum(F.when(inside, F.col("_step"))))
+    sums = to_windows(steps).groupBy("series", *keys, "_block", "eval_time").agg(
+        F.count(F.lit(1)).alias("_n"), total.alias("_total"), span.alias("_span")
     )
+    return sums.filter(F.col("_n") >= 2).select("series", "eval_time", *keys, (F.col("_total") / F.col("_span")).alias("rate"))
 
 
 def error_rates(samples: DataFrame, grid: EvalGrid | None = None) -> DataFrame:
@@ -133,38 +145,29 @@ def latency_p95(samples: DataFrame, grid: EvalGrid | None = None, q: float = 0.9
     buckets = samples.filter(F.col("metric") == "http_request_duration_seconds_bucket").select(
         "ts", "value", label("instance").alias("instance"), _bound(label("le")).alias("bound")
     ).filter(F.col("bound").isNotNull())
-    win = to_windows(buckets, grid)
-    latest = win.groupBy("instance", "bound", "eval_time").agg(F.max_by("value", "ts").alias("count"))
-    per_t = latest.groupBy("instance", "eval_time").agg(
-        F.array_sort(F.collect_list(F.struct("bound", "count"))).alias("_b")
-    )
-    mono = F.transform(
-        F.col("_b"),
-        lambda b, i: F.struct(
-            b["bound"].alias("bound"),
-            F.array_max(F.transform(F.slice(F.col("_b"), 1, i + 1), lambda y: y["count"])).alias("count"),
-        ),
-    )
-    step1 = per_t.select("instance", "eval_time", mono.alias("_m"))
-    last = F.element_at("_m", -1)
-    step2 = step1.filter(last["bound"] == F.lit(math.inf)).withColumn("_total", last["count"]).withColumn(
-        "_rank", F.lit(q) * F.col("_total")
-    )
-    idx = F.array_position(F.transform(F.col("_m"), lambda b: b["count"] >= F.col("_rank")), True)
-    step3 = step2.withColumn("_i", idx)
-    hit = F.element_at("_m", F.col("_i").cast("int"))
-    prev = F.when(F.col("_i") > 1, F.element_at("_m", (F.col("_i") - 1).cast("int")))
-    lower = F.coalesce(prev["bound"], F.lit(0.0))
-    below = F.coalesce(prev["count"], F.lit(0.0))
-    finite = F.filter(F.col("_m"), lambda b: b["bound"] < F.lit(math.inf))
-    largest_finite = F.element_at(finite, -1)["bound"]
-    interp = lower + (hit["bound"] - lower) * (F.col("_rank") - below) / (hit["count"] - below)
+    latest = latest_values(buckets, grid, ["instance", "bound"], "count")
+    # Windows, not arrays: a condition on the quantile is not written into each of its steps and worked out again there.
+    whole = Window.partitionBy("instance", "eval_time")
+    upward = whole.orderBy("bound")
+    counts = latest.withColumn("count", F.max("count").over(upward.rowsBetween(Window.unboundedPreceding, 0)))
+    counts = counts.withColumns({
+        "lower": F.coalesce(F.lag("bound").over(upward), F.lit(0.0)),
+        "below": F.coalesce(F.lag("count").over(upward), F.lit(0.0)),
+        "total": F.max("count").over(whole),
+    })
+    reached = F.when(F.col("count") >= F.lit(q) * F.col("total"), F.struct("bound", "count", "lower", "below"))
+    per_t = counts.groupBy("instance", "eval_time").agg(
+        F.max("total").alias("total"), F.max("bound").alias("last"), F.min(reached).alias("hit"),
+        F.max(F.when(F.col("bound") < F.lit(math.inf), F.col("bound"))).alias("largest_finite"),
+    ).filter(F.col("last") == F.lit(math.inf))
+    hit = F.col("hit")
+    above = F.lit(q) * F.col("total") - hit["below"]
     p = (
-        F.when(F.col("_total") == 0, F.lit(None).cast("double"))
-        .when(hit["bound"] == F.lit(math.inf), largest_finite)
-        .otherwise(interp)
+        F.when(F.col("total") == 0, F.lit(None).cast("double"))
+        .when(hit["bound"] == F.lit(math.inf), F.col("largest_finite"))
+        .otherwise(hit["lower"] + (hit["bound"] - hit["lower"]) * above / (hit["count"] - hit["below"]))
     )
-    return step3.select("instance", "eval_time", p.alias("p95"))
+    return per_t.select("instance", "eval_time", p.alias("p95"))
 
 
 def cpu_rates(samples: DataFrame, grid: EvalGrid | None = None) -> DataFrame:
@@ -184,8 +187,7 @@ def connection_gauge(samples: DataFrame, grid: EvalGrid | None = None) -> DataFr
     g = samples.filter(F.col("metric") == "pg_stat_database_numbackends").select(
         "series", "ts", "value", label("instance").alias("instance")
     )
-    win = to_windows(g, grid)
-    return win.groupBy("series", "instance", "eval_time").agg(F.max_by("value", "ts").alias("value"))
+    return latest_values(g, grid, ["series", "instance"], "value")
 
 
 @dataclass(frozen=True)

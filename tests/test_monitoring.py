@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from civicflow.operators import monitoring as ops
 from civicflow.plans import monitoring as jobs
+from civicflow.sources import read_table
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -75,3 +76,11 @@ def test_histogram_quantile_interpolates(spark):
     rows2 = [row("0.1", 50.0), row("0.5", 90.0), row("1", 98.0), row("+Inf", 100.0)]
     got2 = ops.latency_p95(spark.createDataFrame(rows2, df.schema)).first().p95
     assert math.isclose(got2, 0.5 + 0.5 * (95 - 90) / (98 - 90))
+
+
+def test_samples_are_copied_to_windows_only_where_they_are_added_up(spark, sf0001):
+    samples = read_table(spark, sf0001, "metric_samples")
+    grid = ops.eval_grid(samples)
+    for windows in (ops.error_rates(samples, grid), ops.cpu_rates(samples, grid), ops.connection_gauge(samples, grid)):
+        plan = windows._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("Generate explode")]
