@@ -148,3 +148,25 @@ def test_probe_looks_no_farther_than_its_limit_needs(spark):
         ok = probes.selectExpr("*", "lat AS p_lat", "lng AS p_lng", "status AS p_status")
         reach = [r.reach_m for r in search._with_reach(ok, search._candidates(reports, priority)).filter("tier = 0").collect()]
         assert len(reach) == 20 and max(reach) < 250
+
+
+def test_severe_reports_that_fill_a_search_leave_no_look_at_the_others(spark):
+    # A made-up town: every second report is severe, one probe asks for more than there are severe ones.
+    spots = [(f"r{i:03d}", (i % 20) * 0.0005, (i // 20) * 0.0005, 5 if i % 2 else 1, "pending", "pothole", None)
+             for i in range(160)]
+    reports = spark.createDataFrame(spots, "id string, lat double, lng double, severity int, status string, "
+                                           "category string, deleted_at timestamp")
+    places = [("few", 0.005, 0.002, 5000, 10, None), ("many", 0.005, 0.002, 5000, 100, None)]
+    probes = spark.createDataFrame(places, "probe_id string, lat double, lng double, radius_m int, k int, status string")
+    want = []
+    for pid, lat, lng, _r, k, _s in places:
+        ranked = sorted((s < 4, round(_haversine(lat, lng, a, b), 6), -s, rid) for rid, a, b, s, *_ in spots)
+        want += [(pid, n + 1, rid) for n, (*_, rid) in enumerate(ranked[:k])]
+    got = search.nearby_join(reports, probes, priority=True)[0]
+    assert [r[0] for r in got.groupBy("probe_id").count().orderBy("probe_id").collect()] == ["few", "many"]
+    assert sorted((r.probe_id, r.rank) for r in got.collect()) == sorted(w[:2] for w in want)
+    severe = {r.id for r in got.filter("severity >= 4").collect()}
+    assert severe == {w[2] for w in want} & {s[0] for s in spots if s[3] >= 4}
+    ok = probes.selectExpr("*", "lat AS p_lat", "lng AS p_lng", "status AS p_status")
+    tiers = search._with_reach(ok, search._candidates(reports, True)).select("probe_id", "tier").collect()
+    assert sorted(map(tuple, tiers)) == [("few", 0), ("many", 0), ("many", 1)]
